@@ -1,0 +1,85 @@
+-- Shop events from raw dwell lines: parse, domain filter, lenient time, page code.
+-- Written for DuckDB over the tables dwell_lines and categories; used to check
+-- the Spark operators with an independent formulation.
+parsed AS (
+    SELECT
+        substr(log_day, 1, 4) || '-' || substr(log_day, 5, 2) || '-' || substr(log_day, 7, 2) AS day,
+        log_day,
+        line,
+        string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f
+    FROM dwell_lines
+),
+typed AS (
+    SELECT
+        day, log_day, line, f,
+        CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS tos,
+        CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS tor
+    FROM parsed
+),
+validated AS (
+    SELECT *,
+        CASE WHEN len(f) < 7 THEN 'too_few_fields'
+             WHEN tos IS NULL OR tor IS NULL THEN 'bad_number'
+             ELSE 'accepted' END AS reason
+    FROM typed
+),
+dwell AS (
+    SELECT day, f[1] AS guid, f[3] AS domain, f[4] AS path, tos, tor, f[7] AS dt
+    FROM validated WHERE reason = 'accepted'
+),
+site AS (
+    SELECT * FROM dwell WHERE domain LIKE 'shop.example'
+),
+timed_parts AS (
+    SELECT *, regexp_extract(dt, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)',
+                             ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
+    FROM site
+),
+timed AS (
+    SELECT day, guid, domain, path, tos, tor, dt,
+        COALESCE(CASE WHEN p.y <> '' AND length(p.y) <= 9 AND length(p.mo) <= 9 AND length(p.d) <= 9
+                           AND length(p.h) <= 9 AND length(p.mi) <= 9 AND length(p.s) <= 9 THEN
+            epoch(make_date(TRY_CAST(p.y AS BIGINT) + CAST(floor((TRY_CAST(p.mo AS BIGINT) - 1) / 12.0) AS BIGINT),
+                            CAST(((TRY_CAST(p.mo AS BIGINT) - 1) % 12 + 12) % 12 + 1 AS BIGINT), 1))
+            + (TRY_CAST(p.d AS BIGINT) - 1) * 86400 + TRY_CAST(p.h AS BIGINT) * 3600
+            + TRY_CAST(p.mi AS BIGINT) * 60 + TRY_CAST(p.s AS BIGINT)
+        END, 0)::BIGINT AS sec
+    FROM timed_parts
+),
+split_paths AS (
+    SELECT *,
+        CASE WHEN path IS NULL THEN NULL ELSE split_part(path, '?', 1) END AS real,
+        CASE WHEN path IS NULL THEN NULL
+             ELSE string_split(regexp_replace(split_part(path, '?', 1), '/+$', ''), '/') END AS seg,
+        CASE WHEN path IS NULL OR strpos(path, '?') = 0 THEN NULL
+             ELSE split_part(path, '?', 2) END AS q
+    FROM timed
+),
+with_tokens AS (
+    SELECT *,
+        CASE WHEN len(seg) >= 3 THEN string_split_regex(regexp_replace(seg[3], '[-.]+$', ''), '[-.]') END AS tok
+    FROM split_paths
+),
+coded AS (
+    SELECT w.day, w.guid, w.sec, w.tos, w.tor, w.path,
+        CAST(CASE
+            WHEN regexp_full_match(w.real, '/+') THEN 1
+            WHEN len(w.seg) = 3 AND c2.category_id IS NOT NULL AND len(w.tok) >= 2
+                 AND regexp_full_match(w.tok[len(w.tok) - 1], '[0-9]+')
+                 AND TRY_CAST(w.tok[len(w.tok) - 1] AS DECIMAL(38, 0)) < 1000000
+                THEN c2.category_id * 1000000 + TRY_CAST(w.tok[len(w.tok) - 1] AS BIGINT)
+            WHEN len(w.seg) >= 2 AND w.seg[2] IN ('ha-noi', 'hai-phong', 'tp-ho-chi-minh') THEN 1
+            WHEN len(w.seg) >= 2 AND w.seg[2] = 'tim-kiem.html' THEN 2
+            WHEN len(w.seg) >= 4 AND w.seg[2] = 'danh-muc' AND c5.category_id IS NOT NULL
+                THEN (c5.category_id + 1) * 1000000
+            WHEN len(w.seg) >= 2 AND w.seg[2] = 'thanh-toan.html' AND w.q IS NOT NULL
+                 AND regexp_matches(w.q, 'item_id=[0-9]{3}')
+                THEN 10000000 + TRY_CAST(regexp_extract(w.q, 'item_id=([0-9]{3,6})', 1) AS BIGINT)
+            ELSE 0 END AS INTEGER) AS code
+    FROM with_tokens w
+    LEFT JOIN categories c2 ON len(w.seg) >= 2 AND c2.slug = w.seg[2]
+    LEFT JOIN categories c5 ON len(w.seg) >= 4 AND c5.slug = split_part(w.seg[4], '.', 1)
+),
+site_events AS (
+    SELECT day, guid, sec, tos, tor, path, code FROM coded
+)
