@@ -37,3 +37,8 @@ def on_events(body: str) -> str:
 
 def on_features(body: str) -> str:
     return compose(body, SITE_EVENTS, VISITOR_FEATURES)
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL per query name, for the queries whose result SQL states exactly."""
+    return {}
