@@ -1,9 +1,10 @@
 """Reference SQL for checking queries with an independent engine.
 
 Each query that has one keeps its reference SQL beside its code: shared
-relations as ``.sql`` files holding CTE definitions (``site_events.sql``,
-``visitor_features.sql``) and the final SELECT as a constant in the query's
-module. ``compose`` joins them into one statement that DuckDB runs over the
+relations as ``.sql`` files of CTE definitions next to the module they check
+(``sources/dwell_rows.sql``, ``sources/pageview_rows.sql``,
+``functions/page_codes.sql``, ``plans/visitor_features.sql``) and the final
+SELECT as a constant beside the job in ``plans/jobs.py``. ``compose`` joins them into one statement that DuckDB runs over the
 stored tables registered as views under their table names.
 """
 
@@ -13,7 +14,9 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-SITE_EVENTS = _HERE / "operators" / "site_events.sql"
+DWELL_ROWS = _HERE / "sources" / "dwell_rows.sql"
+PAGEVIEW_ROWS = _HERE / "sources" / "pageview_rows.sql"
+PAGE_CODES = _HERE / "functions" / "page_codes.sql"
 VISITOR_FEATURES = _HERE / "plans" / "visitor_features.sql"
 
 
@@ -31,14 +34,31 @@ def compose(body: str, *relations: Path) -> str:
     return f"WITH {ctes}\n{body}" if ctes else body
 
 
+def on_dwell(body: str) -> str:
+    """``body`` over the dwell-row relations (parsed, validated, dwell, timed, site)."""
+    return compose(body, DWELL_ROWS)
+
+
 def on_events(body: str) -> str:
-    return compose(body, SITE_EVENTS)
+    """``body`` over the coded shop events of the dwell log (relation site_events)."""
+    return compose(body, DWELL_ROWS, PAGE_CODES)
 
 
 def on_features(body: str) -> str:
-    return compose(body, SITE_EVENTS, VISITOR_FEATURES)
+    """``body`` over the visitor feature table of the dwell log (relation features)."""
+    return compose(body, DWELL_ROWS, PAGE_CODES, VISITOR_FEATURES)
+
+
+def on_pageview_events(body: str) -> str:
+    return compose(body, PAGEVIEW_ROWS, PAGE_CODES)
+
+
+def on_pageview_features(body: str) -> str:
+    return compose(body, PAGEVIEW_ROWS, PAGE_CODES, VISITOR_FEATURES)
 
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL states exactly."""
-    return {}
+    from clickfunnel.plans import jobs
+
+    return dict(jobs.REFERENCE_SQL)

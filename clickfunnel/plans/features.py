@@ -35,6 +35,14 @@ FEATURE_COLUMNS = [
     "avgCountCatViewTotal", "maxViewCount", "maxCatCnt", "isMaxView", "isMaxCat",
 ]
 
+# Stored schema of the feature table; ``day`` stays text when read back from day folders.
+FEATURE_SCHEMA = (
+    "guid string, countView bigint, maxTos int, avgTos double, maxTor int, avgTor double, "
+    "idList array<int>, paidList array<int>, label double, avgCountItemViewBeforePaid double, "
+    "avgCountItemViewTotal double, avgCountCatViewBeforePaid double, avgCountCatViewTotal double, "
+    "maxViewCount int, maxCatCnt int, isMaxView boolean, isMaxCat boolean, day string"
+)
+
 PAGEVIEW_FEATURE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("maxTos", "avgTos", "maxTor", "avgTor")]
 
 # The seven model inputs, in the order models receive them.

@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 
 from clickfunnel.operators.events import site_events
 from clickfunnel.operators.journeys import KEY, event_seconds
-from clickfunnel.plans.features import FEATURE_COLUMNS, features_from_seconds, visitor_features
+from clickfunnel.plans.features import FEATURE_COLUMNS, FEATURE_SCHEMA, features_from_seconds, visitor_features
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
 from clickfunnel.session import new_work_dir
 from clickfunnel.sources.dwell import parse_dwell_lines, select_days
-from clickfunnel.sources.sinks import overwrite_partitions, write_feature_table
+from clickfunnel.sources.sinks import overwrite_partitions, read_feature_table, write_feature_table
 
 PROGRESS_FOLDER = "_completed_days"
 
 
+def _read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_feature_table(spark, table_path, FEATURE_SCHEMA, FEATURE_COLUMNS)
+
+
 def completed_days(spark: SparkSession, table_path: str) -> set[str]:
     """Days recorded as complete for a feature table (one small row per day)."""
     try:
@@ -63,7 +67,7 @@ def backfill_features(
             continue
         write_feature_table(visitor_features(lines, categories, profile, days=[day]), table_path)
         _record_day(spark, table_path, day)
-    return spark.read.parquet(table_path).where(F.col("day").isin(wanted)).select(*FEATURE_COLUMNS)
+    return _read_table(spark, table_path).where(F.col("day").isin(wanted))
 
 
 def touched_keys(new_lines: DataFrame, categories: Mapping[str, int], profile: SiteProfile) -> DataFrame:
@@ -90,17 +94,17 @@ def merge_late_lines(
     keys = stage_table(touched_keys(new_lines, categories, profile), "touched-keys")
     days = [r["day"] for r in keys.select("day").distinct().collect()]
     if not days:
-        return spark.read.parquet(table_path).select(*FEATURE_COLUMNS)
+        return _read_table(spark, table_path)
     events = site_events(parse_dwell_lines(select_days(all_lines, days)), categories, profile)
     seconds = stage_table(event_seconds(events.join(keys, KEY, "left_semi")), "touched-seconds")
     recomputed = features_from_seconds(seconds)
-    existing = spark.read.parquet(table_path).where(F.col("day").isin(days))
+    existing = _read_table(spark, table_path).where(F.col("day").isin(days))
     kept = existing.join(keys, KEY, "left_anti")
     merged = kept.unionByName(recomputed.select(*existing.columns))
     staging = new_work_dir(spark, "upsert-staging")
     merged.write.parquet(staging)
     overwrite_partitions(spark.read.parquet(staging), table_path, "day")
-    return spark.read.parquet(table_path).select(*FEATURE_COLUMNS)
+    return _read_table(spark, table_path)
 
 
 def initial_and_late_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickfunnel import checksql
 from clickfunnel.operators import metrics, models, reports, sampling
 from clickfunnel.operators.events import (
     enrich_events,
@@ -38,6 +39,7 @@ from clickfunnel.operators.journeys import (
 from clickfunnel.plans import daily, incremental
 from clickfunnel.plans.features import (
     FEATURE_COLUMNS,
+    FEATURE_SCHEMA,
     dwell_event_seconds,
     join_dwell_features,
     pageview_visitor_features,
@@ -224,7 +226,7 @@ def visitor_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship table, written partitioned by day and returned as stored."""
     path = new_work_dir(spark, "visitor-features")
     write_feature_table(_features(spark, tables_dir, journey=True), path)
-    return read_feature_table(spark, path, FEATURE_COLUMNS)
+    return read_feature_table(spark, path, FEATURE_SCHEMA, FEATURE_COLUMNS)
 
 
 def pageview_visitor_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,3 +444,207 @@ def streaming_visitor_features_job(spark: SparkSession, tables_dir: str) -> Data
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "stream-features")
     return streaming_features.run_to_completion(spark, t.path("dwell_lines"), t.category_lookup(), work)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what a job returns, written independently of the Spark
+# operators: codes come from string functions, funnel features from journey
+# positions and correlated counts. Jobs whose result depends on a random draw
+# or a fitted iterative model have none.
+
+_DAYS_3 = "('2026-03-09', '2026-03-10', '2026-03-11')"
+_FEATURES = (
+    "day, guid, countView, maxTos, avgTos, maxTor, avgTor, idList, paidList, label, "
+    "avgCountItemViewBeforePaid, avgCountItemViewTotal, avgCountCatViewBeforePaid, avgCountCatViewTotal, "
+    "maxViewCount, maxCatCnt, isMaxView, isMaxCat"
+)
+_PROFILE = ", ".join(f"avg({c}) AS avg_{c}" for c in reports.PROFILE_FEATURES)
+_KIND = (
+    "CASE WHEN code = 0 THEN 'other' WHEN code = 1 THEN 'home' WHEN code = 2 THEN 'search' "
+    "WHEN code > 10000000 THEN 'checkout' "
+    "WHEN code >= 1000000 AND code <= 10000000 AND code % 1000000 = 0 THEN 'listing' ELSE 'item' END"
+)
+_BIN = (
+    "CAST(CASE WHEN (b.hi - b.lo) / 100.0 > 0 THEN floor((CAST(f.{c} AS DOUBLE) - b.lo) / ((b.hi - b.lo) / 100.0) "
+    "+ 0.5) ELSE 0 END AS INTEGER)"
+)
+_HIST = (
+    ", b AS (SELECT CAST(min(avgTos) AS DOUBLE) AS lo, CAST(max(avgTos) AS DOUBLE) AS hi FROM features) "
+    "SELECT f.label, " + _BIN.format(c="avgTos") + " AS bin, count(f.guid) AS count FROM features f, b GROUP BY ALL"
+)
+_DISTRIBUTIONS = (
+    ", long AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, guid, label, CAST({c} AS DOUBLE) AS v FROM features"
+        for c in reports.FREQUENCY_FEATURES + reports.HISTOGRAM_FEATURES
+    )
+    + "), b AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM long GROUP BY ALL) "
+    "SELECT l.feature, l.label, CASE WHEN l.feature IN ('maxTos', 'avgTos', 'maxTor', 'avgTor') THEN "
+    "CAST(CASE WHEN (b.hi - b.lo) / 100.0 > 0 THEN floor((l.v - b.lo) / ((b.hi - b.lo) / 100.0) + 0.5) ELSE 0 END "
+    "AS DOUBLE) ELSE l.v END AS value, count(l.guid) AS count FROM long l JOIN b USING (feature) GROUP BY ALL"
+)
+_CELLS = (
+    "count(*) FILTER (WHERE predictedLabel = 1.0 AND label = 1.0) AS tp, "
+    "count(*) FILTER (WHERE predictedLabel <> 1.0 AND label <> 0.0) AS fn, "
+    "count(*) FILTER (WHERE predictedLabel <> 1.0 AND label = 0.0) AS tn, "
+    "count(*) FILTER (WHERE predictedLabel = 1.0 AND label <> 1.0) AS fp"
+)
+_RATIOS = (
+    "CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall, "
+    "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision"
+)
+_NAIVE_BAYES = (
+    ", nb_rows AS (SELECT day, guid, label, "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS x{i}" for i, c in enumerate(models.MODEL_INPUTS))
+    + " FROM features WHERE "
+    + " AND ".join(f"{c} >= 0" for c in models.MODEL_INPUTS)
+    + "), nb_train AS (SELECT * FROM nb_rows WHERE day BETWEEN '2026-03-02' AND '2026-03-11'), "
+    "nb_class AS (SELECT label AS k, count(*) AS n_k, "
+    + ", ".join(f"sum(x{i}) AS s{i}" for i in range(7))
+    + " FROM nb_train GROUP BY label), "
+    "nb_model AS (SELECT k, ln((n_k + 1.0) / ((SELECT count(*) FROM nb_train) + 2.0)) AS prior, "
+    + ", ".join(f"ln((s{i} + 1.0) / (" + " + ".join(f"s{j}" for j in range(7)) + f" + 7.0)) AS w{i}" for i in range(7))
+    + " FROM nb_class), "
+    "nb_scores AS (SELECT r.day, r.guid, r.label, m.k, m.prior + "
+    + " + ".join(f"r.x{i} * m.w{i}" for i in range(7))
+    + " AS score FROM nb_rows r CROSS JOIN nb_model m), "
+    "nb_pred AS (SELECT day, guid, label, "
+    "CASE WHEN max(score) FILTER (WHERE k = 1.0) > max(score) FILTER (WHERE k = 0.0) THEN 1.0 ELSE 0.0 END "
+    "AS predictedLabel FROM nb_scores GROUP BY day, guid, label) "
+)
+
+REFERENCE_SQL = {
+    "scan_dwell_log": checksql.on_dwell("SELECT day, guid, domain, path, tos, tor, dt FROM dwell"),
+    "scan_days": checksql.on_dwell(f"SELECT day, guid, domain, path, tos, tor, dt FROM dwell WHERE day IN {_DAYS_3}"),
+    "filter_site": checksql.on_dwell(
+        "SELECT day, guid, domain, path, tos, tor, dt FROM dwell WHERE domain LIKE 'shop.example'"
+    ),
+    "normalize_event_time": checksql.on_dwell(
+        "SELECT day, guid, domain, path, tos, tor, dt, sec * 1000 AS ms, sec, CAST(sec // 60 AS BIGINT) AS minute "
+        "FROM timed"
+    ),
+    "dwell_log_validation": checksql.on_dwell("SELECT day, reason, count(*) AS lines FROM validated GROUP BY ALL"),
+    "dwell_stats": checksql.on_dwell(
+        "SELECT day, guid, max(tos) AS maxTos, CAST(avg(tos) AS DOUBLE) AS avgTos, max(tor) AS maxTor, "
+        "CAST(avg(tor) AS DOUBLE) AS avgTor FROM dwell WHERE domain LIKE 'shop.example' GROUP BY ALL"
+    ),
+    "scan_pageviews": (
+        "SELECT log_date AS day, guid, path, milis FROM pageviews WHERE domain LIKE 'shop.example'"
+    ),
+    "classify_pages": checksql.on_events("SELECT day, guid, sec, tos, tor, path, code FROM site_events"),
+    "enrich_events": checksql.on_events(
+        "SELECT day, guid, sec, code, code > 10000000 AS is_paid, CAST(code % 1000000 AS INTEGER) AS item_key, "
+        "CAST(CASE WHEN code > 1000 AND code < 10000000 AND code % 1000000 <> 0 THEN code % 1000000 END AS INTEGER) "
+        "AS view_item, CAST(CASE WHEN code > 1000 AND code <= 10000000 THEN (code - 1) // 1000000 END AS INTEGER) "
+        "AS view_cat FROM site_events"
+    ),
+    "page_kind_counts": checksql.on_events(
+        f"SELECT day, {_KIND} AS kind, count(*) AS events, count(DISTINCT guid) AS visitors FROM site_events "
+        "GROUP BY ALL"
+    ),
+    "streaming_page_kind_counts": checksql.on_pageview_events(
+        f"SELECT day, {_KIND} AS kind, count(*) AS views, count(DISTINCT guid) AS visitors FROM site_events "
+        "GROUP BY ALL"
+    ),
+    "visitor_features": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
+    "daily_features_backfill": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
+    "upsert_day_features": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
+    "streaming_visitor_features": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
+    "multi_day_features": checksql.on_features(f"SELECT {_FEATURES} FROM features WHERE day IN {_DAYS_3}"),
+    "filter_buyers": checksql.on_features(f"SELECT {_FEATURES} FROM features WHERE label = 1.0"),
+    "visitor_activity": checksql.on_features(
+        "SELECT day, guid, countView, maxTos, avgTos, maxTor, avgTor FROM features"
+    ),
+    "visitor_journey": checksql.on_features("SELECT day, guid, idList FROM features"),
+    "purchased_items": checksql.on_features("SELECT day, guid, paidList FROM features"),
+    "purchase_label": checksql.on_features("SELECT day, guid, label FROM features"),
+    "category_journey": checksql.on_features(
+        "SELECT day, guid, COALESCE(list(vcat ORDER BY pos) FILTER (WHERE vcat IS NOT NULL), []) AS catList "
+        "FROM ev GROUP BY ALL"
+    ),
+    "item_views_before_purchase": checksql.on_features("SELECT day, guid, avgCountItemViewBeforePaid FROM features"),
+    "item_views_total": checksql.on_features("SELECT day, guid, avgCountItemViewTotal FROM features"),
+    "category_views_before_purchase": checksql.on_features(
+        "SELECT day, guid, avgCountCatViewBeforePaid FROM features"
+    ),
+    "category_views_total": checksql.on_features("SELECT day, guid, avgCountCatViewTotal FROM features"),
+    "views_since_last_purchase": checksql.on_features("SELECT day, guid, avgCountAllViewBeforePaid FROM features"),
+    "max_item_views": checksql.on_features("SELECT day, guid, maxViewCount FROM features"),
+    "max_category_views": checksql.on_features("SELECT day, guid, maxCatCnt FROM features"),
+    "bought_top_item": checksql.on_features("SELECT day, guid, isMaxView FROM features"),
+    "bought_top_category": checksql.on_features("SELECT day, guid, isMaxCat FROM features"),
+    "purchase_category": checksql.on_features(
+        "SELECT day, guid, CAST(seq AS INTEGER) AS seq, CAST(item AS INTEGER) AS item, "
+        "CAST(category AS INTEGER) AS category FROM per_purchase"
+    ),
+    "purchase_view_counts": checksql.on_features(
+        "SELECT day, guid, CAST(seq AS INTEGER) AS seq, CAST(item AS INTEGER) AS item, "
+        "CAST(category AS INTEGER) AS category, CAST(views_before AS INTEGER) AS viewsBefore, "
+        "CAST(views_total AS INTEGER) AS viewsTotal, CAST(cat_before AS INTEGER) AS catViewsBefore, "
+        "CAST(cat_total AS INTEGER) AS catViewsTotal, CAST(since AS INTEGER) AS allViewsBefore FROM per_purchase"
+    ),
+    "pageview_visitor_features": checksql.on_pageview_features(
+        "SELECT day, guid, countView, idList, paidList, label, avgCountItemViewBeforePaid, avgCountItemViewTotal, "
+        "avgCountCatViewBeforePaid, avgCountCatViewTotal, maxViewCount, maxCatCnt, isMaxView, isMaxCat "
+        "FROM features"
+    ),
+    "label_profile": checksql.on_features(f"SELECT label, {_PROFILE} FROM features GROUP BY label"),
+    "label_profile_by_day": checksql.on_features(f"SELECT day, label, {_PROFILE} FROM features GROUP BY day, label"),
+    "frequency_by_label": checksql.on_features(
+        "SELECT label, CAST(countView AS BIGINT) AS value, count(guid) AS count FROM features GROUP BY ALL"
+    ),
+    "frequency": checksql.on_features(
+        "SELECT CAST(countView AS BIGINT) AS value, count(guid) AS count FROM features GROUP BY ALL"
+    ),
+    "report_head": checksql.on_features(
+        "SELECT label, CAST(countView AS BIGINT) AS value, count(guid) AS count FROM features GROUP BY ALL "
+        "ORDER BY value, label LIMIT 200"
+    ),
+    "histogram_by_label": checksql.on_features(_HIST),
+    "histogram": checksql.on_features(
+        _HIST.replace("SELECT f.label, ", "SELECT ").replace("GROUP BY ALL", "GROUP BY ALL")
+    ),
+    "daily_feature_distributions": checksql.on_features(_DISTRIBUTIONS),
+    "export_report": checksql.on_features(_DISTRIBUTIONS),
+    "favourite_crosstab": checksql.on_features(
+        "SELECT isMaxCat, isMaxView, count(guid) AS visitors FROM features WHERE label = 1.0 GROUP BY ALL"
+    ),
+    "daily_conversion": checksql.on_features(
+        "SELECT day, count(*) AS visitorDays, count(*) FILTER (WHERE label = 1.0) AS buyers, "
+        "CAST(count(*) FILTER (WHERE label = 1.0) AS DOUBLE) / count(*) AS buyerShare FROM features GROUP BY day"
+    ),
+    "top_purchased_items": checksql.on_features(
+        ", item_buys AS (SELECT day, CAST(item AS INTEGER) AS item, count(*) AS purchases, "
+        "count(DISTINCT guid) AS buyers FROM buys GROUP BY ALL), "
+        "ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY purchases DESC) AS INTEGER) AS rank "
+        "FROM item_buys) SELECT day, item, purchases, buyers, rank FROM ranked WHERE rank <= 10"
+    ),
+    "confusion_counts": f"SELECT {_CELLS} FROM predictions",
+    "precision_recall": f"SELECT *, {_RATIOS} FROM (SELECT {_CELLS} FROM predictions)",
+    "model_confusion_report": f"SELECT *, {_RATIOS} FROM (SELECT model, {_CELLS} FROM predictions GROUP BY model)",
+    "assemble_features": checksql.on_features(
+        "SELECT day, guid, label, ["
+        + ", ".join(f"CAST({c} AS DOUBLE)" for c in models.MODEL_INPUTS)
+        + "] AS features FROM features"
+    ),
+    "index_labels": checksql.on_features(
+        ", lc AS (SELECT CAST(label AS VARCHAR) AS txt, count(*) AS n FROM features "
+        "WHERE day BETWEEN '2026-03-02' AND '2026-03-11' GROUP BY ALL), "
+        "li AS (SELECT txt, CAST(row_number() OVER (ORDER BY n DESC, txt) - 1 AS DOUBLE) AS idx FROM lc) "
+        "SELECT f.day, f.guid, f.label, li.idx AS indexedLabel FROM features f "
+        "JOIN li ON li.txt = CAST(f.label AS VARCHAR)"
+    ),
+    "restore_labels": checksql.on_features(
+        ", lc AS (SELECT CAST(label AS VARCHAR) AS txt, count(*) AS n FROM features "
+        "WHERE day BETWEEN '2026-03-02' AND '2026-03-11' GROUP BY ALL), "
+        "li AS (SELECT txt, CAST(row_number() OVER (ORDER BY n DESC, txt) - 1 AS DOUBLE) AS idx FROM lc) "
+        "SELECT f.day, f.guid, f.label, li.idx AS indexedLabel, f.label AS restoredLabel FROM features f "
+        "JOIN li ON li.txt = CAST(f.label AS VARCHAR)"
+    ),
+    "naive_bayes": checksql.on_features(
+        _NAIVE_BAYES + "SELECT * FROM nb_pred WHERE day BETWEEN '2026-03-12' AND '2026-03-15'"
+    ),
+    "score_visitors": checksql.on_features(_NAIVE_BAYES + "SELECT * FROM nb_pred"),
+}

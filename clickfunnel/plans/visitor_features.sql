@@ -1,11 +1,13 @@
 -- The visitor feature table, written with journey positions and correlated
--- counts (DuckDB). Relies on the site_events relation.
+-- counts (DuckDB). Relies on the site_events relation; rows without a visitor
+-- are left out.
 ev AS (
     SELECT day, guid, sec, code, tos, tor,
         row_number() OVER (PARTITION BY day, guid ORDER BY sec, code) AS pos,
         CASE WHEN code > 1000 AND code <= 10000000 THEN (code - 1) // 1000000 END AS vcat,
         CASE WHEN code > 1000 AND code < 10000000 AND code % 1000000 <> 0 THEN code % 1000000 END AS vitem
     FROM site_events
+    WHERE guid IS NOT NULL
 ),
 buys AS (
     SELECT day, guid, pos, code - 10000000 AS item FROM ev WHERE code > 10000000
@@ -57,11 +59,11 @@ cat_max AS (
     ) GROUP BY ALL
 ),
 visitor AS (
-    SELECT day, guid, count(*) AS countView, max(tos) AS maxTos, avg(tos) AS avgTos,
-        max(tor) AS maxTor, avg(tor) AS avgTor,
+    SELECT day, guid, count(*) AS countView, max(tos) AS maxTos, CAST(avg(tos) AS DOUBLE) AS avgTos,
+        max(tor) AS maxTor, CAST(avg(tor) AS DOUBLE) AS avgTor,
         list(code ORDER BY sec, code) AS idList,
         COALESCE(list(code - 10000000 ORDER BY sec, code) FILTER (WHERE code > 10000000), []) AS paidList,
-        CASE WHEN bool_or(code > 10000000) THEN 1.0 ELSE 0.0 END AS label
+        CAST(CASE WHEN bool_or(code > 10000000) THEN 1 ELSE 0 END AS DOUBLE) AS label
     FROM ev GROUP BY ALL
 ),
 purchase_means AS (
@@ -78,11 +80,11 @@ purchase_means AS (
 features AS (
     SELECT v.day, v.guid, v.countView, v.maxTos, v.avgTos, v.maxTor, v.avgTor, v.idList, v.paidList,
         v.label,
-        COALESCE(p.avgCountItemViewBeforePaid, 0.0) AS avgCountItemViewBeforePaid,
-        COALESCE(p.avgCountItemViewTotal, 0.0) AS avgCountItemViewTotal,
-        COALESCE(p.avgCountCatViewBeforePaid, 0.0) AS avgCountCatViewBeforePaid,
-        COALESCE(p.avgCountCatViewTotal, 0.0) AS avgCountCatViewTotal,
-        COALESCE(p.avgCountAllViewBeforePaid, 0.0) AS avgCountAllViewBeforePaid,
+        CAST(COALESCE(p.avgCountItemViewBeforePaid, 0) AS DOUBLE) AS avgCountItemViewBeforePaid,
+        CAST(COALESCE(p.avgCountItemViewTotal, 0) AS DOUBLE) AS avgCountItemViewTotal,
+        CAST(COALESCE(p.avgCountCatViewBeforePaid, 0) AS DOUBLE) AS avgCountCatViewBeforePaid,
+        CAST(COALESCE(p.avgCountCatViewTotal, 0) AS DOUBLE) AS avgCountCatViewTotal,
+        CAST(COALESCE(p.avgCountAllViewBeforePaid, 0) AS DOUBLE) AS avgCountAllViewBeforePaid,
         CAST(COALESCE(im.m, 0) AS INTEGER) AS maxViewCount,
         CAST(COALESCE(cm.m, 0) AS INTEGER) AS maxCatCnt,
         COALESCE(list_contains(p.totals, COALESCE(im.m, 0)), false) AS isMaxView,

@@ -29,10 +29,10 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     overwrite_partitions(features, path, "day")
 
 
-def read_feature_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Reads a day-partitioned table back, with ``columns`` in their original order."""
-    rows = spark.read.parquet(path)
-    return rows.select(*columns) if columns else rows
+def read_feature_table(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
+    """Reads a day-partitioned table back with its stored schema (``day`` stays text),
+    ``columns`` in their original order."""
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def export_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:

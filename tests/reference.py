@@ -1,0 +1,48 @@
+"""Compare a Spark result with a DuckDB statement over the same stored tables."""
+
+import math
+
+import duckdb
+
+TABLES = ["dwell_lines", "pageviews", "predictions", "categories"]
+
+
+def duckdb_rows(tables_dir: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) + 0.0
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "toArray"):
+        return tuple(_norm(float(x)) for x in v.toArray())
+    if type(v).__name__ == "Decimal":
+        return round(float(v), 6) + 0.0
+    return v
+
+
+def normalized(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def assert_same(spark_df, tables_dir: str, sql: str, ordered: bool = False):
+    names, expected = duckdb_rows(tables_dir, sql)
+    assert [n.lower() for n in names] == [c.lower() for c in spark_df.columns], (names, spark_df.columns)
+    got = [tuple(r) for r in spark_df.collect()]
+    if ordered:
+        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
+        return
+    a, b = normalized(got), normalized(expected)
+    if a != b:
+        missing = [r for r in b if r not in set(a)][:5]
+        extra = [r for r in a if r not in set(b)][:5]
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; missing {missing}; extra {extra}")

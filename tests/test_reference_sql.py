@@ -1,0 +1,25 @@
+"""Every job with reference SQL returns exactly what DuckDB computes over the same tables."""
+
+import pytest
+
+from clickfunnel.plans import jobs
+from tests.reference import assert_same
+
+ORDERED = {"report_head"}
+
+# Jobs whose reference is checked on the odd tables too (nulls, repeated rows and keys).
+ODD = ["visitor_features", "classify_pages", "normalize_event_time", "dwell_log_validation",
+       "purchase_view_counts", "page_kind_counts", "streaming_page_kind_counts",
+       "pageview_visitor_features", "model_confusion_report", "top_purchased_items"]
+
+
+@pytest.mark.parametrize("name", sorted(jobs.REFERENCE_SQL))
+def test_job_matches_reference(spark, small_tables, name):
+    job = getattr(jobs, f"{name}_job")
+    assert_same(job(spark, small_tables), small_tables, jobs.REFERENCE_SQL[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_reference_on_odd_rows(spark, odd_tables, name):
+    job = getattr(jobs, f"{name}_job")
+    assert_same(job(spark, odd_tables), odd_tables, jobs.REFERENCE_SQL[name])
