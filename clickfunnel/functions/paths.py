@@ -65,37 +65,48 @@ def category_map_column(categories: Mapping[str, int]) -> Column:
     return F.create_map(*pairs)
 
 
-def _split_dropping_trailing_empties(text: Column, delimiter_regex: str) -> Column:
-    """``split`` that drops trailing empty pieces, as Java's String.split does."""
-    stripped = F.regexp_replace(text, f"(?:{delimiter_regex})+\\z", "")
-    return F.split(stripped, delimiter_regex)
+def _split_dropping_trailing_empties(text: Column, delimiter: str) -> Column:
+    """``split`` on one character that drops trailing empty pieces, as Java's String.split does."""
+    return F.split(F.rtrim(text, F.lit(delimiter)), "\\" + delimiter if delimiter in ".|" else delimiter)
 
 
 def _page_code_parts(path: Column) -> dict[str, Column]:
-    """The intermediate pieces of the rule, each referring to earlier pieces by name."""
+    """The intermediate pieces of the rule, each referring to earlier pieces by name.
+
+    The title segment of an item page is split on '-' or '.'; mapping '.' to '-'
+    first turns that into a single-character split, and its second-to-last
+    token is cut out with ``substring_index``.
+    """
+    title = F.rtrim(F.translate(F.get(F.col("_pc_seg"), 2), ".", "-"), F.lit("-"))
     return {
         "_pc_real": F.substring_index(path, "?", 1),
         "_pc_seg": _split_dropping_trailing_empties(F.col("_pc_real"), "/"),
-        "_pc_tokens": _split_dropping_trailing_empties(F.get(F.col("_pc_seg"), 2), "[-.]"),
-        "_pc_query": F.get(F.split(path, "[?]"), 1),
+        "_pc_title": title,
+        "_pc_query": F.when(
+            F.instr(path, "?") > 0, F.substring_index(F.substring_index(path, "?", 2), "?", -1)
+        ),
     }
 
 
 def _page_code_rule(cats: Column, profile: SiteProfile) -> Column:
-    real, seg, tokens, query = F.col("_pc_real"), F.col("_pc_seg"), F.col("_pc_tokens"), F.col("_pc_query")
+    real, seg, title, query = F.col("_pc_real"), F.col("_pc_seg"), F.col("_pc_title"), F.col("_pc_query")
     n_seg = F.size(seg)
     first = F.get(seg, 1)
 
     # Rule 2: /<category>/<title words>-<item id>.html
     item_cat = F.element_at(cats, first)
-    id_token = F.get(tokens, F.size(tokens) - 2)
-    id_value = F.when(id_token.rlike(r"^[0-9]+\z"), id_token.try_cast("bigint"))
+    id_token = F.substring_index(F.substring_index(title, "-", -2), "-", 1)
+    # All digits and below 1,000,000: at most six digits once leading zeros are dropped.
+    id_digits = F.ltrim(id_token, F.lit("0"))
+    id_value = F.when(
+        id_token.rlike(r"^[0-9]+\z") & (F.length(id_digits) <= 6),
+        F.when(id_digits == "", F.lit(0)).otherwise(id_digits.cast("int")),
+    )
     is_item = (
         (n_seg == 3)
         & item_cat.isNotNull()
-        & (F.size(tokens) >= 2)
+        & (F.instr(title, "-") > 0)
         & id_value.isNotNull()
-        & (id_value < ITEM_BASE)
     )
     item_code = item_cat * ITEM_BASE + id_value
 
@@ -110,7 +121,7 @@ def _page_code_rule(cats: Column, profile: SiteProfile) -> Column:
     checkout_code = PAID_BASE + paid_id.cast("int")
 
     code = (
-        F.when(real.rlike(r"^/+\z"), F.lit(CODE_HOME))
+        F.when((F.length(real) > 0) & (F.rtrim(real, F.lit("/")) == ""), F.lit(CODE_HOME))
         .when(is_item, item_code)
         .when(first.isin(*profile.city_slugs), F.lit(CODE_HOME))
         .when(first == profile.search_slug, F.lit(CODE_SEARCH))

@@ -21,12 +21,6 @@ LENIENT_DATETIME_REGEX = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+
 MAX_EPOCH_SECONDS = 9_000_000_000_000_000 // 1000
 
 
-def _field(text: Column, group: int) -> Column:
-    # Fields longer than nine digits cannot be an int, so the text is unreadable.
-    raw = F.regexp_extract(text, LENIENT_DATETIME_REGEX, group)
-    return F.when(F.length(raw).between(1, 9), raw.try_cast("bigint"))
-
-
 def _floor_div(a: Column, b: int) -> Column:
     return F.floor(a / F.lit(b)).cast("bigint")
 
@@ -45,13 +39,18 @@ def _days_from_civil(y: Column, m: Column, d: Column) -> Column:
 def with_epoch_seconds(rows: DataFrame, text_col: str, out_col: str = "sec") -> DataFrame:
     """Adds epoch seconds (UTC) of a lenient ``Y-M-D h:m:s`` text as ``out_col``; 0 when unreadable.
 
-    The six fields are extracted once each in their own projection, which keeps
-    the generated code small.
+    One anchored match finds the date-time prefix; its six digit runs are then
+    cut apart with a single-character split, and the calendar arithmetic runs
+    on columns staged in their own projections to keep the generated code small.
     """
+    prefix = F.regexp_extract(F.col(text_col), LENIENT_DATETIME_REGEX, 0)
+    parts = F.split(F.translate(prefix, "- ", "::"), ":")
     names = ["_ts_year", "_ts_month", "_ts_day", "_ts_hour", "_ts_minute", "_ts_second"]
-    staged = rows
-    for group, name in enumerate(names, start=1):
-        staged = staged.withColumn(name, _field(F.col(text_col), group))
+    staged = rows.withColumn("_ts_parts", F.when(prefix != "", parts))
+    for i, name in enumerate(names):
+        piece = F.get(F.col("_ts_parts"), i)
+        # A field longer than nine digits cannot be an int: the text is unreadable.
+        staged = staged.withColumn(name, F.when(F.length(piece) <= 9, piece.cast("bigint")))
     year, month, day, hour, minute, second = (F.col(n) for n in names)
     # Carry months into years first, then let days, hours, minutes and seconds
     # overflow linearly from the first of that month.
@@ -64,7 +63,7 @@ def with_epoch_seconds(rows: DataFrame, text_col: str, out_col: str = "sec") ->
     # Beyond about year 285 million milliseconds would overflow a long: unreadable.
     in_range = F.abs(seconds) < F.lit(MAX_EPOCH_SECONDS)
     result = F.when(in_range, seconds).otherwise(F.lit(0)).cast("bigint")
-    return staged.withColumn(out_col, result).drop(*names, "_ts_y", "_ts_m", "_ts_days")
+    return staged.withColumn(out_col, result).drop("_ts_parts", *names, "_ts_y", "_ts_m", "_ts_days")
 
 
 def epoch_millis_from_seconds(seconds: Column) -> Column:

@@ -18,6 +18,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "click
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -28,7 +29,7 @@ def work_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``, which a cluster points at shared
     storage. Only a local-mode session without that setting gets a fresh
-    temporary folder, which is then recorded in the session.
+    temporary folder, which is then recorded as the context's checkpoint folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -36,10 +37,8 @@ def work_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
-    folder = tempfile.mkdtemp(prefix="clickfunnel-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickfunnel-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

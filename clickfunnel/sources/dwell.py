@@ -25,7 +25,11 @@ REASON_ACCEPTED = "accepted"
 REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_NUMBER = "bad_number"
 
-_INT_TEXT = r"^[+-]?[0-9]+\z"
+# Seven fields once trailing empty fields are dropped: six tabs, and some
+# non-tab character after the sixth.
+_SEVEN_FIELDS = r"^(?:[^\t]*\t){6}\t*[^\t]"
+# Fields 4 (tos) and 5 (tor): an optional sign and ASCII digits.
+_NUMBER_FIELDS = r"^(?:[^\t]*\t){4}([+-]?[0-9]+)\t([+-]?[0-9]+)\t"
 
 
 def folder_day_to_iso(log_day: Column) -> Column:
@@ -37,39 +41,73 @@ def iso_day_to_folder(day: str) -> str:
     return day.replace("-", "")
 
 
-def _strict_int(text: Column) -> Column:
-    """INT value of an optionally signed run of digits, else null."""
-    return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
+def _number_field(line: Column, group: int) -> Column:
+    """INT value of field 4 or 5 when it is a signed run of digits within INT range, else null."""
+    text = F.regexp_extract(line, _NUMBER_FIELDS, group)
+    return F.when(text != "", text.try_cast("int"))
 
 
-def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\t+\\z", ""), "\t")
-
-
-def with_parse(lines: DataFrame) -> DataFrame:
-    """Adds the typed fields and a ``reason`` to a ``(log_day, line)`` table."""
-    # The split runs once per line in its own projection; the fields refer to it.
-    staged = lines.select("log_day", "line", _fields(F.col("line")).alias("_fields"))
-    fields = F.col("_fields")
-    staged = staged.withColumn("tos", _strict_int(F.get(fields, 4))).withColumn(
-        "tor", _strict_int(F.get(fields, 5))
-    )
-    reason = (
-        F.when(F.size(fields) < 7, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(F.col("tos").isNull() | F.col("tor").isNull(), F.lit(REASON_BAD_NUMBER))
+def _reason(line: Column) -> Column:
+    return (
+        F.when(~line.rlike(_SEVEN_FIELDS), F.lit(REASON_TOO_FEW_FIELDS))
+        .when(_number_field(line, 1).isNull() | _number_field(line, 2).isNull(), F.lit(REASON_BAD_NUMBER))
         .otherwise(F.lit(REASON_ACCEPTED))
     )
-    return staged.select(
+
+
+def _typed_fields(lines: DataFrame) -> DataFrame:
+    """Typed fields of lines already known to be accepted.
+
+    For such a line the first seven tab-separated pieces are the fields whether
+    or not trailing empty fields are dropped, so one plain split suffices, and
+    the number fields are valid INT text.
+    """
+    fields = F.split(F.col("line"), "\t")
+    return lines.select(
         folder_day_to_iso(F.col("log_day")).alias("day"),
-        F.col("log_day"),
-        F.col("line"),
         F.get(fields, 0).alias("guid"),
         F.get(fields, 2).alias("domain"),
         F.get(fields, 3).alias("path"),
-        "tos",
-        "tor",
+        F.get(fields, 4).cast("int").alias("tos"),
+        F.get(fields, 5).cast("int").alias("tor"),
         F.get(fields, 6).alias("dt"),
-        reason.alias("reason"),
+    )
+
+
+def with_parse(lines: DataFrame) -> DataFrame:
+    """Every line with its ``reason`` (accepted, too_few_fields, bad_number) and, when
+    accepted, its typed fields."""
+    with_reason = lines.select("log_day", "line", _reason(F.col("line")).alias("reason"))
+    accepted = F.col("reason") == REASON_ACCEPTED
+    fields = F.split(F.col("line"), "\t")
+    return with_reason.select(
+        folder_day_to_iso(F.col("log_day")).alias("day"),
+        "log_day",
+        "line",
+        *[
+            F.when(accepted, expr).alias(name)
+            for name, expr in [
+                ("guid", F.get(fields, 0)),
+                ("domain", F.get(fields, 2)),
+                ("path", F.get(fields, 3)),
+                ("tos", F.get(fields, 4).cast("int")),
+                ("tor", F.get(fields, 5).cast("int")),
+                ("dt", F.get(fields, 6)),
+            ]
+        ],
+        "reason",
+    )
+
+
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The lines that parse: seven fields and integer ``tos`` and ``tor``.
+
+    The test is one anchored regular expression per line plus an INT range
+    check, so it is cheap to evaluate inside the scan's filter.
+    """
+    line = F.col("line")
+    return lines.where(
+        line.rlike(_SEVEN_FIELDS) & _number_field(line, 1).isNotNull() & _number_field(line, 2).isNotNull()
     )
 
 
@@ -79,16 +117,15 @@ def parse_dwell_lines(lines: DataFrame) -> DataFrame:
     One row per accepted line; repeated lines give repeated rows. Text fields
     are kept exactly as written (no trimming, empty allowed).
     """
-    return with_parse(lines).where(F.col("reason") == REASON_ACCEPTED).select(*DWELL_COLUMNS)
+    return _typed_fields(accepted_lines(lines))
 
 
 def rejected_dwell_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines, unchanged, with ``day`` and ``reason``: the quarantine rows."""
-    return (
-        with_parse(lines)
-        .where(F.col("reason") != REASON_ACCEPTED)
-        .select("day", "log_day", "line", "reason")
+    with_reason = lines.select(
+        folder_day_to_iso(F.col("log_day")).alias("day"), "log_day", "line", _reason(F.col("line")).alias("reason")
     )
+    return with_reason.where(F.col("reason") != REASON_ACCEPTED)
 
 
 def read_dwell_table(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,20 @@ from clickfunnel.sources.dwell import read_dwell_table
 from clickfunnel.sources.pageviews import read_pageviews
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its files give fewer input splits than cores.
+
+    A large table already arrives in many splits (one per file block or row
+    group) and is returned unchanged; a small table stored as one row group
+    would otherwise be parsed by a single task. The round-robin repartition
+    only ever moves such an under-split input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Tables:
     """Names the tables of one folder: ``dwell_lines``, ``pageviews``, ``predictions``, ``categories``."""
@@ -22,10 +36,10 @@ class Tables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def dwell_lines(self) -> DataFrame:
-        return read_dwell_table(self.spark, self.path("dwell_lines"))
+        return spread(read_dwell_table(self.spark, self.path("dwell_lines")))
 
     def pageviews(self) -> DataFrame:
-        return read_pageviews(self.spark, self.path("pageviews"))
+        return spread(read_pageviews(self.spark, self.path("pageviews")))
 
     def predictions(self) -> DataFrame:
         return self.spark.read.parquet(self.path("predictions"))
