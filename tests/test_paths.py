@@ -1,4 +1,7 @@
-"""Page classification: one path per rule, boundary and collision."""
+"""Page classification: one path per rule, boundary and collision.
+
+The paths are made up for the test.
+"""
 
 import pytest
 
