@@ -13,7 +13,8 @@ def _plan(df):
 def test_day_filter_reaches_the_scan(spark, small_tables):
     t = Tables(spark, small_tables)
     plan = _plan(parse_dwell_lines(select_days(t.dwell_lines(), ["2026-03-09"])))
-    assert "PushedFilters: [In(log_day" in plan or "PushedFilters: [IsNotNull(log_day), EqualTo(log_day" in plan
+    pushed = plan[plan.index("PushedFilters: ["):].split("]")[0]
+    assert "EqualTo(log_day,20260309)" in pushed or "In(log_day" in pushed
 
 
 def test_pageview_scan_reads_only_needed_columns(spark, small_tables):
