@@ -98,8 +98,9 @@ def _page_code_rule(cats: Column, profile: SiteProfile) -> Column:
     id_token = F.substring_index(F.substring_index(title, "-", -2), "-", 1)
     # All digits and below 1,000,000: at most six digits once leading zeros are dropped.
     id_digits = F.ltrim(id_token, F.lit("0"))
+    all_digits = (F.length(id_token) > 0) & (F.length(F.translate(id_token, "0123456789", "")) == 0)
     id_value = F.when(
-        id_token.rlike(r"^[0-9]+\z") & (F.length(id_digits) <= 6),
+        all_digits & (F.length(id_digits) <= 6),
         F.when(id_digits == "", F.lit(0)).otherwise(id_digits.cast("int")),
     )
     is_item = (

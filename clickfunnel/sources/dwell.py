@@ -30,6 +30,9 @@ REASON_BAD_NUMBER = "bad_number"
 _SEVEN_FIELDS = r"^(?:[^\t]*\t){6}\t*[^\t]"
 # Fields 4 (tos) and 5 (tor): an optional sign and ASCII digits.
 _NUMBER_FIELDS = r"^(?:[^\t]*\t){4}([+-]?[0-9]+)\t([+-]?[0-9]+)\t"
+# The common accepted line in one match: seven fields, and both numbers of at
+# most nine significant digits, which always fit an INT.
+_SHORT_NUMBERS_LINE = r"^(?:[^\t]*\t){4}[+-]?0*[0-9]{1,9}\t[+-]?0*[0-9]{1,9}\t\t*[^\t]"
 
 
 def folder_day_to_iso(log_day: Column) -> Column:
@@ -102,13 +105,13 @@ def with_parse(lines: DataFrame) -> DataFrame:
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The lines that parse: seven fields and integer ``tos`` and ``tor``.
 
-    The test is one anchored regular expression per line plus an INT range
-    check, so it is cheap to evaluate inside the scan's filter.
+    Nearly every good line is recognised by one anchored regular expression;
+    only lines with a ten-digit or longer number go on to the exact INT range
+    check, so the test stays cheap inside the scan's filter.
     """
     line = F.col("line")
-    return lines.where(
-        line.rlike(_SEVEN_FIELDS) & _number_field(line, 1).isNotNull() & _number_field(line, 2).isNotNull()
-    )
+    exact = line.rlike(_SEVEN_FIELDS) & _number_field(line, 1).isNotNull() & _number_field(line, 2).isNotNull()
+    return lines.where(line.rlike(_SHORT_NUMBERS_LINE) | exact)
 
 
 def parse_dwell_lines(lines: DataFrame) -> DataFrame:
