@@ -87,3 +87,41 @@ def test_threshold_sweep_is_monotone(split):
     assert len({r["tp"] + r["fn"] for r in rows}) == 1
     for a, b in zip(rows, rows[1:]):
         assert b["tp"] <= a["tp"] and b["fp"] <= a["fp"]
+
+
+def _exact_logistic(x, y, reg):
+    """Minimiser of mean log-loss + reg/2 * |w|^2 on inputs scaled by their sample
+    standard deviation (intercept not penalised), by Newton's method."""
+    import numpy as np
+
+    std = x.std(axis=0, ddof=1)
+    std[std == 0] = 1.0
+    xs = np.hstack([x / std, np.ones((len(x), 1))])
+    w = np.zeros(xs.shape[1])
+    penalty = np.full(xs.shape[1], reg)
+    penalty[-1] = 0.0
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-xs @ w))
+        grad = xs.T @ (p - y) / len(y) + penalty * w
+        hess = (xs.T * (p * (1 - p))) @ xs / len(y) + np.diag(penalty)
+        step = np.linalg.solve(hess, grad)
+        w -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    return w, std
+
+
+def test_logistic_regression_matches_exact_minimiser(split):
+    import numpy as np
+
+    _, train, test = split
+    cols = models.MODEL_INPUTS
+    tr = train.select(*cols, "label").toPandas().astype(float)
+    w, std = _exact_logistic(tr[cols].to_numpy(), tr["label"].to_numpy(), 0.1)
+    got = models.train_and_score("logistic_regression", train, test).toPandas()
+    te = test.select("day", "guid", *cols).toPandas()
+    xs = np.hstack([te[cols].to_numpy(dtype=float) / std, np.ones((len(te), 1))])
+    te["exact"] = (1 / (1 + np.exp(-xs @ w)) > 0.5).astype(float)
+    merged = got.merge(te[["day", "guid", "exact"]], on=["day", "guid"])
+    assert len(merged) == len(got)
+    assert (merged["predictedLabel"] == merged["exact"]).mean() >= 0.99
