@@ -187,3 +187,33 @@ def approx_feature_quantiles(
         "label", "feature", F.col("p.q").alias("q"), F.col("p.value").alias("value")
     )
 
+
+
+def log_coverage(dwell_keys: DataFrame, pageview_keys: DataFrame) -> DataFrame:
+    """Per day, visitor-days seen only in the dwell log, only in the page-view log, and in both.
+
+    Both inputs are distinct (day, guid) keys; a full outer join on the key
+    (a shuffle of keys only) tags each visitor-day with the logs it appears in.
+    """
+    tagged = dwell_keys.withColumn("_dwell", F.lit(True)).join(
+        pageview_keys.withColumn("_view", F.lit(True)), ["day", "guid"], "full_outer"
+    )
+    dwell, view = F.col("_dwell").isNotNull(), F.col("_view").isNotNull()
+    return tagged.groupBy("day").agg(
+        F.count_if(dwell & ~view).alias("dwellOnly"),
+        F.count_if(view & ~dwell).alias("pageviewOnly"),
+        F.count_if(dwell & view).alias("both"),
+    )
+
+
+def busiest_visitor_share(events: DataFrame) -> DataFrame:
+    """Per day, the events of the busiest visitor-day and their share of the day's events.
+
+    Watches the skew a crawler cookie puts on per-visitor work. Two aggregations
+    with map-side combine; no per-day list of visitors is ever built.
+    """
+    per_visitor = events.groupBy("day", "guid").agg(F.count(F.lit(1)).alias("n"))
+    return per_visitor.groupBy("day").agg(
+        F.max("n").alias("busiestEvents"),
+        F.sum("n").alias("events"),
+    ).withColumn("busiestShare", F.col("busiestEvents") / F.col("events"))

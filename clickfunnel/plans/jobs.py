@@ -42,6 +42,7 @@ from clickfunnel.plans.features import (
     FEATURE_SCHEMA,
     dwell_event_seconds,
     join_dwell_features,
+    pageview_events,
     pageview_visitor_features,
     visitor_features,
 )
@@ -330,6 +331,19 @@ def distribution_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.report
 
 
+def log_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor-days per day found only in the dwell log, only in the page-view log, or in both."""
+    t = _tables(spark, tables_dir)
+    cats = t.category_lookup()
+    dwell_keys = site_events(parse_dwell_lines(t.dwell_lines()), cats).select(*KEY).distinct()
+    view_keys = pageview_events(t.pageviews(), cats).select(*KEY).distinct()
+    return reports.log_coverage(dwell_keys, view_keys)
+
+
+def busiest_visitor_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.busiest_visitor_share(_events(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -621,6 +635,24 @@ REFERENCE_SQL = {
         "ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY purchases DESC) AS INTEGER) AS rank "
         "FROM item_buys) SELECT day, item, purchases, buyers, rank FROM ranked WHERE rank <= 10"
     ),
+    "busiest_visitor_share": checksql.on_events(
+        ", per_visitor AS (SELECT day, guid, count(*) AS n FROM site_events GROUP BY ALL) "
+        "SELECT day, max(n) AS busiestEvents, sum(n)::BIGINT AS events, max(n) / sum(n) AS busiestShare "
+        "FROM per_visitor GROUP BY day"
+    ),
+    "log_coverage": checksql.compose(
+        ", dwell_keys AS (SELECT DISTINCT day, guid FROM site_events), "
+        "view_keys AS (SELECT DISTINCT log_date AS day, guid FROM pageviews "
+        "WHERE domain LIKE 'shop.example' AND guid IS NOT NULL) "
+        "SELECT COALESCE(d.day, v.day) AS day, "
+        "count(*) FILTER (WHERE v.guid IS NULL) AS dwellOnly, "
+        "count(*) FILTER (WHERE d.guid IS NULL) AS pageviewOnly, "
+        "count(*) FILTER (WHERE d.guid IS NOT NULL AND v.guid IS NOT NULL) AS both "
+        "FROM dwell_keys d FULL OUTER JOIN view_keys v ON d.day = v.day AND d.guid = v.guid "
+        "GROUP BY ALL",
+        checksql.DWELL_ROWS,
+        checksql.PAGE_CODES,
+    ),
     "confusion_counts": f"SELECT {_CELLS} FROM predictions",
     "precision_recall": f"SELECT *, {_RATIOS} FROM (SELECT {_CELLS} FROM predictions)",
     "model_confusion_report": f"SELECT *, {_RATIOS} FROM (SELECT model, {_CELLS} FROM predictions GROUP BY model)",

@@ -10,7 +10,8 @@ ORDERED = {"report_head"}
 # Jobs whose reference is checked on the odd tables too (nulls, repeated rows and keys).
 ODD = ["visitor_features", "classify_pages", "normalize_event_time", "dwell_log_validation",
        "purchase_view_counts", "page_kind_counts", "streaming_page_kind_counts",
-       "pageview_visitor_features", "model_confusion_report", "top_purchased_items"]
+       "pageview_visitor_features", "model_confusion_report", "top_purchased_items",
+       "log_coverage", "busiest_visitor_share"]
 
 
 @pytest.mark.parametrize("name", sorted(jobs.REFERENCE_SQL))
