@@ -1,10 +1,10 @@
-"""Reference SQL for checking queries with an independent engine.
+"""Check SQL: what queries return, stated for an independent engine (DuckDB).
 
-Each query that has one keeps its reference SQL beside its code: shared
+Each query that has one keeps its check SQL beside its code: shared
 relations as ``.sql`` files of CTE definitions next to the module they check
 (``sources/dwell_rows.sql``, ``sources/pageview_rows.sql``,
 ``functions/page_codes.sql``, ``plans/visitor_features.sql``) and the final
-SELECT as a constant beside the job in ``plans/jobs.py``. ``compose`` joins them into one statement that DuckDB runs over the
+SELECT as a constant named ``<QUERY>_SQL`` beside the jobs in ``plans/jobs.py``. ``compose`` joins them into one statement that DuckDB runs over the
 stored tables registered as views under their table names.
 """
 
@@ -57,8 +57,8 @@ def on_pageview_features(body: str) -> str:
     return compose(body, PAGEVIEW_ROWS, PAGE_CODES, VISITOR_FEATURES)
 
 
-def oracle_queries() -> dict[str, str]:
-    """Reference SQL per query name, for the queries whose result SQL states exactly."""
+def check_queries() -> dict[str, str]:
+    """Check SQL per query name, for the queries whose result SQL states exactly."""
     from clickfunnel.plans import jobs
 
-    return dict(jobs.REFERENCE_SQL)
+    return dict(jobs.CHECK_SQL)

@@ -460,7 +460,7 @@ def streaming_visitor_features_job(spark: SparkSession, tables_dir: str) -> Data
     return streaming_features.run_to_completion(spark, t.path("dwell_lines"), t.category_lookup(), work)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 #
 # DuckDB statements over the stored tables (registered as views under their
 # names) that state what a job returns, written independently of the Spark
@@ -529,118 +529,162 @@ _NAIVE_BAYES = (
     "AS predictedLabel FROM nb_scores GROUP BY day, guid, label) "
 )
 
-REFERENCE_SQL = {
-    "scan_dwell_log": checksql.on_dwell("SELECT day, guid, domain, path, tos, tor, dt FROM dwell"),
-    "scan_days": checksql.on_dwell(f"SELECT day, guid, domain, path, tos, tor, dt FROM dwell WHERE day IN {_DAYS_3}"),
-    "filter_site": checksql.on_dwell(
+SCAN_DWELL_LOG_SQL = checksql.on_dwell("SELECT day, guid, domain, path, tos, tor, dt FROM dwell")
+
+SCAN_DAYS_SQL = checksql.on_dwell(f"SELECT day, guid, domain, path, tos, tor, dt FROM dwell WHERE day IN {_DAYS_3}")
+
+FILTER_SITE_SQL = checksql.on_dwell(
         "SELECT day, guid, domain, path, tos, tor, dt FROM dwell WHERE domain LIKE 'shop.example'"
-    ),
-    "normalize_event_time": checksql.on_dwell(
+    )
+
+NORMALIZE_EVENT_TIME_SQL = checksql.on_dwell(
         "SELECT day, guid, domain, path, tos, tor, dt, sec * 1000 AS ms, sec, CAST(sec // 60 AS BIGINT) AS minute "
         "FROM timed"
-    ),
-    "dwell_log_validation": checksql.on_dwell("SELECT day, reason, count(*) AS lines FROM validated GROUP BY ALL"),
-    "dwell_stats": checksql.on_dwell(
+    )
+
+DWELL_LOG_VALIDATION_SQL = checksql.on_dwell("SELECT day, reason, count(*) AS lines FROM validated GROUP BY ALL")
+
+DWELL_STATS_SQL = checksql.on_dwell(
         "SELECT day, guid, max(tos) AS maxTos, CAST(avg(tos) AS DOUBLE) AS avgTos, max(tor) AS maxTor, "
         "CAST(avg(tor) AS DOUBLE) AS avgTor FROM dwell WHERE domain LIKE 'shop.example' GROUP BY ALL"
-    ),
-    "scan_pageviews": (
-        "SELECT log_date AS day, guid, path, milis FROM pageviews WHERE domain LIKE 'shop.example'"
-    ),
-    "classify_pages": checksql.on_events("SELECT day, guid, sec, tos, tor, path, code FROM site_events"),
-    "enrich_events": checksql.on_events(
+    )
+
+SCAN_PAGEVIEWS_SQL = "SELECT log_date AS day, guid, path, milis FROM pageviews WHERE domain LIKE 'shop.example'"
+
+CLASSIFY_PAGES_SQL = checksql.on_events("SELECT day, guid, sec, tos, tor, path, code FROM site_events")
+
+ENRICH_EVENTS_SQL = checksql.on_events(
         "SELECT day, guid, sec, code, code > 10000000 AS is_paid, CAST(code % 1000000 AS INTEGER) AS item_key, "
         "CAST(CASE WHEN code > 1000 AND code < 10000000 AND code % 1000000 <> 0 THEN code % 1000000 END AS INTEGER) "
         "AS view_item, CAST(CASE WHEN code > 1000 AND code <= 10000000 THEN (code - 1) // 1000000 END AS INTEGER) "
         "AS view_cat FROM site_events"
-    ),
-    "page_kind_counts": checksql.on_events(
+    )
+
+PAGE_KIND_COUNTS_SQL = checksql.on_events(
         f"SELECT day, {_KIND} AS kind, count(*) AS events, count(DISTINCT guid) AS visitors FROM site_events "
         "GROUP BY ALL"
-    ),
-    "streaming_page_kind_counts": checksql.on_pageview_events(
+    )
+
+STREAMING_PAGE_KIND_COUNTS_SQL = checksql.on_pageview_events(
         f"SELECT day, {_KIND} AS kind, count(*) AS views, count(DISTINCT guid) AS visitors FROM site_events "
         "GROUP BY ALL"
-    ),
-    "visitor_features": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
-    "daily_features_backfill": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
-    "upsert_day_features": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
-    "streaming_visitor_features": checksql.on_features(f"SELECT {_FEATURES} FROM features"),
-    "multi_day_features": checksql.on_features(f"SELECT {_FEATURES} FROM features WHERE day IN {_DAYS_3}"),
-    "filter_buyers": checksql.on_features(f"SELECT {_FEATURES} FROM features WHERE label = 1.0"),
-    "visitor_activity": checksql.on_features(
+    )
+
+VISITOR_FEATURES_SQL = checksql.on_features(f"SELECT {_FEATURES} FROM features")
+
+DAILY_FEATURES_BACKFILL_SQL = checksql.on_features(f"SELECT {_FEATURES} FROM features")
+
+UPSERT_DAY_FEATURES_SQL = checksql.on_features(f"SELECT {_FEATURES} FROM features")
+
+STREAMING_VISITOR_FEATURES_SQL = checksql.on_features(f"SELECT {_FEATURES} FROM features")
+
+MULTI_DAY_FEATURES_SQL = checksql.on_features(f"SELECT {_FEATURES} FROM features WHERE day IN {_DAYS_3}")
+
+FILTER_BUYERS_SQL = checksql.on_features(f"SELECT {_FEATURES} FROM features WHERE label = 1.0")
+
+VISITOR_ACTIVITY_SQL = checksql.on_features(
         "SELECT day, guid, countView, maxTos, avgTos, maxTor, avgTor FROM features"
-    ),
-    "visitor_journey": checksql.on_features("SELECT day, guid, idList FROM features"),
-    "purchased_items": checksql.on_features("SELECT day, guid, paidList FROM features"),
-    "purchase_label": checksql.on_features("SELECT day, guid, label FROM features"),
-    "category_journey": checksql.on_features(
+    )
+
+VISITOR_JOURNEY_SQL = checksql.on_features("SELECT day, guid, idList FROM features")
+
+PURCHASED_ITEMS_SQL = checksql.on_features("SELECT day, guid, paidList FROM features")
+
+PURCHASE_LABEL_SQL = checksql.on_features("SELECT day, guid, label FROM features")
+
+CATEGORY_JOURNEY_SQL = checksql.on_features(
         "SELECT day, guid, COALESCE(list(vcat ORDER BY pos) FILTER (WHERE vcat IS NOT NULL), []) AS catList "
         "FROM ev GROUP BY ALL"
-    ),
-    "item_views_before_purchase": checksql.on_features("SELECT day, guid, avgCountItemViewBeforePaid FROM features"),
-    "item_views_total": checksql.on_features("SELECT day, guid, avgCountItemViewTotal FROM features"),
-    "category_views_before_purchase": checksql.on_features(
+    )
+
+ITEM_VIEWS_BEFORE_PURCHASE_SQL = checksql.on_features("SELECT day, guid, avgCountItemViewBeforePaid FROM features")
+
+ITEM_VIEWS_TOTAL_SQL = checksql.on_features("SELECT day, guid, avgCountItemViewTotal FROM features")
+
+CATEGORY_VIEWS_BEFORE_PURCHASE_SQL = checksql.on_features(
         "SELECT day, guid, avgCountCatViewBeforePaid FROM features"
-    ),
-    "category_views_total": checksql.on_features("SELECT day, guid, avgCountCatViewTotal FROM features"),
-    "views_since_last_purchase": checksql.on_features("SELECT day, guid, avgCountAllViewBeforePaid FROM features"),
-    "max_item_views": checksql.on_features("SELECT day, guid, maxViewCount FROM features"),
-    "max_category_views": checksql.on_features("SELECT day, guid, maxCatCnt FROM features"),
-    "bought_top_item": checksql.on_features("SELECT day, guid, isMaxView FROM features"),
-    "bought_top_category": checksql.on_features("SELECT day, guid, isMaxCat FROM features"),
-    "purchase_category": checksql.on_features(
+    )
+
+CATEGORY_VIEWS_TOTAL_SQL = checksql.on_features("SELECT day, guid, avgCountCatViewTotal FROM features")
+
+VIEWS_SINCE_LAST_PURCHASE_SQL = checksql.on_features("SELECT day, guid, avgCountAllViewBeforePaid FROM features")
+
+MAX_ITEM_VIEWS_SQL = checksql.on_features("SELECT day, guid, maxViewCount FROM features")
+
+MAX_CATEGORY_VIEWS_SQL = checksql.on_features("SELECT day, guid, maxCatCnt FROM features")
+
+BOUGHT_TOP_ITEM_SQL = checksql.on_features("SELECT day, guid, isMaxView FROM features")
+
+BOUGHT_TOP_CATEGORY_SQL = checksql.on_features("SELECT day, guid, isMaxCat FROM features")
+
+PURCHASE_CATEGORY_SQL = checksql.on_features(
         "SELECT day, guid, CAST(seq AS INTEGER) AS seq, CAST(item AS INTEGER) AS item, "
         "CAST(category AS INTEGER) AS category FROM per_purchase"
-    ),
-    "purchase_view_counts": checksql.on_features(
+    )
+
+PURCHASE_VIEW_COUNTS_SQL = checksql.on_features(
         "SELECT day, guid, CAST(seq AS INTEGER) AS seq, CAST(item AS INTEGER) AS item, "
         "CAST(category AS INTEGER) AS category, CAST(views_before AS INTEGER) AS viewsBefore, "
         "CAST(views_total AS INTEGER) AS viewsTotal, CAST(cat_before AS INTEGER) AS catViewsBefore, "
         "CAST(cat_total AS INTEGER) AS catViewsTotal, CAST(since AS INTEGER) AS allViewsBefore FROM per_purchase"
-    ),
-    "pageview_visitor_features": checksql.on_pageview_features(
+    )
+
+PAGEVIEW_VISITOR_FEATURES_SQL = checksql.on_pageview_features(
         "SELECT day, guid, countView, idList, paidList, label, avgCountItemViewBeforePaid, avgCountItemViewTotal, "
         "avgCountCatViewBeforePaid, avgCountCatViewTotal, maxViewCount, maxCatCnt, isMaxView, isMaxCat "
         "FROM features"
-    ),
-    "label_profile": checksql.on_features(f"SELECT label, {_PROFILE} FROM features GROUP BY label"),
-    "label_profile_by_day": checksql.on_features(f"SELECT day, label, {_PROFILE} FROM features GROUP BY day, label"),
-    "frequency_by_label": checksql.on_features(
+    )
+
+LABEL_PROFILE_SQL = checksql.on_features(f"SELECT label, {_PROFILE} FROM features GROUP BY label")
+
+LABEL_PROFILE_BY_DAY_SQL = checksql.on_features(f"SELECT day, label, {_PROFILE} FROM features GROUP BY day, label")
+
+FREQUENCY_BY_LABEL_SQL = checksql.on_features(
         "SELECT label, CAST(countView AS BIGINT) AS value, count(guid) AS count FROM features GROUP BY ALL"
-    ),
-    "frequency": checksql.on_features(
+    )
+
+FREQUENCY_SQL = checksql.on_features(
         "SELECT CAST(countView AS BIGINT) AS value, count(guid) AS count FROM features GROUP BY ALL"
-    ),
-    "report_head": checksql.on_features(
+    )
+
+REPORT_HEAD_SQL = checksql.on_features(
         "SELECT label, CAST(countView AS BIGINT) AS value, count(guid) AS count FROM features GROUP BY ALL "
         "ORDER BY value, label LIMIT 200"
-    ),
-    "histogram_by_label": checksql.on_features(_HIST),
-    "histogram": checksql.on_features(
+    )
+
+HISTOGRAM_BY_LABEL_SQL = checksql.on_features(_HIST)
+
+HISTOGRAM_SQL = checksql.on_features(
         _HIST.replace("SELECT f.label, ", "SELECT ").replace("GROUP BY ALL", "GROUP BY ALL")
-    ),
-    "daily_feature_distributions": checksql.on_features(_DISTRIBUTIONS),
-    "export_report": checksql.on_features(_DISTRIBUTIONS),
-    "favourite_crosstab": checksql.on_features(
+    )
+
+DAILY_FEATURE_DISTRIBUTIONS_SQL = checksql.on_features(_DISTRIBUTIONS)
+
+EXPORT_REPORT_SQL = checksql.on_features(_DISTRIBUTIONS)
+
+FAVOURITE_CROSSTAB_SQL = checksql.on_features(
         "SELECT isMaxCat, isMaxView, count(guid) AS visitors FROM features WHERE label = 1.0 GROUP BY ALL"
-    ),
-    "daily_conversion": checksql.on_features(
+    )
+
+DAILY_CONVERSION_SQL = checksql.on_features(
         "SELECT day, count(*) AS visitorDays, count(*) FILTER (WHERE label = 1.0) AS buyers, "
         "CAST(count(*) FILTER (WHERE label = 1.0) AS DOUBLE) / count(*) AS buyerShare FROM features GROUP BY day"
-    ),
-    "top_purchased_items": checksql.on_features(
+    )
+
+TOP_PURCHASED_ITEMS_SQL = checksql.on_features(
         ", item_buys AS (SELECT day, CAST(item AS INTEGER) AS item, count(*) AS purchases, "
         "count(DISTINCT guid) AS buyers FROM buys GROUP BY ALL), "
         "ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY purchases DESC) AS INTEGER) AS rank "
         "FROM item_buys) SELECT day, item, purchases, buyers, rank FROM ranked WHERE rank <= 10"
-    ),
-    "busiest_visitor_share": checksql.on_events(
+    )
+
+BUSIEST_VISITOR_SHARE_SQL = checksql.on_events(
         ", per_visitor AS (SELECT day, guid, count(*) AS n FROM site_events GROUP BY ALL) "
         "SELECT day, max(n) AS busiestEvents, sum(n)::BIGINT AS events, max(n) / sum(n) AS busiestShare "
         "FROM per_visitor GROUP BY day"
-    ),
-    "log_coverage": checksql.compose(
+    )
+
+LOG_COVERAGE_SQL = checksql.compose(
         ", dwell_keys AS (SELECT DISTINCT day, guid FROM site_events), "
         "view_keys AS (SELECT DISTINCT log_date AS day, guid FROM pageviews "
         "WHERE domain LIKE 'shop.example' AND guid IS NOT NULL) "
@@ -652,31 +696,97 @@ REFERENCE_SQL = {
         "GROUP BY ALL",
         checksql.DWELL_ROWS,
         checksql.PAGE_CODES,
-    ),
-    "confusion_counts": f"SELECT {_CELLS} FROM predictions",
-    "precision_recall": f"SELECT *, {_RATIOS} FROM (SELECT {_CELLS} FROM predictions)",
-    "model_confusion_report": f"SELECT *, {_RATIOS} FROM (SELECT model, {_CELLS} FROM predictions GROUP BY model)",
-    "assemble_features": checksql.on_features(
+    )
+
+CONFUSION_COUNTS_SQL = f"SELECT {_CELLS} FROM predictions"
+
+PRECISION_RECALL_SQL = f"SELECT *, {_RATIOS} FROM (SELECT {_CELLS} FROM predictions)"
+
+MODEL_CONFUSION_REPORT_SQL = f"SELECT *, {_RATIOS} FROM (SELECT model, {_CELLS} FROM predictions GROUP BY model)"
+
+ASSEMBLE_FEATURES_SQL = checksql.on_features(
         "SELECT day, guid, label, ["
         + ", ".join(f"CAST({c} AS DOUBLE)" for c in models.MODEL_INPUTS)
         + "] AS features FROM features"
-    ),
-    "index_labels": checksql.on_features(
+    )
+
+INDEX_LABELS_SQL = checksql.on_features(
         ", lc AS (SELECT CAST(label AS VARCHAR) AS txt, count(*) AS n FROM features "
         "WHERE day BETWEEN '2026-03-02' AND '2026-03-11' GROUP BY ALL), "
         "li AS (SELECT txt, CAST(row_number() OVER (ORDER BY n DESC, txt) - 1 AS DOUBLE) AS idx FROM lc) "
         "SELECT f.day, f.guid, f.label, li.idx AS indexedLabel FROM features f "
         "JOIN li ON li.txt = CAST(f.label AS VARCHAR)"
-    ),
-    "restore_labels": checksql.on_features(
+    )
+
+RESTORE_LABELS_SQL = checksql.on_features(
         ", lc AS (SELECT CAST(label AS VARCHAR) AS txt, count(*) AS n FROM features "
         "WHERE day BETWEEN '2026-03-02' AND '2026-03-11' GROUP BY ALL), "
         "li AS (SELECT txt, CAST(row_number() OVER (ORDER BY n DESC, txt) - 1 AS DOUBLE) AS idx FROM lc) "
         "SELECT f.day, f.guid, f.label, li.idx AS indexedLabel, f.label AS restoredLabel FROM features f "
         "JOIN li ON li.txt = CAST(f.label AS VARCHAR)"
-    ),
-    "naive_bayes": checksql.on_features(
+    )
+
+NAIVE_BAYES_SQL = checksql.on_features(
         _NAIVE_BAYES + "SELECT * FROM nb_pred WHERE day BETWEEN '2026-03-12' AND '2026-03-15'"
-    ),
-    "score_visitors": checksql.on_features(_NAIVE_BAYES + "SELECT * FROM nb_pred"),
+    )
+
+SCORE_VISITORS_SQL = checksql.on_features(_NAIVE_BAYES + "SELECT * FROM nb_pred")
+
+CHECK_SQL = {
+    "scan_dwell_log": SCAN_DWELL_LOG_SQL,
+    "scan_days": SCAN_DAYS_SQL,
+    "filter_site": FILTER_SITE_SQL,
+    "normalize_event_time": NORMALIZE_EVENT_TIME_SQL,
+    "dwell_log_validation": DWELL_LOG_VALIDATION_SQL,
+    "dwell_stats": DWELL_STATS_SQL,
+    "scan_pageviews": SCAN_PAGEVIEWS_SQL,
+    "classify_pages": CLASSIFY_PAGES_SQL,
+    "enrich_events": ENRICH_EVENTS_SQL,
+    "page_kind_counts": PAGE_KIND_COUNTS_SQL,
+    "streaming_page_kind_counts": STREAMING_PAGE_KIND_COUNTS_SQL,
+    "visitor_features": VISITOR_FEATURES_SQL,
+    "daily_features_backfill": DAILY_FEATURES_BACKFILL_SQL,
+    "upsert_day_features": UPSERT_DAY_FEATURES_SQL,
+    "streaming_visitor_features": STREAMING_VISITOR_FEATURES_SQL,
+    "multi_day_features": MULTI_DAY_FEATURES_SQL,
+    "filter_buyers": FILTER_BUYERS_SQL,
+    "visitor_activity": VISITOR_ACTIVITY_SQL,
+    "visitor_journey": VISITOR_JOURNEY_SQL,
+    "purchased_items": PURCHASED_ITEMS_SQL,
+    "purchase_label": PURCHASE_LABEL_SQL,
+    "category_journey": CATEGORY_JOURNEY_SQL,
+    "item_views_before_purchase": ITEM_VIEWS_BEFORE_PURCHASE_SQL,
+    "item_views_total": ITEM_VIEWS_TOTAL_SQL,
+    "category_views_before_purchase": CATEGORY_VIEWS_BEFORE_PURCHASE_SQL,
+    "category_views_total": CATEGORY_VIEWS_TOTAL_SQL,
+    "views_since_last_purchase": VIEWS_SINCE_LAST_PURCHASE_SQL,
+    "max_item_views": MAX_ITEM_VIEWS_SQL,
+    "max_category_views": MAX_CATEGORY_VIEWS_SQL,
+    "bought_top_item": BOUGHT_TOP_ITEM_SQL,
+    "bought_top_category": BOUGHT_TOP_CATEGORY_SQL,
+    "purchase_category": PURCHASE_CATEGORY_SQL,
+    "purchase_view_counts": PURCHASE_VIEW_COUNTS_SQL,
+    "pageview_visitor_features": PAGEVIEW_VISITOR_FEATURES_SQL,
+    "label_profile": LABEL_PROFILE_SQL,
+    "label_profile_by_day": LABEL_PROFILE_BY_DAY_SQL,
+    "frequency_by_label": FREQUENCY_BY_LABEL_SQL,
+    "frequency": FREQUENCY_SQL,
+    "report_head": REPORT_HEAD_SQL,
+    "histogram_by_label": HISTOGRAM_BY_LABEL_SQL,
+    "histogram": HISTOGRAM_SQL,
+    "daily_feature_distributions": DAILY_FEATURE_DISTRIBUTIONS_SQL,
+    "export_report": EXPORT_REPORT_SQL,
+    "favourite_crosstab": FAVOURITE_CROSSTAB_SQL,
+    "daily_conversion": DAILY_CONVERSION_SQL,
+    "top_purchased_items": TOP_PURCHASED_ITEMS_SQL,
+    "busiest_visitor_share": BUSIEST_VISITOR_SHARE_SQL,
+    "log_coverage": LOG_COVERAGE_SQL,
+    "confusion_counts": CONFUSION_COUNTS_SQL,
+    "precision_recall": PRECISION_RECALL_SQL,
+    "model_confusion_report": MODEL_CONFUSION_REPORT_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
+    "index_labels": INDEX_LABELS_SQL,
+    "restore_labels": RESTORE_LABELS_SQL,
+    "naive_bayes": NAIVE_BAYES_SQL,
+    "score_visitors": SCORE_VISITORS_SQL,
 }

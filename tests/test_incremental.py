@@ -10,7 +10,7 @@ from clickfunnel.plans.features import visitor_features
 from clickfunnel.sources.tables import Tables
 from clickfunnel.streaming import page_kinds
 from clickfunnel.streaming import visitor_features as streaming_features
-from tests.reference import normalized
+from tests.sqlcheck import normalized
 
 
 def _same(a, b):
