@@ -136,7 +136,9 @@ def purchase_timeline(seconds: DataFrame) -> DataFrame:
         F.sum(F.when(~_paid(code), n).otherwise(0)).alias("n_other"),
         F.sum(F.when(view_cat(code).isNotNull(), n).otherwise(0)).alias("n_cat"),
     ).where(F.col("n_other") > 0)
-    checkouts = seconds.where(_paid(code)).groupBy(*KEY, "t", "code").agg(F.sum("n").alias("n"))
+    # The event-seconds table holds one row per (visitor-day, t, code), so its
+    # checkout rows are the distinct checkouts already.
+    checkouts = seconds.where(_paid(code)).select(*KEY, "t", "code", "n")
     rows = per_second.select(
         *KEY, "t", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("code"),
         F.col("n_other").alias("n_all"), "n_cat",
@@ -206,44 +208,54 @@ def funnel_features(seconds: DataFrame) -> DataFrame:
     ``avgCountCatViewBeforePaid``, ``avgCountCatViewTotal``,
     ``avgCountAllViewBeforePaid``, ``maxViewCount``, ``maxCatCnt``,
     ``isMaxView``, ``isMaxCat``.
+
+    The per-item rows keep the (visitor-day, item) partitioning of
+    ``item_stats``; the purchase measures are joined onto them, and a single
+    grouping by visitor-day yields the top item count and the purchase means.
     """
-    per_item, items, cat_per_visitor = purchase_item_table(seconds)
+    items = item_stats(seconds)
+    purchased = purchased_item_stats(items)
+    cat_per_item, cat_per_visitor = category_counts(category_seconds(seconds), purchased)
+    since = since_per_item(purchase_timeline(seconds))
+    rows = (
+        items.select(
+            *KEY, F.col("item_key").alias("item"), "item_views", "purchases", "views_before", "views_total"
+        )
+        .join(cat_per_item, [*KEY, "item"], "left")
+        .join(since, [*KEY, "item"], "left")
+    )
     w = F.col("purchases")
-    purchase_means = per_item.groupBy(*KEY).agg(
+    bought_item = w > 0
+    cat_total = F.coalesce(F.col("cat_total"), F.lit(0))
+    per_visitor = rows.groupBy(*KEY).agg(
+        F.max("item_views").cast("int").alias("maxViewCount"),
         F.sum(w).alias("n_paid"),
         F.sum(w * F.col("views_before")).alias("s_before"),
         F.sum(w * F.col("views_total")).alias("s_total"),
-        F.sum(w * F.col("cat_before")).alias("s_cat_before"),
-        F.sum(w * F.col("cat_total")).alias("s_cat_total"),
-        F.sum(w * F.col("since")).alias("s_since"),
+        F.sum(w * F.coalesce(F.col("cat_before"), F.lit(0))).alias("s_cat_before"),
+        F.sum(w * cat_total).alias("s_cat_total"),
+        F.sum(w * F.coalesce(F.col("since"), F.lit(0))).alias("s_since"),
         # Distinct values only: at most one per category, and O(sqrt(n)) for item totals.
-        F.collect_set("views_total").alias("item_totals"),
-        F.collect_set("cat_total").alias("cat_totals"),
+        F.collect_set(F.when(bought_item, F.col("views_total"))).alias("item_totals"),
+        F.collect_set(F.when(bought_item, cat_total)).alias("cat_totals"),
     )
-    top_item = items.groupBy(*KEY).agg(F.max("item_views").cast("int").alias("maxViewCount"))
 
     def mean(total: str) -> Column:
         return F.when(F.col("n_paid") > 0, F.col(total) / F.col("n_paid")).otherwise(F.lit(0.0))
 
-    bought = F.coalesce(F.col("n_paid"), F.lit(0)) > 0
+    bought = F.col("n_paid") > 0
     max_cat = F.coalesce(F.col("maxCatCnt"), F.lit(0))
-    return (
-        top_item.join(purchase_means, KEY, "left")
-        .join(cat_per_visitor, KEY, "left")
-        .select(
-            *KEY,
-            mean("s_before").alias("avgCountItemViewBeforePaid"),
-            mean("s_total").alias("avgCountItemViewTotal"),
-            mean("s_cat_before").alias("avgCountCatViewBeforePaid"),
-            mean("s_cat_total").alias("avgCountCatViewTotal"),
-            mean("s_since").alias("avgCountAllViewBeforePaid"),
-            F.col("maxViewCount"),
-            max_cat.alias("maxCatCnt"),
-            (bought & F.coalesce(F.array_contains("item_totals", F.col("maxViewCount")), F.lit(False))).alias(
-                "isMaxView"
-            ),
-            (bought & F.coalesce(F.array_contains("cat_totals", max_cat), F.lit(False))).alias("isMaxCat"),
-        )
+    return per_visitor.join(cat_per_visitor, KEY, "left").select(
+        *KEY,
+        mean("s_before").alias("avgCountItemViewBeforePaid"),
+        mean("s_total").alias("avgCountItemViewTotal"),
+        mean("s_cat_before").alias("avgCountCatViewBeforePaid"),
+        mean("s_cat_total").alias("avgCountCatViewTotal"),
+        mean("s_since").alias("avgCountAllViewBeforePaid"),
+        F.col("maxViewCount"),
+        max_cat.alias("maxCatCnt"),
+        (bought & F.array_contains("item_totals", F.col("maxViewCount"))).alias("isMaxView"),
+        (bought & F.array_contains("cat_totals", max_cat)).alias("isMaxCat"),
     )
 
 

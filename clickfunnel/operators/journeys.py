@@ -19,7 +19,11 @@ KEY = ["day", "guid"]
 
 
 def event_seconds(events: DataFrame, time_col: str = "sec", dwell: bool = True) -> DataFrame:
-    """Events grouped by ``(day, guid, t, code)``: ``n`` and, for dwell logs, tos/tor sums and maxima."""
+    """Events grouped by ``(day, guid, t, code)``: ``n`` and, for dwell logs, tos/tor sums and maxima.
+
+    The result has one row per (day, guid, t, code), which every consumer of
+    an event-seconds table relies on.
+    """
     aggs = [F.count(F.lit(1)).alias("n")]
     if dwell:
         aggs += [
@@ -31,9 +35,17 @@ def event_seconds(events: DataFrame, time_col: str = "sec", dwell: bool = True)
     return events.groupBy(*KEY, F.col(time_col).cast("bigint").alias("t"), "code").agg(*aggs)
 
 
-def visitor_activity(seconds: DataFrame, dwell: bool = True) -> DataFrame:
+def visitor_activity(seconds: DataFrame, dwell: bool = True, journey: bool = False) -> DataFrame:
     """Per visitor-day: ``countView`` (every event, checkouts and code 0 included),
-    dwell maxima and means, and the purchase ``label``."""
+    dwell maxima and means, and the purchase ``label``; with ``journey`` also
+    ``idList`` from the same grouping (see ``visitor_journey``)."""
+    aggs = _activity_aggs(dwell)
+    if journey:
+        aggs.append(_journey_agg())
+    return seconds.groupBy(*KEY).agg(*aggs)
+
+
+def _activity_aggs(dwell: bool) -> list:
     aggs = [F.sum("n").alias("countView")]
     if dwell:
         aggs += [
@@ -43,7 +55,7 @@ def visitor_activity(seconds: DataFrame, dwell: bool = True) -> DataFrame:
             (F.sum("sum_tor") / F.sum("n")).alias("avgTor"),
         ]
     aggs.append(F.max(F.col("code") > PAID_BASE).cast("double").alias("label"))
-    return seconds.groupBy(*KEY).agg(*aggs)
+    return aggs
 
 
 def dwell_stats(rows: DataFrame) -> DataFrame:
@@ -67,9 +79,13 @@ def visitor_journey(seconds: DataFrame) -> DataFrame:
     The list is built from ``(t, code, n)`` triples, so repeated events travel
     as one counted entry and are expanded only in the final row.
     """
+    return seconds.groupBy(*KEY).agg(_journey_agg())
+
+
+def _journey_agg():
     triples = F.sort_array(F.collect_list(F.struct("t", "code", "n")))
     expanded = F.flatten(F.transform(triples, lambda x: F.array_repeat(x["code"], x["n"].cast("int"))))
-    return seconds.groupBy(*KEY).agg(expanded.alias("idList"))
+    return expanded.alias("idList")
 
 
 def paid_list(id_list):

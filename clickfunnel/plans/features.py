@@ -22,7 +22,6 @@ from clickfunnel.operators.journeys import (
     event_seconds,
     paid_list,
     visitor_activity,
-    visitor_journey,
 )
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
@@ -56,12 +55,12 @@ def features_from_seconds(seconds: DataFrame, dwell: bool = True, journey: bool
     scalar features never depend on them, so this variant has no per-visitor
     buffer at all.
     """
-    activity = visitor_activity(seconds, dwell=dwell)
+    activity = visitor_activity(seconds, dwell=dwell, journey=journey)
     funnel = funnel_features(seconds).drop("avgCountAllViewBeforePaid")
     table = activity.join(funnel, KEY)
     columns = FEATURE_COLUMNS if dwell else PAGEVIEW_FEATURE_COLUMNS
     if journey:
-        table = table.join(visitor_journey(seconds), KEY).withColumn("paidList", paid_list(F.col("idList")))
+        table = table.withColumn("paidList", paid_list(F.col("idList")))
     else:
         columns = [c for c in columns if c not in ("idList", "paidList")]
     return table.select(*columns)
