@@ -30,7 +30,6 @@ from clickfunnel.operators.journeys import (
     KEY,
     category_journey,
     dwell_stats,
-    event_seconds,
     purchase_label,
     purchased_items,
     visitor_activity,
