@@ -51,3 +51,24 @@ def test_rejected_lines_are_unchanged(spark):
     lines = spark.createDataFrame([("20160707", text) for _, text, _ in LINES], "log_day string, line string")
     rejected = rejected_dwell_lines(lines).collect()
     assert sorted(r["line"] for r in rejected) == sorted(t for _, t, r in LINES if r != "accepted")
+
+
+def test_text_folders_round_trip(spark, small_tables, scratch):
+    """Lines written as one text folder per day read back unchanged, and day selection prunes folders."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from clickfunnel.sources.dwell import read_dwell_text, select_days, write_dwell_text
+    from clickfunnel.sources.tables import Tables
+
+    lines = Tables(spark, small_tables).dwell_lines()
+    root = os.path.join(scratch, "text")
+    write_dwell_text(lines, root)
+    back = read_dwell_text(spark, root)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+    one_day = select_days(back, ["2026-03-09"])
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_day" in plan
+    assert one_day.count() == lines.where(F.col("log_day") == "20260309").count()
+    assert parse_dwell_lines(back).count() == parse_dwell_lines(lines).count()
