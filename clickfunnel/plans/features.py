@@ -26,6 +26,7 @@ from clickfunnel.operators.journeys import (
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
 from clickfunnel.sources.dwell import parse_dwell_lines, select_days
+from clickfunnel.sources.layout import spread
 from clickfunnel.sources.pageviews import scan_pageviews
 
 FEATURE_COLUMNS = [
@@ -104,7 +105,7 @@ def pageview_events(
 ) -> DataFrame:
     """Site page views with a visitor as events ``day, guid, t, code``; ``t`` is epoch
     milliseconds (null reads as 0), so views in one second keep their order."""
-    rows = scan_pageviews(pageviews, days, profile.domain_pattern).where(F.col("guid").isNotNull())
+    rows = spread(scan_pageviews(pageviews, days, profile.domain_pattern).where(F.col("guid").isNotNull()))
     rows = classify_pages(rows, categories, profile)
     return rows.select("day", "guid", F.coalesce(F.col("milis"), F.lit(0)).alias("t"), "code")
 

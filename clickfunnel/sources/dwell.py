@@ -19,6 +19,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickfunnel.sources.layout import spread
+
 DWELL_COLUMNS = ["day", "guid", "domain", "path", "tos", "tor", "dt"]
 
 REASON_ACCEPTED = "accepted"
@@ -80,7 +82,7 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
 def with_parse(lines: DataFrame) -> DataFrame:
     """Every line with its ``reason`` (accepted, too_few_fields, bad_number) and, when
     accepted, its typed fields."""
-    with_reason = lines.select("log_day", "line", _reason(F.col("line")).alias("reason"))
+    with_reason = spread(lines).select("log_day", "line", _reason(F.col("line")).alias("reason"))
     accepted = F.col("reason") == REASON_ACCEPTED
     fields = F.split(F.col("line"), "\t")
     return with_reason.select(
@@ -120,12 +122,12 @@ def parse_dwell_lines(lines: DataFrame) -> DataFrame:
     One row per accepted line; repeated lines give repeated rows. Text fields
     are kept exactly as written (no trimming, empty allowed).
     """
-    return _typed_fields(accepted_lines(lines))
+    return _typed_fields(accepted_lines(spread(lines)))
 
 
 def rejected_dwell_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines, unchanged, with ``day`` and ``reason``: the quarantine rows."""
-    with_reason = lines.select(
+    with_reason = spread(lines).select(
         folder_day_to_iso(F.col("log_day")).alias("day"), "log_day", "line", _reason(F.col("line")).alias("reason")
     )
     return with_reason.where(F.col("reason") != REASON_ACCEPTED)

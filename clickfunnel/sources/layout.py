@@ -1,0 +1,24 @@
+"""Input layout: use every core on inputs stored in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its files give fewer input splits than cores.
+
+    A large table already arrives in many splits (one per file block or row
+    group) and is returned unchanged; a small table stored as one row group
+    would otherwise be parsed by a single task. The round-robin repartition
+    only ever moves such an under-split input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Rows pass through a one-element generator after the repartition: Catalyst
+    # never pushes a filter on generated columns below it, so filters on parsed
+    # fields run after the spread, on every core, instead of in the scan task.
+    spread_rows = df.repartition(cores)
+    return spread_rows.select(F.inline(F.array(F.struct(*df.columns))))
