@@ -101,8 +101,17 @@ def _between(rows: DataFrame, first: str, last: str) -> DataFrame:
 # ---------------------------------------------------------------- scans and events
 
 
+def _write_line_counts(lines: DataFrame, path: str) -> None:
+    """Accepted and rejected lines per (day, reason), kept beside a job's output."""
+    daily.validation_counts(with_parse(lines)).write.mode("overwrite").parquet(path)
+
+
 def scan_dwell_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed(spark, tables_dir)
+    """Typed rows of the accepted lines; the per-day counts of accepted and rejected
+    lines are written to the work folder."""
+    lines = _tables(spark, tables_dir).dwell_lines()
+    _write_line_counts(lines, new_work_dir(spark, "dwell-line-counts"))
+    return parse_dwell_lines(lines)
 
 
 def scan_days_job(spark: SparkSession, tables_dir: str, days: Sequence[str] = STACKED_DAYS) -> DataFrame:
@@ -223,9 +232,16 @@ def purchase_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visitor_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship table, written partitioned by day and returned as stored."""
+    """The flagship table, written partitioned by day and returned as stored.
+
+    The per-day counts of accepted and rejected lines go beside it, in
+    ``_line_counts`` (a folder readers of the table skip).
+    """
+    t = _tables(spark, tables_dir)
+    lines = t.dwell_lines()
     path = new_work_dir(spark, "visitor-features")
-    write_feature_table(_features(spark, tables_dir, journey=True), path)
+    write_feature_table(visitor_features(lines, t.category_lookup(), journey=True), path)
+    _write_line_counts(lines, f"{path}/_line_counts")
     return read_feature_table(spark, path, FEATURE_SCHEMA, FEATURE_COLUMNS)
 
 
