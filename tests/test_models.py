@@ -9,7 +9,7 @@ from clickfunnel.operators import models
 from clickfunnel.plans import jobs
 
 
-# Models whose output is judged by accuracy against always predicting the
+# Models whose accuracy must come within 0.02 of always predicting the
 # training set's more common label (naive Bayes is fixed by its formula instead).
 QUALITY_CHECKED = {"decision_tree", "random_forest", "multilayer_perceptron"}
 
