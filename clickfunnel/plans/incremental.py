@@ -42,8 +42,9 @@ def completed_days(spark: SparkSession, table_path: str) -> set[str]:
     return {r["day"] for r in rows}
 
 
-def _record_day(spark: SparkSession, table_path: str, day: str) -> None:
-    spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(f"{table_path}/{PROGRESS_FOLDER}")
+def _record_days(spark: SparkSession, table_path: str, days: list[str]) -> None:
+    rows = [(d,) for d in days]
+    spark.createDataFrame(rows, "day string").write.mode("append").parquet(f"{table_path}/{PROGRESS_FOLDER}")
 
 
 def backfill_features(
@@ -53,20 +54,26 @@ def backfill_features(
     days: Iterable[str],
     profile: SiteProfile = DEFAULT_PROFILE,
     redo: bool = False,
+    days_per_run: int = 1,
 ) -> DataFrame:
     """Writes ``visitor_features`` day by day into ``table_path`` (partitioned by day).
 
-    Days already recorded as complete are skipped unless ``redo``. Returns the
-    table's rows for the requested days.
+    Days already recorded as complete are skipped unless ``redo``. With
+    ``days_per_run`` above 1, that many pending days share one Spark job; each
+    still gets its own partition, replaced alone, and is recorded as complete
+    only after its run has written. Returns the table's rows for the requested
+    days.
     """
+    if days_per_run < 1:
+        raise ValueError("days_per_run must be at least 1")
     spark = lines.sparkSession
     wanted = sorted(set(days))
     done = set() if redo else completed_days(spark, table_path)
-    for day in wanted:
-        if day in done:
-            continue
-        write_feature_table(visitor_features(lines, categories, profile, days=[day]), table_path)
-        _record_day(spark, table_path, day)
+    pending = [d for d in wanted if d not in done]
+    for start in range(0, len(pending), days_per_run):
+        run = pending[start:start + days_per_run]
+        write_feature_table(visitor_features(lines, categories, profile, days=run), table_path)
+        _record_days(spark, table_path, run)
     return _read_table(spark, table_path).where(F.col("day").isin(wanted))
 
 

@@ -22,7 +22,7 @@ def test_backfill_resumes_without_duplicates(spark, small_tables, scratch):
     lines, cats = t.dwell_lines(), t.category_lookup()
     days = ["2026-03-09", "2026-03-10", "2026-03-11"]
     table = os.path.join(scratch, "features")
-    incremental.backfill_features(lines, cats, table, days[:2])
+    incremental.backfill_features(lines, cats, table, days[:2], days_per_run=2)
     assert incremental.completed_days(spark, table) == set(days[:2])
     expected = visitor_features(lines, cats, days=days)
     _same(incremental.backfill_features(lines, cats, table, days), expected)
