@@ -59,30 +59,30 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Opens the listed paths of each document: one row for each window, with its hash and place in the path."""
     for batch in batches:
         rows = []
-        for text, paths in zip(batch["text"], batch["paths"], strict=True):
+        for key, text, paths in zip(batch["id"], batch["text"], batch["paths"], strict=True):
             words = word_hashes(text)
             for path in paths:
                 place = np.arange(path["windows"])
                 starts = path["start"] + place
-                rows.append(pd.DataFrame({"anchor": path["anchor"], "path": path["path"], "place": place, "window": run_hashes(words, starts, starts + WINDOW).view(np.int64)}))
-        yield pd.concat(rows) if rows else pd.DataFrame({"anchor": [], "path": [], "place": [], "window": []}, dtype="int64")
+                rows.append(pd.DataFrame({"id": key, "anchor": path["anchor"], "path": path["path"], "place": place, "window": run_hashes(words, starts, starts + WINDOW).view(np.int64)}))
+        yield pd.concat(rows) if rows else pd.DataFrame({"id": [], "anchor": [], "path": [], "place": [], "window": []}, dtype="int64")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Per document of ``docs (id, text)`` the first words of its windows that also start in a document with a smaller id:
     ``id, starts``. Documents without such a window have no row."""
     paths = stage_table(docs.mapInPandas(_paths, "id long, anchor long, path long, start int, windows int"), "paths")
-    anchors = paths.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("path") < F.max("path")).alias("branches"))
-    shared = stage_table(paths.join(anchors.where("low < high").select("anchor", "branches"), "anchor"), "shared-paths")
+    anchors = paths.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = stage_table(paths.join(anchors.where("low < high").select("anchor"), "anchor"), "shared-paths")
 
-    distinct = shared.groupBy("anchor", "path", "branches").agg(F.min(F.struct("id", "start", "windows")).alias("first"))
+    distinct = shared.groupBy("anchor", "path").agg(F.min(F.struct("id", "start", "windows")).alias("first"))
+    distinct = distinct.join(distinct.groupBy("anchor").agg((F.count("*") > 1).alias("branches")), "anchor")
     plain = distinct.where("not branches").select("anchor", "path", F.array_repeat("first.id", F.col("first.windows")).alias("owners"))
     branching = distinct.where("branches").select("first.*", "anchor", "path")
     by_doc = branching.groupBy("id").agg(F.collect_list(F.struct("anchor", "path", "start", "windows")).alias("paths"))
-    opened = docs.join(by_doc, "id").select("text", "paths").mapInPandas(_windows, "anchor long, path long, place int, window long")
-    opened = opened.join(branching.select("anchor", "path", "id"), ["anchor", "path"])
+    opened = docs.join(by_doc, "id").select("id", "text", "paths").mapInPandas(_windows, "id long, anchor long, path long, place int, window long")
     owners = opened.groupBy("anchor", "window").agg(F.min("id").alias("owner"))
-    by_path = opened.join(owners, ["anchor", "window"]).groupBy("anchor", "path").agg(F.array_sort(F.collect_list(F.struct("place", "owner"))).alias("places"))
+    by_path = opened.drop("id").join(owners, ["anchor", "window"]).groupBy("anchor", "path").agg(F.array_sort(F.collect_list(F.struct("place", "owner"))).alias("places"))
     decided = plain.union(by_path.select("anchor", "path", F.col("places.owner")))
 
     owned = F.transform("owners", lambda owner, place: F.when(owner < F.col("id"), F.col("start") + place))
