@@ -25,8 +25,9 @@ computed from counts instead of from the ordered list itself:
   table, at most one row per (second, code) per item;
 * category counts use a window over ``(visitor-day, category)`` on counts per
   second, with each purchase inserted as a probe row;
-* ``since`` and journey positions use a window over the visitor-day on counts
-  per second plus the (rare) checkout rows.
+* ``since`` and journey positions use windows over short stretches of a buying
+  visitor-day, on counts per second plus the (rare) checkout rows, and the totals
+  of earlier stretches.
 
 No window ever holds more than one row per distinct second and code, however
 many events a single visitor produces, and no partition depends on the
@@ -40,9 +41,12 @@ from pyspark.sql import functions as F
 
 from clickfunnel.functions.codes import item_key, view_cat, view_item
 from clickfunnel.operators.journeys import KEY
+from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import ITEM_BASE, PAID_BASE
 
 _UNBOUNDED = Window.unboundedPreceding
+# Distinct times that one window puts in order at most: a minute of milliseconds, or most of a day of seconds.
+TICKS_PER_STRETCH = 60_000
 
 
 def _paid(code: Column) -> Column:
@@ -132,13 +136,15 @@ def purchase_timeline(seconds: DataFrame) -> DataFrame:
     the 1-based journey position ``seq`` of its first copy and ``since_row``, the
     category views since the previous checkout."""
     code, n = F.col("code"), F.col("n")
+    checkouts = seconds.where(_paid(code)).select(*KEY, "t", "code", "n")
+    # Only buying visitor-days are put in order; a crawler that never checks out stays outside.
+    seconds = seconds.join(checkouts.select(*KEY).distinct(), KEY, "left_semi")
     per_second = seconds.groupBy(*KEY, "t").agg(
         F.sum(F.when(~_paid(code), n).otherwise(0)).alias("n_other"),
         F.sum(F.when(view_cat(code).isNotNull(), n).otherwise(0)).alias("n_cat"),
     ).where(F.col("n_other") > 0)
     # The event-seconds table holds one row per (visitor-day, t, code), so its
     # checkout rows are the distinct checkouts already.
-    checkouts = seconds.where(_paid(code)).select(*KEY, "t", "code", "n")
     rows = per_second.select(
         *KEY, "t", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("code"),
         F.col("n_other").alias("n_all"), "n_cat",
@@ -148,22 +154,26 @@ def purchase_timeline(seconds: DataFrame) -> DataFrame:
             F.col("n").alias("n_all"), F.lit(0).cast("bigint").alias("n_cat"),
         )
     )
-    ordered = Window.partitionBy(*KEY).orderBy("t", "kind", "code")
-    upto = ordered.rowsBetween(_UNBOUNDED, Window.currentRow)
-    before = ordered.rowsBetween(_UNBOUNDED, -1)
-    rows = rows.withColumn("cum_cat", F.sum("n_cat").over(upto))
-    rows = rows.withColumn(
-        "events_before", F.coalesce(F.sum("n_all").over(before), F.lit(0))
-    ).withColumn(
-        "prev_cum_cat", F.last(F.when(F.col("kind") == 1, F.col("cum_cat")), ignorenulls=True).over(before)
+    # Running sums over a visitor-day are those within a stretch of time plus the totals of the earlier stretches.
+    rows = rows.withColumn("stretch", F.floor(F.col("t") / TICKS_PER_STRETCH))
+    totals = rows.groupBy(*KEY, "stretch").agg(F.sum("n_all").alias("all_earlier"), F.sum("n_cat").alias("cat_earlier"))
+    earlier = Window.partitionBy(*KEY).orderBy("stretch").rowsBetween(_UNBOUNDED, -1)
+    totals = totals.select(
+        *KEY, "stretch", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("all_earlier", "cat_earlier")]
     )
-    return rows.where(F.col("kind") == 1).select(
+    ordered = Window.partitionBy(*KEY, "stretch").orderBy("t", "kind", "code")
+    before = ordered.rowsBetween(_UNBOUNDED, -1)
+    running = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n_all", "n_cat")]
+    found = rows.select("*", *running).where(F.col("kind") == 1).join(totals, [*KEY, "stretch"])
+    found = found.withColumn("cum_cat", F.col("cat_earlier") + F.col("n_cat_before"))
+    previous = F.lag("cum_cat", 1, 0).over(Window.partitionBy(*KEY).orderBy("t", "code"))
+    return found.select(
         *KEY,
         "t",
         "code",
         F.col("n_all").alias("n"),
-        (F.col("events_before") + 1).alias("seq"),
-        (F.col("cum_cat") - F.coalesce(F.col("prev_cum_cat"), F.lit(0))).alias("since_row"),
+        (F.col("all_earlier") + F.col("n_all_before") + 1).alias("seq"),
+        (F.col("cum_cat") - previous).alias("since_row"),
     )
 
 
@@ -174,33 +184,6 @@ def since_per_item(timeline: DataFrame) -> DataFrame:
     )
 
 
-def purchase_item_table(seconds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All per-purchased-item measures, plus the per-visitor maxima they are compared with.
-
-    Returns ``(per_item, items, cat_per_visitor)``.
-    """
-    items = item_stats(seconds)
-    purchased = purchased_item_stats(items)
-    cat_per_item, cat_per_visitor = category_counts(category_seconds(seconds), purchased)
-    since = since_per_item(purchase_timeline(seconds))
-    per_item = (
-        purchased.join(cat_per_item, [*KEY, "item"], "left")
-        .join(since, [*KEY, "item"], "left")
-        .select(
-            *KEY,
-            "item",
-            "purchases",
-            "category",
-            "views_before",
-            "views_total",
-            F.coalesce("cat_before", F.lit(0)).alias("cat_before"),
-            F.coalesce("cat_total", F.lit(0)).alias("cat_total"),
-            F.coalesce("since", F.lit(0)).alias("since"),
-        )
-    )
-    return per_item, items, cat_per_visitor
-
-
 def funnel_features(seconds: DataFrame) -> DataFrame:
     """Per visitor-day funnel columns (only visitor-days with a code row appear).
 
@@ -262,8 +245,13 @@ def funnel_features(seconds: DataFrame) -> DataFrame:
 def purchase_events(seconds: DataFrame) -> DataFrame:
     """One row per checkout event: its journey position ``seq``, ``item``, ``category`` and
     the view counts of its item (a repeat purchase repeats the first purchase's values)."""
-    per_item, _, _ = purchase_item_table(seconds)
-    timeline = purchase_timeline(seconds).select(
+    purchased = purchased_item_stats(item_stats(seconds))
+    categories, _ = category_counts(category_seconds(seconds), purchased)
+    checkouts = stage_table(purchase_timeline(seconds), "checkouts")
+    per_item = purchased.join(categories, [*KEY, "item"], "left").join(since_per_item(checkouts), [*KEY, "item"], "left")
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("cat_before", "cat_total", "since")]
+    per_item = per_item.select(*KEY, "item", "category", "views_before", "views_total", *counts)
+    timeline = checkouts.select(
         *KEY,
         (F.col("code") - PAID_BASE).cast("int").alias("item"),
         "seq",

@@ -22,6 +22,7 @@ PROFILE_FEATURES = [
     "countView", "avgCountItemViewBeforePaid", "avgCountItemViewTotal", "avgCountCatViewBeforePaid",
     "avgCountCatViewTotal", "maxViewCount", "maxCatCnt", "maxTos", "maxTor", "avgTos", "avgTor",
 ]
+PAGEVIEW_PROFILE_FEATURES = PROFILE_FEATURES[:7]  # those that need no dwell times
 QUANTILE_FEATURES = ["countView", "maxTos", "avgTos", "maxTor", "avgTor"]
 
 

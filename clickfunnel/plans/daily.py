@@ -21,13 +21,15 @@ def delivery_days(lines: DataFrame) -> list[str]:
     return sorted(r["day"] for r in rows)
 
 
-def validation_counts(parsed_with_reason: DataFrame) -> DataFrame:
+def validation_counts(summary: DataFrame) -> DataFrame:
     """Lines per (day, reason): ``accepted``, ``too_few_fields`` or ``bad_number``."""
-    return parsed_with_reason.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return summary.groupBy("day", "reason").agg(F.sum("n").alias("lines"))
 
 
 @dataclass
 class DistributionReport:
+    """The label means of the day before sampling, and the distributions after it, both as stored."""
+
     profile: DataFrame
     report: DataFrame
 
@@ -48,8 +50,8 @@ def distribution_report(
     features = stage_table(visitor_features(lines, categories, profile, days=[day], journey=False), "day-features")
     rebalanced = sampling.rebalance_classes(features, fraction, seed)
     return DistributionReport(
-        profile=reports.label_profile(features),
-        report=reports.feature_distributions(rebalanced),
+        profile=stage_table(reports.label_profile(features), "label-means"),
+        report=stage_table(reports.feature_distributions(rebalanced), "distribution-report"),
     )
 
 

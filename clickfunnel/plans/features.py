@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickfunnel.operators.events import classify_pages, site_events
@@ -26,7 +26,6 @@ from clickfunnel.operators.journeys import (
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
 from clickfunnel.sources.dwell import parse_dwell_lines, select_days
-from clickfunnel.sources.layout import spread
 from clickfunnel.sources.pageviews import scan_pageviews
 
 FEATURE_COLUMNS = [
@@ -45,9 +44,6 @@ FEATURE_SCHEMA = (
 
 PAGEVIEW_FEATURE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("maxTos", "avgTos", "maxTor", "avgTor")]
 
-# The seven model inputs, in the order models receive them.
-MODEL_INPUTS = ["countView", "maxTos", "maxTor", "avgTos", "avgTor", "maxViewCount", "maxCatCnt"]
-
 
 def features_from_seconds(seconds: DataFrame, dwell: bool = True, journey: bool = True) -> DataFrame:
     """The visitor feature table from an event-seconds table.
@@ -58,7 +54,8 @@ def features_from_seconds(seconds: DataFrame, dwell: bool = True, journey: bool
     """
     activity = visitor_activity(seconds, dwell=dwell, journey=journey)
     funnel = funnel_features(seconds).drop("avgCountAllViewBeforePaid")
-    table = activity.join(funnel, KEY)
+    # Both sides have the same visitor-days. A left join lets Spark drop the funnel where no column of it is used.
+    table = activity.join(funnel, KEY, "left")
     columns = FEATURE_COLUMNS if dwell else PAGEVIEW_FEATURE_COLUMNS
     if journey:
         table = table.withColumn("paidList", paid_list(F.col("idList")))
@@ -72,9 +69,10 @@ def dwell_event_seconds(
     categories: Mapping[str, int],
     profile: SiteProfile = DEFAULT_PROFILE,
     days: Iterable[str] | None = None,
+    counts: Observation | None = None,
 ) -> DataFrame:
     """Raw ``(log_day, line)`` rows to the event-seconds table of the shop."""
-    parsed = parse_dwell_lines(select_days(lines, days))
+    parsed = parse_dwell_lines(select_days(lines, days), counts)
     return event_seconds(site_events(parsed, categories, profile), time_col="sec", dwell=True)
 
 
@@ -85,13 +83,15 @@ def visitor_features(
     days: Iterable[str] | None = None,
     journey: bool = True,
     stage: bool = True,
+    counts: Observation | None = None,
 ) -> DataFrame:
     """One row per visitor-day (delivery day, guid) with at least one shop event.
 
     With ``stage=True`` the event-seconds table is written once to the work
     folder (see ``clickfunnel.plans.storage``) and every feature branch reads it.
+    ``counts`` receives the number of accepted and rejected lines on the way.
     """
-    seconds = dwell_event_seconds(lines, categories, profile, days)
+    seconds = dwell_event_seconds(lines, categories, profile, days, counts)
     if stage:
         seconds = stage_table(seconds, "event-seconds")
     return features_from_seconds(seconds, dwell=True, journey=journey)
@@ -105,7 +105,7 @@ def pageview_events(
 ) -> DataFrame:
     """Site page views with a visitor as events ``day, guid, t, code``; ``t`` is epoch
     milliseconds (null reads as 0), so views in one second keep their order."""
-    rows = spread(scan_pageviews(pageviews, days, profile.domain_pattern).where(F.col("guid").isNotNull()))
+    rows = scan_pageviews(pageviews, days, profile.domain_pattern).where(F.col("guid").isNotNull())
     rows = classify_pages(rows, categories, profile)
     return rows.select("day", "guid", F.coalesce(F.col("milis"), F.lit(0)).alias("t"), "code")
 

@@ -24,7 +24,7 @@ from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
 from clickfunnel.session import new_work_dir
 from clickfunnel.sources.dwell import parse_dwell_lines, select_days
-from clickfunnel.sources.sinks import overwrite_partitions, read_feature_table, write_feature_table
+from clickfunnel.sources.sinks import overwrite_partitions, read_feature_table, replace_day
 
 PROGRESS_FOLDER = "_completed_days"
 
@@ -36,15 +36,15 @@ def _read_table(spark: SparkSession, table_path: str) -> DataFrame:
 def completed_days(spark: SparkSession, table_path: str) -> set[str]:
     """Days recorded as complete for a feature table (one small row per day)."""
     try:
-        rows = spark.read.parquet(f"{table_path}/{PROGRESS_FOLDER}").select("day").distinct().collect()
+        records = spark.read.schema("complete boolean, day string").parquet(f"{table_path}/{PROGRESS_FOLDER}")
     except AnalysisException:
         return set()
-    return {r["day"] for r in rows}
+    return {r["day"] for r in records.where("complete").collect()}
 
 
-def _record_days(spark: SparkSession, table_path: str, days: list[str]) -> None:
-    rows = [(d,) for d in days]
-    spark.createDataFrame(rows, "day string").write.mode("append").parquet(f"{table_path}/{PROGRESS_FOLDER}")
+def _record_day(spark: SparkSession, table_path: str, day: str, complete: bool) -> None:
+    record = spark.createDataFrame([(complete,)], "complete boolean")
+    record.write.mode("overwrite").parquet(f"{table_path}/{PROGRESS_FOLDER}/day={day}")
 
 
 def backfill_features(
@@ -72,8 +72,14 @@ def backfill_features(
     pending = [d for d in wanted if d not in done]
     for start in range(0, len(pending), days_per_run):
         run = pending[start:start + days_per_run]
-        write_feature_table(visitor_features(lines, categories, profile, days=run), table_path)
-        _record_days(spark, table_path, run)
+        features = visitor_features(lines, categories, profile, days=run)
+        if len(run) > 1:
+            features = stage_table(features, "backfill-days", ["day"])
+        for day in run:
+            if redo:  # a redo that stops halfway must not count as complete
+                _record_day(spark, table_path, day, complete=False)
+            replace_day(features, table_path, day)
+            _record_day(spark, table_path, day, complete=True)
     return _read_table(spark, table_path).where(F.col("day").isin(wanted))
 
 
@@ -103,7 +109,9 @@ def merge_late_lines(
     if not days:
         return _read_table(spark, table_path)
     events = site_events(parse_dwell_lines(select_days(all_lines, days)), categories, profile)
-    seconds = stage_table(event_seconds(events.join(keys, KEY, "left_semi")), "touched-seconds")
+    # Keys are distinct, so an inner join selects like a semi join, but Spark doesn't move it below the grouping:
+    # only counted seconds are shuffled, not one visitor's raw events to one task.
+    seconds = stage_table(event_seconds(events).join(keys, KEY), "touched-seconds")
     recomputed = features_from_seconds(seconds)
     existing = _read_table(spark, table_path).where(F.col("day").isin(days))
     kept = existing.join(keys, KEY, "left_anti")

@@ -13,8 +13,9 @@ every job also exists as a library function taking the days explicitly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel import checksql
@@ -47,7 +48,7 @@ from clickfunnel.plans.features import (
 )
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.session import new_work_dir
-from clickfunnel.sources.dwell import parse_dwell_lines, rejected_dwell_lines, select_days, with_parse
+from clickfunnel.sources.dwell import line_summary, parse_dwell_lines, rejected_dwell_lines, select_days
 from clickfunnel.sources.pageviews import scan_pageviews
 from clickfunnel.sources.sinks import export_report, read_feature_table, read_report, write_feature_table
 from clickfunnel.sources.tables import Tables
@@ -89,9 +90,15 @@ def _features(spark: SparkSession, tables_dir: str, journey: bool = False, days=
     return visitor_features(t.dwell_lines(), t.category_lookup(), days=days, journey=journey)
 
 
-def _staged_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scalar feature table written once, for jobs that read it many times (model fitting)."""
-    return stage_table(_features(spark, tables_dir), "features")
+def _staged_features(spark: SparkSession, tables_dir: str, days: Sequence[str] | None = None) -> DataFrame:
+    """The scalar feature table written once, for jobs that read it many times."""
+    return stage_table(_features(spark, tables_dir, days=days), "features")
+
+
+def days_between(first: str, last: str) -> list[str]:
+    """Every day from ``first`` to ``last``, both included."""
+    start = date.fromisoformat(first)
+    return [str(start + timedelta(days=i)) for i in range((date.fromisoformat(last) - start).days + 1)]
 
 
 def _between(rows: DataFrame, first: str, last: str) -> DataFrame:
@@ -101,17 +108,19 @@ def _between(rows: DataFrame, first: str, last: str) -> DataFrame:
 # ---------------------------------------------------------------- scans and events
 
 
-def _write_line_counts(lines: DataFrame, path: str) -> None:
-    """Accepted and rejected lines per (day, reason), kept beside a job's output."""
-    daily.validation_counts(with_parse(lines)).write.mode("overwrite").parquet(path)
+def _write_line_counts(spark: SparkSession, counts: Observation, path: str) -> None:
+    """Accepted and rejected lines per reason, kept beside a job's output."""
+    rows = sorted(counts.get.items())
+    spark.createDataFrame(rows, "reason string, lines bigint").coalesce(1).write.parquet(path)
 
 
 def scan_dwell_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the accepted lines; the per-day counts of accepted and rejected
-    lines are written to the work folder."""
-    lines = _tables(spark, tables_dir).dwell_lines()
-    _write_line_counts(lines, new_work_dir(spark, "dwell-line-counts"))
-    return parse_dwell_lines(lines)
+    """Typed rows of the accepted lines, stored; the counts of accepted and rejected
+    lines, taken in the same pass, are written to the work folder."""
+    counts = Observation("dwell lines")
+    rows = stage_table(parse_dwell_lines(_tables(spark, tables_dir).dwell_lines(), counts), "dwell-rows")
+    _write_line_counts(spark, counts, new_work_dir(spark, "dwell-line-counts"))
+    return rows
 
 
 def scan_days_job(spark: SparkSession, tables_dir: str, days: Sequence[str] = STACKED_DAYS) -> DataFrame:
@@ -142,10 +151,10 @@ def enrich_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dwell_log_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (day, reason) line counts; rejected lines are written unchanged to a quarantine table."""
-    lines = _tables(spark, tables_dir).dwell_lines()
+    summary = stage_table(line_summary(_tables(spark, tables_dir).dwell_lines()), "line-summary")
     quarantine = new_work_dir(spark, "dwell-quarantine")
-    rejected_dwell_lines(lines).write.partitionBy("day").parquet(quarantine)
-    return daily.validation_counts(with_parse(lines))
+    rejected_dwell_lines(summary).write.partitionBy("day").parquet(quarantine)
+    return daily.validation_counts(summary)
 
 
 def page_kind_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,17 +243,24 @@ def purchase_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship table, written partitioned by day and returned as stored.
 
-    The per-day counts of accepted and rejected lines go beside it, in
-    ``_line_counts`` (a folder readers of the table skip).
+    The counts of accepted and rejected lines, taken in the same pass over the log,
+    go beside it, in ``_line_counts`` (a folder readers of the table skip).
     """
     t = _tables(spark, tables_dir)
-    lines = t.dwell_lines()
+    counts = Observation("dwell lines")
     path = new_work_dir(spark, "visitor-features")
-    write_feature_table(visitor_features(lines, t.category_lookup(), journey=True), path)
-    _write_line_counts(lines, f"{path}/_line_counts")
+    write_feature_table(visitor_features(t.dwell_lines(), t.category_lookup(), journey=True, counts=counts), path)
+    _write_line_counts(spark, counts, f"{path}/_line_counts")
     return read_feature_table(spark, path, FEATURE_SCHEMA, FEATURE_COLUMNS)
 
 
+def pageview_label_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers compared with non-buyers by the journey features of the page-view log."""
+    t = _tables(spark, tables_dir)
+    features = pageview_visitor_features(t.pageviews(), t.category_lookup(), journey=False)
+    return reports.label_profile(features, reports.PAGEVIEW_PROFILE_FEATURES)
+
+
 def pageview_visitor_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return pageview_visitor_features(t.pageviews(), t.category_lookup())
@@ -303,11 +319,11 @@ def frequency_job(spark, tables_dir):
 
 
 def histogram_by_label_job(spark, tables_dir):
-    return reports.histogram_by_label(_features(spark, tables_dir), "avgTos", 100)
+    return reports.histogram_by_label(_staged_features(spark, tables_dir), "avgTos", 100)
 
 
 def histogram_job(spark, tables_dir):
-    return reports.histogram(_features(spark, tables_dir), "avgTos", 100)
+    return reports.histogram(_staged_features(spark, tables_dir), "avgTos", 100)
 
 
 def report_head_job(spark, tables_dir):
@@ -315,7 +331,7 @@ def report_head_job(spark, tables_dir):
 
 
 def daily_feature_distributions_job(spark, tables_dir):
-    return reports.feature_distributions(_features(spark, tables_dir))
+    return reports.feature_distributions(_staged_features(spark, tables_dir))
 
 
 def favourite_crosstab_job(spark, tables_dir):
@@ -336,7 +352,7 @@ def approx_feature_quantiles_job(spark, tables_dir):
 
 def export_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "distribution-report")
-    export_report(reports.feature_distributions(_features(spark, tables_dir)), path)
+    export_report(reports.feature_distributions(_staged_features(spark, tables_dir)), path)
     return read_report(spark, path)
 
 
@@ -393,8 +409,9 @@ def model_confusion_report_job(spark, tables_dir):
 # ---------------------------------------------------------------- models
 
 
-def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    features = _staged_features(spark, tables_dir)
+def _split(spark: SparkSession, tables_dir: str, every_day: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All features read, those of the training days and those of the test days; other days aren't read unless asked for."""
+    features = _staged_features(spark, tables_dir, None if every_day else days_between(TRAIN_FIRST, TEST_LAST))
     return features, _between(features, TRAIN_FIRST, TRAIN_LAST), _between(features, TEST_FIRST, TEST_LAST)
 
 
@@ -403,17 +420,17 @@ def assemble_features_job(spark, tables_dir):
 
 
 def index_labels_job(spark, tables_dir):
-    features, train, _ = _split(spark, tables_dir)
+    features, train, _ = _split(spark, tables_dir, every_day=True)
     return models.index_labels(train, features)
 
 
 def restore_labels_job(spark, tables_dir):
-    features, train, _ = _split(spark, tables_dir)
+    features, train, _ = _split(spark, tables_dir, every_day=True)
     return models.restore_labels(train, features)
 
 
 def index_features_job(spark, tables_dir):
-    features, train, _ = _split(spark, tables_dir)
+    features, train, _ = _split(spark, tables_dir, every_day=True)
     return models.index_features(train, features)
 
 
@@ -435,7 +452,7 @@ naive_bayes_job = _model_job("naive_bayes")
 
 
 def score_visitors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features, train, _ = _split(spark, tables_dir)
+    features, train, _ = _split(spark, tables_dir, every_day=True)
     return models.score(models.fit_naive_bayes(train), features, "naive_bayes")
 
 
@@ -644,6 +661,9 @@ PURCHASE_VIEW_COUNTS_SQL = checksql.on_features(
         "CAST(cat_total AS INTEGER) AS catViewsTotal, CAST(since AS INTEGER) AS allViewsBefore FROM per_purchase"
     )
 
+PAGEVIEW_LABEL_PROFILE_SQL = checksql.on_pageview_features(
+    "SELECT label, " + ", ".join(f"avg({c}) AS avg_{c}" for c in reports.PAGEVIEW_PROFILE_FEATURES) + " FROM features GROUP BY label"
+)
 PAGEVIEW_VISITOR_FEATURES_SQL = checksql.on_pageview_features(
         "SELECT day, guid, countView, idList, paidList, label, avgCountItemViewBeforePaid, avgCountItemViewTotal, "
         "avgCountCatViewBeforePaid, avgCountCatViewTotal, maxViewCount, maxCatCnt, isMaxView, isMaxCat "
@@ -781,6 +801,7 @@ CHECK_SQL = {
     "bought_top_category": BOUGHT_TOP_CATEGORY_SQL,
     "purchase_category": PURCHASE_CATEGORY_SQL,
     "purchase_view_counts": PURCHASE_VIEW_COUNTS_SQL,
+    "pageview_label_profile": PAGEVIEW_LABEL_PROFILE_SQL,
     "pageview_visitor_features": PAGEVIEW_VISITOR_FEATURES_SQL,
     "label_profile": LABEL_PROFILE_SQL,
     "label_profile_by_day": LABEL_PROFILE_BY_DAY_SQL,

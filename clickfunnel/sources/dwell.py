@@ -16,11 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickfunnel.sources.layout import spread
-
 DWELL_COLUMNS = ["day", "guid", "domain", "path", "tos", "tor", "dt"]
 
 REASON_ACCEPTED = "accepted"
@@ -79,29 +77,17 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_parse(lines: DataFrame) -> DataFrame:
-    """Every line with its ``reason`` (accepted, too_few_fields, bad_number) and, when
-    accepted, its typed fields."""
-    with_reason = spread(lines).select("log_day", "line", _reason(F.col("line")).alias("reason"))
-    accepted = F.col("reason") == REASON_ACCEPTED
-    fields = F.split(F.col("line"), "\t")
-    return with_reason.select(
-        folder_day_to_iso(F.col("log_day")).alias("day"),
-        "log_day",
-        "line",
-        *[
-            F.when(accepted, expr).alias(name)
-            for name, expr in [
-                ("guid", F.get(fields, 0)),
-                ("domain", F.get(fields, 2)),
-                ("path", F.get(fields, 3)),
-                ("tos", F.get(fields, 4).cast("int")),
-                ("tor", F.get(fields, 5).cast("int")),
-                ("dt", F.get(fields, 6)),
-            ]
-        ],
-        "reason",
+def line_summary(lines: DataFrame) -> DataFrame:
+    """Line counts ``n`` per ``day, log_day, reason`` and, for rejected lines only, ``line``.
+
+    Counts and the quarantine both follow from this one small table, so the log is read once.
+    """
+    reason = _reason(F.col("line"))
+    judged = lines.select(
+        folder_day_to_iso(F.col("log_day")).alias("day"), "log_day", reason.alias("reason"),
+        F.when(reason != REASON_ACCEPTED, F.col("line")).alias("line"),
     )
+    return judged.groupBy("day", "log_day", "reason", "line").agg(F.count(F.lit(1)).alias("n"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -116,21 +102,26 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return lines.where(line.rlike(_SHORT_NUMBERS_LINE) | exact)
 
 
-def parse_dwell_lines(lines: DataFrame) -> DataFrame:
+def parse_dwell_lines(lines: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Accepted lines as typed rows ``day, guid, domain, path, tos, tor, dt``.
 
     One row per accepted line; repeated lines give repeated rows. Text fields
-    are kept exactly as written (no trimming, empty allowed).
+    are kept exactly as written (no trimming, empty allowed). ``counts`` receives
+    the number of lines per reason from the same pass over the log.
     """
-    return _typed_fields(accepted_lines(spread(lines)))
-
-
-def rejected_dwell_lines(lines: DataFrame) -> DataFrame:
-    """Rejected lines, unchanged, with ``day`` and ``reason``: the quarantine rows."""
-    with_reason = spread(lines).select(
-        folder_day_to_iso(F.col("log_day")).alias("day"), "log_day", "line", _reason(F.col("line")).alias("reason")
-    )
-    return with_reason.where(F.col("reason") != REASON_ACCEPTED)
+    if counts is None:
+        return _typed_fields(accepted_lines(lines))
+    judged = lines.withColumn("reason", _reason(F.col("line")))
+    reasons = (REASON_ACCEPTED, REASON_TOO_FEW_FIELDS, REASON_BAD_NUMBER)
+    judged = judged.observe(counts, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons])
+    return _typed_fields(judged.where(F.col("reason") == REASON_ACCEPTED))
+
+
+def rejected_dwell_lines(summary: DataFrame) -> DataFrame:
+    """The rejected lines of a ``line_summary``, unchanged and as often as delivered, with ``day`` and ``reason``."""
+    rejected = summary.where(F.col("reason") != REASON_ACCEPTED)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n")))
+    return rejected.select("day", "log_day", "line", "reason", copies.alias("copy")).drop("copy")
 
 
 def read_dwell_table(spark: SparkSession, path: str) -> DataFrame:

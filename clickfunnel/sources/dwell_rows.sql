@@ -33,16 +33,22 @@ timed_parts AS (
                              ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
     FROM dwell
 ),
+timed_numbers AS (
+    SELECT * EXCLUDE (p), TRY_CAST(p.y AS HUGEINT) + (TRY_CAST(p.mo AS HUGEINT) + 11) // 12 - 1 AS y,
+        (TRY_CAST(p.mo AS HUGEINT) + 11) % 12 + 1 AS mo, TRY_CAST(p.d AS HUGEINT) AS d,
+        TRY_CAST(p.h AS HUGEINT) AS h, TRY_CAST(p.mi AS HUGEINT) AS mi, TRY_CAST(p.s AS HUGEINT) AS s
+    FROM timed_parts
+),
+timed_seconds AS (
+    -- The calendar repeats every 400 years, which have 146097 days; 2000 starts such a cycle.
+    SELECT *, epoch(make_date((2000 + y % 400)::INTEGER, mo::INTEGER, 1))::HUGEINT
+        + ((y // 400 - 5) * 146097 + d - 1) * 86400 + h * 3600 + mi * 60 + s AS seconds
+    FROM timed_numbers
+),
 timed AS (
     SELECT day, guid, domain, path, tos, tor, dt,
-        COALESCE(CASE WHEN p.y <> '' AND length(p.y) <= 9 AND length(p.mo) <= 9 AND length(p.d) <= 9
-                           AND length(p.h) <= 9 AND length(p.mi) <= 9 AND length(p.s) <= 9 THEN
-            epoch(make_date(TRY_CAST(p.y AS BIGINT) + CAST(floor((TRY_CAST(p.mo AS BIGINT) - 1) / 12.0) AS BIGINT),
-                            CAST(((TRY_CAST(p.mo AS BIGINT) - 1) % 12 + 12) % 12 + 1 AS BIGINT), 1))
-            + (TRY_CAST(p.d AS BIGINT) - 1) * 86400 + TRY_CAST(p.h AS BIGINT) * 3600
-            + TRY_CAST(p.mi AS BIGINT) * 60 + TRY_CAST(p.s AS BIGINT)
-        END, 0)::BIGINT AS sec
-    FROM timed_parts
+        (CASE WHEN seconds * 1000 <= 9223372036854775807 THEN seconds ELSE 0 END)::BIGINT AS sec
+    FROM timed_seconds
 ),
 site AS (
     SELECT * FROM timed WHERE domain LIKE 'shop.example'

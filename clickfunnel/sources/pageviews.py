@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 
 from clickfunnel.profile import DEFAULT_PROFILE
 
-PAGEVIEW_SCHEMA = (
-    "dt string, cookietime string, browser_code int, browser_ver string, os_code int, "
-    "os_version string, ip bigint, loc_id int, domain string, siteId string, channelId string, "
-    "path string, referer string, guid string, geo int, org_ip string, pageloadId string, "
-    "d_guid string, screen string, category string, utm_source string, utm_campaign string, "
-    "utm_medium string, milis bigint, log_date string"
-)
-
 
 def read_pageviews(spark: SparkSession, path: str) -> DataFrame:
     """The stored page-view table, read with its stored schema (columns by name)."""

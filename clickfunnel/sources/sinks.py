@@ -9,6 +9,7 @@ use these sinks safe to restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REPORT_SCHEMA = "label double, value double, count bigint, feature string"
 
@@ -16,7 +17,8 @@ REPORT_SCHEMA = "label double, value double, count bigint, feature string"
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions it contains."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition_col))  # a few files for each partition, however many tasks there are
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
@@ -29,6 +31,12 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     overwrite_partitions(features, path, "day")
 
 
+def replace_day(features: DataFrame, path: str, day: str) -> None:
+    """Writes the rows of ``day`` as that day's folder of the table. Without rows the folder becomes empty, so a
+    redo never leaves rows of an earlier run behind."""
+    features.where(F.col("day") == day).drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
 def read_feature_table(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
     """Reads a day-partitioned table back with its stored schema (``day`` stays text),
     ``columns`` in their original order."""
@@ -38,11 +46,12 @@ def read_feature_table(spark: SparkSession, path: str, schema: str, columns: lis
 def export_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes a ``feature, label, value, count`` report, one ``feature=...`` folder per feature.
 
-    Each feature's folder is replaced on re-run; other features' folders stay.
+    A re-run replaces the whole report, so a feature that has no rows any more has no folder either.
     Parquet keeps the numbers exact; ``fmt="csv"`` gives text files readable by
     other tools (read back with ``read_report(..., fmt="csv")``).
     """
-    overwrite_partitions(report.select("feature", "label", "value", "count"), path, "feature", fmt)
+    rows = report.select("feature", "label", "value", "count")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feature").format(fmt).save(path)
 
 
 def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

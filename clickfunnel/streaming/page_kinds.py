@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickfunnel.functions.codes import page_kind
 from clickfunnel.operators.events import classify_pages
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
-from clickfunnel.streaming.source import table_stream
+from clickfunnel.streaming.source import read_written, table_stream
 
 
 def partial_counts(pageviews: DataFrame, categories: Mapping[str, int], profile: SiteProfile) -> DataFrame:
@@ -51,9 +51,7 @@ def start(
 
 def current_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     """``day, kind, views, visitors`` over every batch written so far."""
-    partials = spark.read.schema("day string, kind string, guid string, n bigint, batch_id bigint").parquet(
-        f"{work_dir}/partials"
-    )
+    partials = read_written(spark, f"{work_dir}/partials", "day string, kind string, guid string, n bigint, batch_id bigint")
     per_visitor = partials.groupBy("day", "kind", "guid").agg(F.sum("n").alias("n"))
     return per_visitor.groupBy("day", "kind").agg(
         F.sum("n").cast("bigint").alias("views"), F.count("guid").alias("visitors")

@@ -4,21 +4,37 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What batches have written to ``path`` so far; an empty table if none has."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (a folder, or one ``<name>.parquet`` file) read as a stream.
 
     The schema is the stored one, taken from the batch reader, so the stream
-    never infers types. A single file is streamed by watching its folder with a
-    file-name filter.
+    never infers types. A folder, whatever its name, is streamed as it is; a single
+    file by watching its folder with a file-name filter.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
+    if not _is_folder(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

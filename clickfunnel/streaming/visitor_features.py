@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from clickfunnel.operators.events import site_events
 from clickfunnel.operators.journeys import KEY, event_seconds
-from clickfunnel.plans.features import FEATURE_COLUMNS, features_from_seconds
+from clickfunnel.plans.features import FEATURE_COLUMNS, FEATURE_SCHEMA, features_from_seconds
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
 from clickfunnel.sources.dwell import parse_dwell_lines
-from clickfunnel.streaming.source import table_stream
+from clickfunnel.streaming.source import read_written, table_stream
 
 SECONDS_SCHEMA = (
     "guid string, t bigint, code int, n bigint, sum_tos bigint, max_tos int, sum_tor bigint, "
@@ -93,7 +93,7 @@ def start(
 
 def current_features(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per visitor-day, the row written by the latest batch that touched it."""
-    updates = spark.read.parquet(f"{work_dir}/updates")
+    updates = read_written(spark, f"{work_dir}/updates", f"{FEATURE_SCHEMA}, batch_id bigint")
     latest = updates.groupBy(*KEY).agg(
         F.max_by(F.struct(*[c for c in FEATURE_COLUMNS if c not in KEY]), "batch_id").alias("row")
     )

@@ -84,3 +84,31 @@ def test_streaming_page_kinds_equal_batch(spark, small_tables, scratch):
     batch = page_kinds.partial_counts(t.pageviews(), cats, page_kinds.DEFAULT_PROFILE)
     expected = batch.groupBy("day", "kind").agg(F.sum("n").alias("views"), F.count("guid").alias("visitors"))
     _same(out, expected)
+
+
+def test_redo_replaces_a_day_that_has_become_empty(spark, small_tables, scratch):
+    t = Tables(spark, small_tables)
+    lines, cats = t.dwell_lines(), t.category_lookup()
+    days = ["2026-03-09", "2026-03-10"]
+    table = os.path.join(scratch, "features")
+    incremental.backfill_features(lines, cats, table, days)
+    left = lines.where(F.col("log_day") != "20260309")
+    out = incremental.backfill_features(left, cats, table, days[:1], redo=True)
+    assert out.count() == 0
+    _same(incremental.backfill_features(left, cats, table, days), visitor_features(lines, cats, days=days[1:]))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_tables, scratch):
+    t = Tables(spark, small_tables)
+    cats = t.category_lookup()
+    for name in ("dwell_lines", "pageviews"):
+        spark.read.parquet(t.path(name)).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    features = streaming_features.run_to_completion(spark, os.path.join(scratch, "dwell_lines.parquet"), cats, os.path.join(scratch, "a"))
+    _same(features, visitor_features(t.dwell_lines(), cats))
+    kinds = page_kinds.run_to_completion(spark, os.path.join(scratch, "pageviews.parquet"), cats, os.path.join(scratch, "b"))
+    assert kinds.agg(F.sum("views")).first()[0] == t.pageviews().where("domain = 'shop.example'").count()
+
+
+def test_streams_that_have_read_nothing_are_empty(spark, scratch):
+    assert streaming_features.current_features(spark, scratch).count() == 0
+    assert page_kinds.current_counts(spark, scratch).columns == ["day", "kind", "views", "visitors"]

@@ -1,6 +1,8 @@
 """Fixed-schema parsing of raw dwell lines, with reject reasons."""
 
-from clickfunnel.sources.dwell import parse_dwell_lines, rejected_dwell_lines, with_parse
+from pyspark.sql import functions as F
+
+from clickfunnel.sources.dwell import line_summary, parse_dwell_lines, rejected_dwell_lines
 
 TAB = "\t"
 
@@ -31,7 +33,7 @@ LINES = [
 
 def test_reasons(spark):
     lines = spark.createDataFrame([("20160707", text) for _, text, _ in LINES], "log_day string, line string")
-    reasons = [r["reason"] for r in with_parse(lines).collect()]
+    reasons = [line_summary(lines.where(F.col("line") == text)).first()["reason"] for _, text, _ in LINES]
     assert reasons == [reason for _, _, reason in LINES]
 
 
@@ -49,16 +51,14 @@ def test_accepted_rows_keep_text_as_written(spark):
 
 def test_rejected_lines_are_unchanged(spark):
     lines = spark.createDataFrame([("20160707", text) for _, text, _ in LINES], "log_day string, line string")
-    rejected = rejected_dwell_lines(lines).collect()
-    assert sorted(r["line"] for r in rejected) == sorted(t for _, t, r in LINES if r != "accepted")
+    rejected = rejected_dwell_lines(line_summary(lines.union(lines))).collect()
+    assert sorted(r["line"] for r in rejected) == sorted(2 * [t for _, t, r in LINES if r != "accepted"])
 
 
 def test_text_folders_round_trip(spark, small_tables, scratch):
     """Lines written as one text folder per day read back unchanged, and day selection prunes folders."""
     import os
 
-    from pyspark.sql import functions as F
-
     from clickfunnel.sources.dwell import read_dwell_text, select_days, write_dwell_text
     from clickfunnel.sources.tables import Tables
 
