@@ -96,7 +96,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole ``text`` alone.
 
     A null text, one without a letter, and any text under a model without languages get ``und`` and 0.
-    Equal scores go to the language that comes first by name.
+    Equal scores go to the language that comes first by name. Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -119,7 +119,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores[part] = np.clip((1 + fitted.max(axis=1)) / 2, 0, 1)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
+    others = [name for name in docs.columns if name not in ("lang_pred", "score")]
+    return docs.select(*others, predict("text").alias("_found")).select(*others, "_found.lang_pred", "_found.score")
 
 
 def held_out(key: str) -> Column:

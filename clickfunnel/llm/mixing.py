@@ -94,8 +94,8 @@ def mix(docs: DataFrame, key: str = "doc_id", weights: Sequence[float] = (5, 2,
     document without words costs nothing and follows its position like any other.
     """
     plan = plan_mix(_sizes(docs, key), weights, max_copies)
-    placed = _taken(docs.withColumn("position", position(key)), plan)
-    return placed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select(*[docs[name] for name in docs.columns])
+    placed = _taken(docs.select(F.struct(*docs.columns).alias("row"), "source", position(key).alias("position")), plan)
+    return placed.select(F.explode(F.array_repeat("row", F.col("times"))).alias("row")).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,8 +151,8 @@ def find_secrets(docs: DataFrame, cutoffs: Cutoffs, text: str = "text") -> DataF
 
 def redact(docs: DataFrame, cutoffs: Cutoffs, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every span of ``find_secrets`` in column ``text`` replaced by ``mask``; overlapping spans share one."""
-    found = find_secrets(docs, cutoffs, text)
-    upto = lambda start, end: F.substr(text, start + 1, F.greatest(end - start, F.lit(0)))
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")), cutoffs)
+    upto = lambda start, end: F.substr("text", start + 1, F.greatest(end - start, F.lit(0)))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def append(done: Column, span: Column) -> Column:
@@ -160,9 +160,10 @@ def redact(docs: DataFrame, cutoffs: Cutoffs, text: str = "text", mask: str = "[
         parts = F.when(fresh, F.concat(done["parts"], F.array(upto(done["at"], span["start"]), F.lit(mask)))).otherwise(done["parts"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
 
-    rest = lambda done: F.concat(F.concat_ws("", done["parts"]), upto(done["at"], F.length(text)))
+    rest = lambda done: F.concat(F.concat_ws("", done["parts"]), upto(done["at"], F.length("text")))
     masked = F.aggregate("spans", start, append, rest)
-    return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(F.col(text))).select(docs.columns)
+    masked = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
+    return found.select(*[masked.alias(name) if name == text else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def _as_text(spans: str) -> Column:
