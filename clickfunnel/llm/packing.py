@@ -45,7 +45,7 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").split(" ")
+        words = (text or "").replace("\n", " ").split(" ")
         return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (END_OF_DOCUMENT,)), np.dtype("<u4"))
 
 
