@@ -17,7 +17,7 @@ CASES = [
     ("2026-03-04T07:05:09", 0),
     ("12345678901-01-01 00:00:00", 0),
     ("2026-03-04 07:05:0000000009", 1772607909000),
-    ("999999-01-01 00:00:00", 31494784694400000),
+    ("999999-01-01 00:00:00", 31494753244800000),
     ("292278993-12-31 23:59:59", 9223372017129599000),
     ("292278995-01-01 00:00:00", 0),
     ("1970-01-01 00:00:9223372036854775", 9223372036854775000),
