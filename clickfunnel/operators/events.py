@@ -30,7 +30,7 @@ def normalize_event_time(rows: DataFrame, text_col: str = "dt") -> DataFrame:
     return (
         with_epoch_seconds(rows, text_col, "sec")
         .withColumn("ms", epoch_millis_from_seconds(F.col("sec")))
-        .withColumn("minute", (F.col("sec") / 60).cast("bigint"))
+        .withColumn("minute", F.call_function("div", F.col("sec"), F.lit(60)))
         .select(*rows.columns, "ms", "sec", "minute")
     )
 
