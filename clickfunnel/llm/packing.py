@@ -25,6 +25,7 @@ from clickfunnel.plans.storage import stage_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+HELD_IDS = 500_000
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -65,15 +66,20 @@ def tokenize(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _word_ids(tokenizer_path)
+        columns = [key, "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for name, text in zip(batch[key], batch["text"], strict=True):
                 ids = words.of(text)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     row = (name, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))
                     rows.append((*row, piece.astype(np.int32)) if with_ids else row)
-            yield pd.DataFrame(rows, columns=[key, "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids)
+                    held += len(piece)
+                    if held > HELD_IDS:  # what a task holds doesn't follow the length of its documents
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select(key, "text").mapInPandas(cut, f"`{key}` {kind}, {PIECE_FIELDS}" + ", ids array<int>" * with_ids)
 
