@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document in pieces, each with its place in a sequence of 2048 tokens."""
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack(stage_table(packing.tokenize(docs, tokenizer_path), "pieces"))
+    return packing.pack(stage_table(packing.tokenize(docs, tokenizer_path), "pieces"), group_size=1024)
 
 
 STAGES = [
