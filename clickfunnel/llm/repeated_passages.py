@@ -29,6 +29,7 @@ from clickfunnel.plans.storage import stage_table
 
 WINDOW = 50
 ANCHOR_WORDS = 18
+PATH_WINDOWS = WINDOW - ANCHOR_WORDS + 1  # the most windows that one anchor can be the lowest of
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -40,7 +41,7 @@ def compact_paths(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
         return none, none, none, none
     starts = np.arange(len(words) - ANCHOR_WORDS + 1)
     anchors = run_hashes(words, starts, starts + ANCHOR_WORDS)
-    lowest = sliding_window_view(anchors, WINDOW - ANCHOR_WORDS + 1).argmin(axis=1) + np.arange(count)
+    lowest = sliding_window_view(anchors, PATH_WINDOWS).argmin(axis=1) + np.arange(count)
     first = np.flatnonzero(np.diff(lowest, prepend=-1))
     windows = np.diff(first, append=count)
     paths = run_hashes(words, first, first + windows - 1 + WINDOW)
@@ -69,8 +70,11 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document of ``docs (id, text)`` the first words of its windows that also start in a document with a smaller id:
-    ``id, starts``. Documents without such a window have no row."""
+    """Per document of ``docs (id, text)`` its windows that also start in a document with a smaller id: ``id, marks``.
+
+    A mark is one number for each path: the path's first word, followed by a bit for each window from there on.
+    Documents without such a window have no row.
+    """
     paths = stage_table(docs.mapInPandas(_paths, "id long, anchor long, path long, start int, windows int"), "paths")
     anchors = paths.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = stage_table(paths.join(anchors.where("low < high").select("anchor"), "anchor"), "shared-paths")
@@ -85,9 +89,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     by_path = opened.drop("id").join(owners, ["anchor", "window"]).groupBy("anchor", "path").agg(F.array_sort(F.collect_list(F.struct("place", "owner"))).alias("places"))
     decided = plain.union(by_path.select("anchor", "path", F.col("places.owner")))
 
-    owned = F.transform("owners", lambda owner, place: F.when(owner < F.col("id"), F.col("start") + place))
-    covered = shared.join(decided, ["anchor", "path"]).where(F.array_min("owners") < F.col("id")).select("id", F.array_compact(owned).alias("starts"))
-    return covered.groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    bits = F.transform("owners", lambda owner, place: F.when(owner < F.col("id"), F.call_function("shiftleft", F.lit(1).cast("long"), place)).otherwise(0))
+    mark = F.shiftleft(F.col("start").cast("long"), PATH_WINDOWS) + F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total + bit)
+    covered = shared.join(decided, ["anchor", "path"]).where(F.array_min("owners") < F.col("id")).select("id", mark.alias("mark"))
+    return covered.groupBy("id").agg(F.collect_list("mark").alias("marks"))
+
+
+def marked_windows(marks: np.ndarray) -> np.ndarray:
+    """First words of the windows that ``marks`` name."""
+    mark, place = np.nonzero(marks[:, None] >> np.arange(PATH_WINDOWS) & 1)
+    return (marks[mark] >> PATH_WINDOWS) + place
 
 
 def remaining_text(text: str | None, starts: np.ndarray | None) -> tuple[int, int, str]:
@@ -114,13 +125,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", dig
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for name, whole, starts in zip(batch["id"], batch["text"], batch["starts"], strict=True):
-                words, removed, kept = remaining_text(whole, starts)
+            for name, whole, marks in zip(batch["id"], batch["text"], batch["marks"], strict=True):
+                words, removed, kept = remaining_text(whole, None if marks is None else marked_windows(marks))
                 rows.append((name, words, removed, hashlib.sha256(kept.encode("utf-8", "surrogatepass")).hexdigest() if digest else kept))
             yield pd.DataFrame(rows, columns=[key, "n_words", "n_removed", result])
 
     joined = docs.join(repeated_windows(docs), "id", "left")
-    return joined.select("id", "text", "starts").mapInPandas(cut, f"`{key}` long, n_words long, n_removed long, {result} string")
+    return joined.select("id", "text", "marks").mapInPandas(cut, f"`{key}` long, n_words long, n_removed long, {result} string")
 
 
 def unrepeated_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
