@@ -55,7 +55,9 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies:
     """Per source ``source_size, target, copies`` and ``threshold``, from rows ``source, size, position``.
 
     Each document is taken ``copies`` times, and once more where its position lies below ``threshold``. The source's
-    sum misses its target by half the size of one document at most, plus those that share its position.
+    sum misses its target by half the size of one document at most, plus those that share its position. Plans are stored
+    tables, whose size Spark knows: a small one is broadcast, so documents stay where they are; for a large one the join
+    splits sources that hold many documents.
     """
     plan = source_targets(sizes, weights, max_copies)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -68,11 +70,12 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies:
         histogram = sizes.join(bounds, within).groupBy("of", "rest", F.shiftright("position", shift).alias("bucket")).agg(F.sum("size").alias("words"))
         running = F.sum("words").over(Window.partitionBy("of").orderBy("bucket"))
         crossed = histogram.withColumn("over", running - F.col("rest")).where("over >= 0").groupBy("of").agg(F.min_by(F.struct("bucket", "over", "words"), "bucket").alias("at"))
-        plan = plan.join(crossed, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        refined = plan.join(crossed, F.col("source").eqNullSafe(F.col("of")), "left").select(
             "source", "source_size", "target", "copies",
             F.coalesce(F.col("at.words") - F.col("at.over"), F.lit(0.0)).alias("rest"),
             F.coalesce("at.bucket", F.lit(0)).alias("prefix"), F.col("at.words").alias("words"),
         )
+        plan = stage_table(refined, "mix-plan")
     nearer = F.coalesce(F.col("rest") * 2 > F.col("words"), F.lit(False))  # the last bucket is taken whole or left
     return plan.select("source", "source_size", "target", "copies", (F.col("prefix") + nearer.cast("long")).alias("threshold"))
 
