@@ -12,6 +12,7 @@ projection over any number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODEL_INPUTS = ["countView", "maxTos", "maxTor", "avgTos", "avgTor", "maxViewCount", "maxCatCnt"]
@@ -144,6 +145,22 @@ def fit_naive_bayes(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler(), nb]).fit(with_double_inputs(non_negative(train)))
 
 
+def buyer_lead(train: DataFrame, label: str = "label", inputs: Sequence[str] = MODEL_INPUTS) -> Column:
+    """By how much the naive Bayes score of class 1 exceeds that of class 0, as a column over ``inputs``.
+
+    The same model as ``fit_naive_bayes``, but a class without training rows is allowed: smoothing alone speaks for it.
+    ``train`` has non-negative inputs. Sixteen sums over it reach the driver.
+    """
+    columns = [F.lit(1), *map(F.col, inputs)]
+    sums = [F.array(*[F.sum(F.when(F.col(label) == k, x.cast("double"))) for x in columns]) for k in (0.0, 1.0)]
+    (n_0, *of_0), (n_1, *of_1) = ([x or 0.0 for x in row] for row in train.agg(*sums).first())
+    lead = F.lit(math.log((n_1 + 1) / (n_0 + 1)))
+    for name, x_0, x_1 in zip(inputs, of_0, of_1, strict=True):
+        weight = math.log((x_1 + 1) / (sum(of_1) + len(inputs))) - math.log((x_0 + 1) / (sum(of_0) + len(inputs)))
+        lead = lead + F.col(name).cast("double") * weight
+    return lead
+
+
 def score(model: PipelineModel, rows: DataFrame, kind: str) -> DataFrame:
     """Applies a fitted model: ``day, guid, label, predictedLabel``."""
     if kind == "naive_bayes":

@@ -100,3 +100,27 @@ def threshold_sweep(train: DataFrame, test: DataFrame, thresholds: Sequence[floa
     model = models.fit_logistic_regression(train)
     predictions = models.threshold_predictions(models.buyer_probability(model, test), thresholds)
     return metrics.confusion_by(predictions, ["threshold"])
+
+
+def with_next_label(features: DataFrame) -> DataFrame:
+    """Adds ``nextLabel``: whether the visitor buys on the following calendar day.
+
+    1.0 or 0.0 is that day's label, 0.0 too for a visitor without a row there, and null where the day has no rows at all.
+    """
+    after = F.date_add(F.try_to_date("day"), 1).cast("string")
+    buyers = features.where("label = 1.0").select(F.col("day").alias("after"), "guid", F.lit(1.0).alias("buys"))
+    days = features.select(F.col("day").alias("after"), F.lit(0.0).alias("known")).distinct()
+    rows = features.withColumn("after", after).join(days, "after", "left").join(buyers, ["after", "guid"], "left")
+    return rows.select(*features.columns, F.coalesce("buys", "known").alias("nextLabel"))
+
+
+def next_day_forecast(features: DataFrame, train_days: Sequence[str], days: Sequence[str]) -> DataFrame:
+    """Which visitors of ``days`` will buy on the following day: ``day, guid, nextLabel, score, predictedLabel``.
+
+    Naive Bayes, fitted on the visitor-days of ``train_days`` whose following day is known. The higher the score, the
+    likelier the purchase. Visitor-days with a negative input are neither learned from nor scored.
+    """
+    rows = models.non_negative(with_next_label(features))
+    lead = models.buyer_lead(rows.where(F.col("day").isin(list(train_days)) & F.col("nextLabel").isNotNull()), "nextLabel")
+    scored = rows.where(F.col("day").isin(list(days))).withColumn("score", lead)
+    return scored.select("day", "guid", "nextLabel", "score", (F.col("score") > 0).cast("double").alias("predictedLabel"))

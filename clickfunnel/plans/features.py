@@ -10,7 +10,7 @@ that much smaller table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,12 +99,13 @@ def pageview_events(
     categories: Mapping[str, int],
     profile: SiteProfile = DEFAULT_PROFILE,
     days: Iterable[str] | None = None,
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """Site page views with a visitor as events ``day, guid, t, code``; ``t`` is epoch
-    milliseconds (null reads as 0), so views in one second keep their order."""
-    rows = scan_pageviews(pageviews, days, profile.domain_pattern).where(F.col("guid").isNotNull())
+    """Site page views with a visitor as events ``day, guid, t, code`` and the columns named in ``others``; ``t`` is
+    epoch milliseconds (null reads as 0), so views in one second keep their order."""
+    rows = scan_pageviews(pageviews, days, profile.domain_pattern, others).where(F.col("guid").isNotNull())
     rows = classify_pages(rows, categories, profile)
-    return rows.select("day", "guid", F.coalesce(F.col("milis"), F.lit(0)).alias("t"), "code")
+    return rows.select("day", "guid", F.coalesce(F.col("milis"), F.lit(0)).alias("t"), "code", *others)
 
 
 def pageview_visitor_features(

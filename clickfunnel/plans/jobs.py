@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel import checksql
-from clickfunnel.operators import metrics, models, reports, sampling
+from clickfunnel.operators import metrics, models, reports, sampling, sequences
 from clickfunnel.operators.events import (
     enrich_events,
     filter_site,
@@ -373,6 +373,23 @@ def busiest_visitor_share_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.busiest_visitor_share(_events(spark, tables_dir))
 
 
+def journey_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where buyers and non-buyers go next, and where they leave."""
+    return sequences.journey_transitions(_seconds(spark, tables_dir, stage=True))
+
+
+def bought_after_viewing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommendations for the page of each viewed item."""
+    return sequences.bought_after_viewing(_seconds(spark, tables_dir, stage=True))
+
+
+def campaign_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, visitors, purchases and buyers that each campaign brought."""
+    t = _tables(spark, tables_dir)
+    views = pageview_events(t.pageviews(), t.category_lookup(), others=sequences.CAMPAIGN)
+    return sequences.campaign_attribution(views.where("guid <> ''"))
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -464,6 +481,13 @@ def threshold_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.threshold_sweep(train, test, SWEEP_THRESHOLDS)
 
 
+def next_day_purchase_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely buyers of the following day among the visitors of each later day."""
+    train, days = days_between(TRAIN_FIRST, TRAIN_LAST), days_between(TEST_FIRST, TEST_LAST)
+    day_after = str(date.fromisoformat(TEST_LAST) + timedelta(days=1))
+    return daily.next_day_forecast(_staged_features(spark, tables_dir, [*train, *days, day_after]), train, days)
+
+
 def train_and_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return daily.train_and_evaluate(
@@ -539,12 +563,12 @@ _RATIOS = (
     "CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall, "
     "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision"
 )
-_NAIVE_BAYES = (
+_NAIVE_BAYES_OF = (
     ", nb_rows AS (SELECT day, guid, label, "
     + ", ".join(f"CAST({c} AS DOUBLE) AS x{i}" for i, c in enumerate(models.MODEL_INPUTS))
-    + " FROM features WHERE "
+    + " FROM {rows} WHERE "
     + " AND ".join(f"{c} >= 0" for c in models.MODEL_INPUTS)
-    + "), nb_train AS (SELECT * FROM nb_rows WHERE day BETWEEN '2026-03-02' AND '2026-03-11'), "
+    + "), nb_train AS (SELECT * FROM nb_rows WHERE day BETWEEN '2026-03-02' AND '2026-03-11' AND label IS NOT NULL), "
     "nb_class AS (SELECT label AS k, count(*) AS n_k, "
     + ", ".join(f"sum(x{i}) AS s{i}" for i in range(7))
     + " FROM nb_train GROUP BY label), "
@@ -554,10 +578,11 @@ _NAIVE_BAYES = (
     "nb_scores AS (SELECT r.day, r.guid, r.label, m.k, m.prior + "
     + " + ".join(f"r.x{i} * m.w{i}" for i in range(7))
     + " AS score FROM nb_rows r CROSS JOIN nb_model m), "
-    "nb_pred AS (SELECT day, guid, label, "
+    "nb_pred AS (SELECT day, guid, label, max(score) FILTER (WHERE k = 1.0) - max(score) FILTER (WHERE k = 0.0) AS score, "
     "CASE WHEN max(score) FILTER (WHERE k = 1.0) > max(score) FILTER (WHERE k = 0.0) THEN 1.0 ELSE 0.0 END "
     "AS predictedLabel FROM nb_scores GROUP BY day, guid, label) "
 )
+_NAIVE_BAYES = _NAIVE_BAYES_OF.format(rows="features")
 
 SCAN_DWELL_LOG_SQL = checksql.on_dwell("SELECT day, guid, domain, path, tos, tor, dt FROM dwell")
 
@@ -760,12 +785,57 @@ RESTORE_LABELS_SQL = checksql.on_features(
     )
 
 NAIVE_BAYES_SQL = checksql.on_features(
-        _NAIVE_BAYES + "SELECT * FROM nb_pred WHERE day BETWEEN '2026-03-12' AND '2026-03-15'"
+        _NAIVE_BAYES + "SELECT day, guid, label, predictedLabel FROM nb_pred WHERE day BETWEEN '2026-03-12' AND '2026-03-15'"
     )
 
-SCORE_VISITORS_SQL = checksql.on_features(_NAIVE_BAYES + "SELECT * FROM nb_pred")
+SCORE_VISITORS_SQL = checksql.on_features(_NAIVE_BAYES + "SELECT day, guid, label, predictedLabel FROM nb_pred")
+
+NEXT_DAY_PURCHASE_FORECAST_SQL = checksql.on_features(
+    ", labelled AS (SELECT * EXCLUDE (label), CASE WHEN CAST(CAST(day AS DATE) + 1 AS VARCHAR) IN (SELECT day FROM features) THEN "
+    "CAST((CAST(CAST(day AS DATE) + 1 AS VARCHAR), guid) IN (SELECT (day, guid) FROM features WHERE label = 1.0) AS INTEGER)::DOUBLE "
+    "END AS label FROM features)"
+    + _NAIVE_BAYES_OF.format(rows="labelled")
+    + "SELECT day, guid, label AS nextLabel, score, predictedLabel FROM nb_pred WHERE day BETWEEN '2026-03-12' AND '2026-03-15'"
+)
+
+JOURNEY_TRANSITIONS_SQL = checksql.on_features(
+    f", kinds AS (SELECT day, guid, pos, {_KIND} AS kind FROM ev), "
+    "steps AS (SELECT day, guid, COALESCE(lag(kind) OVER (PARTITION BY day, guid ORDER BY pos), 'start') AS fromKind, "
+    "kind AS toKind FROM kinds UNION ALL SELECT day, guid, arg_max(kind, pos), 'end' FROM kinds GROUP BY day, guid) "
+    "SELECT v.label, s.fromKind, s.toKind, count(*) AS steps, count(DISTINCT (s.day, s.guid)) AS visitorDays "
+    "FROM steps s JOIN visitor v USING (day, guid) GROUP BY ALL"
+)
+
+BOUGHT_AFTER_VIEWING_SQL = checksql.on_features(
+    ", views AS (SELECT day, guid, pos, vitem AS viewed FROM ev WHERE vitem IS NOT NULL AND guid <> ''), "
+    "pairs AS (SELECT DISTINCT v.day, v.guid, v.viewed, b.item AS bought FROM views v "
+    "JOIN buys b ON v.day = b.day AND v.guid = b.guid AND v.pos < b.pos), "
+    "viewers AS (SELECT viewed, count(DISTINCT (day, guid)) AS viewerDays FROM views GROUP BY viewed), "
+    "counted AS (SELECT viewed, bought, count(*) AS buyerDays FROM pairs GROUP BY ALL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY viewed ORDER BY buyerDays DESC, bought) AS rank FROM counted) "
+    "SELECT viewed, bought, buyerDays, viewerDays, rank FROM ranked JOIN viewers USING (viewed) WHERE rank <= 10"
+)
+
+CAMPAIGN_ATTRIBUTION_SQL = checksql.on_pageview_events(
+    ", path_codes AS (SELECT DISTINCT path, code FROM site_events), "
+    "views AS (SELECT row_number() OVER () AS id, p.guid, COALESCE(p.milis, 0) AS t, utm_source, utm_medium, utm_campaign, c.code "
+    "FROM pageviews p JOIN path_codes c ON p.path IS NOT DISTINCT FROM c.path WHERE p.domain LIKE 'shop.example' AND p.guid <> ''), "
+    "credited AS (SELECT b.guid, m.utm_source, m.utm_medium, m.utm_campaign FROM views b LEFT JOIN views m "
+    "ON m.guid = b.guid AND m.t <= b.t AND COALESCE(m.utm_source, m.utm_medium, m.utm_campaign) IS NOT NULL WHERE b.code > 10000000 "
+    "QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY m.t DESC NULLS LAST, m.utm_source DESC NULLS LAST, "
+    "m.utm_medium DESC NULLS LAST, m.utm_campaign DESC NULLS LAST) = 1), "
+    "counted AS (SELECT utm_source, utm_medium, utm_campaign, guid, false AS bought FROM views "
+    "UNION ALL SELECT utm_source, utm_medium, utm_campaign, guid, true FROM credited) "
+    "SELECT utm_source, utm_medium, utm_campaign, count(*) FILTER (WHERE NOT bought) AS views, "
+    "count(DISTINCT guid) FILTER (WHERE NOT bought) AS visitors, count(*) FILTER (WHERE bought) AS purchases, "
+    "count(DISTINCT guid) FILTER (WHERE bought) AS buyers FROM counted GROUP BY ALL"
+)
 
 CHECK_SQL = {
+    "journey_transitions": JOURNEY_TRANSITIONS_SQL,
+    "bought_after_viewing": BOUGHT_AFTER_VIEWING_SQL,
+    "campaign_attribution": CAMPAIGN_ATTRIBUTION_SQL,
+    "next_day_purchase_forecast": NEXT_DAY_PURCHASE_FORECAST_SQL,
     "scan_dwell_log": SCAN_DWELL_LOG_SQL,
     "scan_days": SCAN_DAYS_SQL,
     "filter_site": FILTER_SITE_SQL,

@@ -19,13 +19,13 @@ def scan_pageviews(
     pageviews: DataFrame,
     days: Iterable[str] | None = None,
     domain_pattern: str = DEFAULT_PROFILE.domain_pattern,
+    others: Iterable[str] = (),
 ) -> DataFrame:
-    """Site page views of the requested days: ``day, guid, path, milis``.
+    """Site page views of the requested days: ``day, guid, path, milis`` and the columns named in ``others``.
 
     ``days`` are ``yyyy-MM-dd`` values of ``log_date`` (all days when None). The
     domain must match the SQL LIKE pattern; a null domain never matches. Both
-    predicates reach the Parquet scan as pushed filters, and only the four
-    columns used are read.
+    predicates reach the Parquet scan as pushed filters, and only the columns used are read.
     """
     rows = pageviews
     if days is not None:
@@ -36,4 +36,5 @@ def scan_pageviews(
         F.col("guid"),
         F.col("path"),
         F.col("milis"),
+        *others,
     )
