@@ -26,25 +26,38 @@ from clickfunnel.plans.storage import stage_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 HELD_IDS = 500_000
+SYMBOLS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # no apostrophe, bar or angle bracket: the tokenizer has own tokens with these
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds(dict):
-    """Token ids of words, kept for the words seen last. The tokenizer drops white space and never joins
-    across it, so a text's ids are those of its words."""
+    """Token ids of words, kept for the words seen last.
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    The tokenizer drops white space, ignores case and never joins letters or digits with what follows them. So a text's
+    ids are those of its words, and those of a word are the ids of its stem and of the symbols behind it.
+    """
+
+    def __init__(self, path: str, most: int = 500_000):
         super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.tokenizer, self.most, self.older = Tokenizer.from_file(path), most, {}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = self.older.get(word) or self._encoded(word)
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 100:
             self[word] = ids
         return ids
 
+    def _encoded(self, word: str) -> tuple[int, ...]:
+        stem = word.rstrip(SYMBOLS)
+        if len(stem) < len(word) and stem.isalnum():
+            return self[stem] + self[word[len(stem) :]]
+        if word.isascii() and word.isalpha() and not word.islower():
+            return self[word.lower()]
+        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
     def of(self, text: str | None) -> np.ndarray:
         words = (text or "").replace("\n", " ").split(" ")
         return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (END_OF_DOCUMENT,)), np.dtype("<u4"))

@@ -116,6 +116,13 @@ def test_packing_keeps_every_token_once(spark, docs, no_docs, texts, tokenizer_p
     assert packing.pack(stage_table(packing.tokenize(no_docs, tokenizer_path), "pieces")).count() == 0
 
 
+def test_word_ids_equal_those_of_the_whole_text(tokenizer_path):
+    ids = packing.WordIds(tokenizer_path, most=7)  # so few that words are forgotten and met again
+    text = "It's DON'T stop... (Now) now, NOW! a1b2, 3.14% x² <|endoftext|> <|ENDOFTEXT|>. é! É, e\u0301? İstanbul, ΟΔΟΣ. 漢字。 a\tb; -- '' 's. l'été, \U0001f600!\u0338 =\u0338 a_b_ "
+    for whole in (text, text * 3, text.replace(" ", ""), text.replace(" ", "\n")):
+        assert ids.of(whole).tolist() == [*ids.tokenizer.encode(whole, add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+
+
 def test_first_fit_decreasing_uses_the_first_sequence_with_room():
     lengths = np.array([5, 7, 3, 2, 6])
     places, offsets = packing.first_fit_decreasing(lengths, 10)
