@@ -40,6 +40,7 @@ class WordIds(dict):
     def __init__(self, path: str, most: int = 500_000):
         super().__init__()
         self.tokenizer, self.most, self.older = Tokenizer.from_file(path), most, {}
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.older.get(word) or self._encoded(word)
@@ -54,8 +55,8 @@ class WordIds(dict):
         stem = word.rstrip(SYMBOLS)
         if len(stem) < len(word) and stem.isalnum():
             return self[stem] + self[word[len(stem) :]]
-        if word.isascii() and word.isalpha() and not word.islower():
-            return self[word.lower()]
+        if word.isascii() and word.isalpha():  # nothing to normalise or split, which costs more than the model
+            return tuple([token.id for token in self.model.tokenize(word)]) if word.islower() else self[word.lower()]
         return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def of(self, text: str | None) -> np.ndarray:
