@@ -24,7 +24,9 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-RANDOM_RUN = r"[A-Za-z0-9+/_=-]{20,}"
+_KEY = "[A-Za-z0-9+/_-]"
+#: At least 20 characters, of which only the last may be padding. Rulers of "=" and names before a "=" aren't part of a key.
+RANDOM_RUN = f"{_KEY}{{18}}(?:{_KEY}{{2,}}|{_KEY}=|==)={{0,6}}"
 RANDOM_KIND = "random"
 #: Pattern, characters in order of value, and the chance that two letters of natural language agree times the alphabet's size.
 ENCODINGS = (

@@ -166,6 +166,15 @@ def test_secret_positions_and_masks(spark):
     assert secrets.find_secrets(docs.limit(0), secrets.calibrate(docs.limit(0))).count() == 0
 
 
+def test_rulers_are_no_secrets_and_padding_is_no_part_of_the_test(spark):
+    """The keys are made up for the test."""
+    key = "q7Zt0KfXw2LbVn8RjY4mPc"
+    texts = ["Title\n" + "=" * 25, "a" + "=" * 20, "=" * 30 + "b", "-" * 40, f"session={key}== end", f"{key[:18]}=="]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(docs, secrets.calibrate(docs, false_share=1.0)).orderBy("doc_id").collect()
+    assert [[(s["start"], s["end"]) for s in row["spans"]] for row in found] == [[], [], [], [], [(8, 32)], [(0, 20)]]
+
+
 def test_fingerprints_estimate_likeness(spark, texts):
     longest = prose(3, 8000)
     pairs = [(longest, longest[: len(longest) // 2]), (texts[0], texts[0]), (None, ""), ("one", "two"), (texts[0], prose(9, 300))]
