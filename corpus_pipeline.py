@@ -17,8 +17,14 @@ from clickfunnel.plans.storage import stage_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a letter, whose language is undetermined, and fills in languages that are missing."""
-    found = language.identify(docs, language.train(docs, F.lit(True)))
+    """Drops documents without a letter, whose language is undetermined, and fills in languages that are missing.
+
+    Where no document is labelled there is nothing to learn from, and languages stay missing.
+    """
+    model = language.train(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

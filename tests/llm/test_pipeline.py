@@ -26,3 +26,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert ids("near duplicates") == ids("secrets") == {*range(40), 53}
     assert kept["secrets"].where("doc_id = 53").first()["text"] == text(41) + " [secret]"
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").agg(F.countDistinct("doc_id")).first()[0] == len(ids("source mix"))
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(0, "some words", None, "s0", 10), (1, "12 34", None, "s0", 5), (2, None, None, None, None), (3, "漢字", None, "s1", 2)]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(tuple(row) for row in kept.collect()) == [rows[0], rows[3]]
