@@ -10,12 +10,13 @@ one matrix, and a batch of texts is scored with one matrix product.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16  # n-grams are hashed to so many columns
@@ -51,11 +52,13 @@ def _presence(texts: list[str]) -> np.ndarray:
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 128, ridge: float = 1e-3, seed: int = 1) -> LanguageModel:
-    """Fits the model on texts that hold a letter each. Landmarks are drawn evenly from the texts."""
+    """Fits the model on texts that hold a letter each. Landmarks are one text of each language, then any texts."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 1), np.float32))
-    chosen = np.random.default_rng(seed).permutation(len(texts))[:landmarks]
+    drawn = np.random.default_rng(seed).permutation(len(texts))
+    firsts = np.unique(np.array(languages)[drawn], return_index=True)[1]
+    chosen = np.concatenate([drawn[firsts], np.delete(drawn, firsts)])[: max(landmarks, len(names))]
     anchors = _presence([texts[i] for i in chosen])
     values, vectors = np.linalg.eigh((anchors @ anchors.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
@@ -63,7 +66,8 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 128, ridge: flo
     maps = np.concatenate([_presence(texts[i : i + 64]) @ anchors.T for i in range(0, len(texts), 64)]) @ whiten
     maps = np.hstack([maps, np.ones((len(maps), 1))])
     target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
-    balance = 1 / (len(names) * np.array([languages.count(x) for x in languages]))
+    sizes = Counter(languages)
+    balance = 1 / (len(names) * np.array([sizes[x] for x in languages]))
     penalty = ridge * np.eye(maps.shape[1])
     penalty[-1, -1] = 0
     solved = np.linalg.solve((maps * balance[:, None]).T @ maps + penalty, (maps * balance[:, None]).T @ target)
@@ -73,21 +77,21 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 128, ridge: flo
     return LanguageModel(names, weights)
 
 
-def train(docs: DataFrame, usable: Column, per_language: int = 250, max_languages: int = 200) -> LanguageModel:
-    """Fits on about ``per_language`` rows of each language among the ``usable`` rows of ``docs``.
+def train(docs: DataFrame, usable: Column, per_language: int = 250, most: int = 50_000) -> LanguageModel:
+    """Fits on ``per_language`` different texts of each language among the ``usable`` rows of ``docs``.
 
-    The sample is the one thing that is bounded: at most ``per_language`` rows in expectation for each
-    of the ``max_languages`` most frequent values of ``lang``. It depends on a hash of the text only, so a
+    The sample is the one thing that is bounded: with so many languages that it would exceed ``most`` texts, each
+    gives fewer, but at least one. Copies of a text count once. The texts with the lowest hashes are taken, so a
     rerun fits the same model. Rows without text, letter or language are not learned from.
     """
-    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = docs.where(usable & F.col("lang").isNotNull()).groupBy("lang").count()
-    counts = counts.orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    if not counts:
+    labelled = docs.where(usable & F.col("lang").isNotNull())
+    count = labelled.select("lang").distinct().count()
+    if not count:
         return fit([], [])
-    shares = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], per_language / row["count"])])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rows = known.where(draw < shares[F.col("lang")]).select("text", "lang").collect()
+    known = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = known.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= max(1, min(per_language, most // count)))
+    rows = known.join(F.broadcast(drawn.drop("place")), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()
     rows.sort(key=lambda row: (row["lang"], row["text"]))
     return fit([row["text"] for row in rows], [row["lang"] for row in rows])
 

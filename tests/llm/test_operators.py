@@ -145,6 +145,29 @@ def test_languages_are_told_apart(spark):
     assert {row["lang_pred"] for row in language.identify(docs, none).collect()} == {"und"}
 
 
+def test_every_language_is_learned_from_few_different_texts(spark, monkeypatch):
+    """Copies count once, and neither a language with few different texts nor a rare one is left out."""
+    rows = [(f"copied text {i % 2}", "hot") for i in range(2000)] + [(f"text {i}", "many") for i in range(50)]
+    rows += [(f"rare {i}", f"r{i:03}") for i in range(220)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    monkeypatch.setattr(language, "fit", lambda texts, languages: list(zip(languages, texts, strict=True)))
+    sample = language.train(docs, F.lit(True), per_language=5)
+    assert len(sample) == len(set(sample)) and set(sample) <= {(lang, text) for text, lang in rows}
+    assert Counter(lang for lang, _ in sample) == {"hot": 2, "many": 5, **{f"r{i:03}": 1 for i in range(220)}}
+    assert len(language.train(docs, F.lit(True), most=10)) == 222
+
+
+def test_languages_beyond_the_landmarks_are_predicted():
+    """Made-up languages of one letter each; every one gets a landmark."""
+    names = [chr(0x4E00 + 7 * i) for i in range(12)]
+    model = language.fit([name * 5 for name in names for _ in range(3)], [name for name in names for _ in range(3)], landmarks=4)
+    for name in names:
+        present = np.zeros(language.BUCKETS, np.float32)
+        present[language.gram_buckets(name * 7)] = 1
+        sums = present @ model.weights[:-1]
+        assert model.languages[(sums[:-1] / np.sqrt(sums[-1]) + model.weights[-1, :-1]).argmax()] == name
+
+
 def test_secret_positions_and_masks(spark):
     """The credentials are made up for the test."""
     rng = random.Random(6)
