@@ -7,8 +7,10 @@ chi-squared statistic of the character counts, the number of runs above and belo
 correlation of neighbours. A run that fails any of them isn't random.
 
 Short words can pass by luck. Each run therefore also gets the probability that text of its length, with the
-letter frequencies of natural language, looks that even. The Benjamini-Hochberg rule, applied per length band
-over the whole corpus, sets how small this must be to keep false finds below a fixed share.
+letter frequencies of natural language, looks that even and stays within the encoding's alphabet. The
+Benjamini-Hochberg rule, applied per encoding and length band over the different runs of the whole corpus, sets how
+small this must be to keep false finds below a fixed share. Long ordinary runs, such as the words of an address,
+so don't hide keys of another encoding, and copies of a text don't count again.
 """
 
 from __future__ import annotations
@@ -28,12 +30,16 @@ _KEY = "[A-Za-z0-9+/_-]"
 #: At least 20 characters, of which only the last may be padding. Rulers of "=" and names before a "=" aren't part of a key.
 RANDOM_RUN = f"{_KEY}{{18}}(?:{_KEY}{{2,}}|{_KEY}=|==)={{0,6}}"
 RANDOM_KIND = "random"
-#: Pattern, characters in order of value, and the chance that two letters of natural language agree times the alphabet's size.
+_BASE_64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Pattern, characters in order of value, the chance that two letters of natural language agree times the alphabet's size,
+#: and the chances that a letter of natural language and a digit of a number are in the alphabet. Base 64 with both cases
+#: and digits stands apart from words in one case.
 ENCODINGS = (
-    (r"^[0-9a-f]+$", "0123456789abcdef", 1.9),
-    (r"^[0-9A-F]+$", "0123456789ABCDEF", 1.9),
-    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 2.1),
-    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 4.2),
+    (r"^[0-9a-f]+$", "0123456789abcdef", 1.9, 0.32, 1.0),
+    (r"^[0-9A-F]+$", "0123456789ABCDEF", 1.9, 0.32, 1.0),
+    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 2.1, 1.0, 0.6),
+    (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", _BASE_64, 4.2, 1.0, 1.0),
+    (r"", _BASE_64, 4.2, 1.0, 1.0),
 )
 LENGTH_BANDS = (32, 64)  # 20 to 31 characters, 32 to 63, and longer
 CHANCE_STEPS = 10  # histogram bins for each factor of ten
@@ -64,10 +70,10 @@ def _upper_tail(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """``(random, chance)`` of a run: whether it passes all three tests at 1 in 1000, and the chance that natural
-    language of its length has counts as even."""
+    """``(random, chance, encoding)`` of a run: whether it passes all three tests at 1 in 1000, the chance that natural
+    language of its length has counts as even within the alphabet, and the place of its encoding in ``ENCODINGS``."""
 
-    def battery(alphabet: str, agreement: float) -> Column:
+    def battery(encoding: int, alphabet: str, agreement: float, letters: float, digits: float) -> Column:
         size = len(alphabet)
         n = F.length(value)
         codes = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(alphabet)) - 1)
@@ -87,45 +93,58 @@ def randomness(value: Column) -> Column:
         even = lambda seen: (chi_z < 3.3) & (F.abs(runs_z(seen)) < 3.3) & (F.abs(serial_z(seen)) < 3.3)
         extra = n * (agreement - 1)
         language_z = (size - 1 + extra - chi) / F.sqrt(2 * (size - 1 + 2 * extra))
-        return F.struct(F.element_at(F.transform(F.array(walk), even), 1).alias("random"), _upper_tail(language_z).alias("chance"))
+        chance = _upper_tail(language_z)
+        if letters < 1 or digits < 1:
+            n_letters = F.length(F.translate(value, "0123456789", ""))
+            chance = chance * F.pow(F.lit(letters), n_letters) * F.pow(F.lit(digits), n - n_letters)
+        return F.struct(F.element_at(F.transform(F.array(walk), even), 1).alias("random"), chance.alias("chance"), F.lit(encoding).alias("encoding"))
 
     tested = None
-    for pattern, alphabet, agreement in ENCODINGS:
-        condition = value.rlike(pattern)
-        tested = F.when(condition, battery(alphabet, agreement)) if tested is None else tested.when(condition, battery(alphabet, agreement))
+    for encoding, (pattern, *traits) in enumerate(ENCODINGS):
+        condition, result = value.rlike(pattern), battery(encoding, *traits)
+        tested = F.when(condition, result) if tested is None else tested.when(condition, result)
     return tested
 
 
 def random_runs(text: str) -> Column:
-    """Runs that pass the randomness tests, as ``(start, end, band, chance)``; ``chance`` is a bin of -log10."""
+    """All long runs as ``(start, end, id, group, chance)``.
+
+    ``chance`` is a bin of -log10, or -1 if the run fails a randomness test. ``group`` stands for encoding and length
+    band; runs of one or two different characters, such as rulers, have none. Equal runs have the same ``id``.
+    """
     characters = lambda run: F.translate(run["value"], "-_=", "+/")  # both base 64 alphabets, without padding
-    judged = F.transform(matches(text, RANDOM_RUN), lambda run: F.struct(run["start"].alias("start"), run["end"].alias("end"), randomness(characters(run)).alias("test")))
+    judged = F.transform(matches(text, RANDOM_RUN), lambda run: F.struct(run["start"].alias("start"), run["end"].alias("end"), characters(run).alias("value"), randomness(characters(run)).alias("test")))
     length = lambda run: run["end"] - run["start"]
     band = lambda run: sum(((length(run) >= edge).cast("int") for edge in LENGTH_BANDS), F.lit(0))
+    group = lambda run: F.when(F.size(F.array_distinct(F.split(run["value"], ""))) > 2, run["test"]["encoding"] * (len(LENGTH_BANDS) + 1) + band(run))
     step = lambda run: F.floor(F.least(-F.log10(F.greatest(run["test"]["chance"], F.lit(1e-30))), F.lit(30.0)) * CHANCE_STEPS).cast("int")
-    row = lambda run: F.struct(run["start"].alias("start"), run["end"].alias("end"), band(run).alias("band"), F.when(run["test"]["random"], step(run)).otherwise(-1).alias("chance"))
+    row = lambda run: F.struct(
+        run["start"].alias("start"), run["end"].alias("end"), F.xxhash64(run["value"]).alias("id"), group(run).alias("group"),
+        F.when(run["test"]["random"], step(run)).otherwise(-1).alias("chance"),
+    )
     return F.transform(judged, row)
 
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """Per length band the least bin of -log10 chance that counts as a find; a band without one has no finds."""
+    """Per group of runs the least bin of -log10 chance that counts as a find; a group without one has no finds."""
 
-    by_band: dict[int, int] = field(default_factory=dict)
+    by_group: dict[int, int] = field(default_factory=dict)
 
 
 def calibrate(docs: DataFrame, text: str = "text", false_share: float = 0.05) -> Cutoffs:
-    """Sets the cutoffs from all long runs of the corpus. Only one count for each band and bin reaches the driver."""
+    """Sets the cutoffs from all different long runs of the corpus. Only one count for each group and bin reaches the driver."""
     runs = docs.where(F.col(text).rlike(RANDOM_RUN)).select(F.explode(random_runs(text)).alias("run"))
-    counts = runs.groupBy("run.band", "run.chance").count().collect()
+    runs = runs.select("run.id", "run.group", "run.chance").where("group is not null").distinct()
+    counts = runs.groupBy("group", "chance").count().collect()
     cutoffs = {}
-    for band in {row["band"] for row in counts}:
-        own = {row["chance"]: row["count"] for row in counts if row["band"] == band}
+    for group in {row["group"] for row in counts}:
+        own = {row["chance"]: row["count"] for row in counts if row["group"] == group}
         every, reached = sum(own.values()), 0
         for step in sorted((x for x in own if x >= 0), reverse=True):
             reached += own[step]
             if 10 ** (-step / CHANCE_STEPS) * every <= false_share * reached:
-                cutoffs[band] = step
+                cutoffs[group] = step
     return Cutoffs(cutoffs)
 
 
@@ -142,10 +161,10 @@ def find_secrets(docs: DataFrame, cutoffs: Cutoffs, text: str = "text") -> DataF
     spans = [_as_spans(matches(text, pattern, group, least), rank, kind) for rank, (kind, pattern, group, least) in enumerate(PATTERNS)]
     found = docs.withColumn("base_spans", F.array_sort(F.concat(*spans)))
     clear = lambda run: ~F.exists("base_spans", lambda span: (span["start"] < run["end"]) & (run["start"] < span["end"]))
-    if not cutoffs.by_band:
+    if not cutoffs.by_group:
         return found.withColumn("spans", F.col("base_spans"))
-    least = F.create_map(*[F.lit(x) for band in sorted(cutoffs.by_band.items()) for x in band])
-    enough = lambda run: F.coalesce(run["chance"] >= F.element_at(least, run["band"]), F.lit(False))
+    least = F.create_map(*[F.lit(x) for group in sorted(cutoffs.by_group.items()) for x in group])
+    enough = lambda run: F.coalesce(run["chance"] >= F.element_at(least, run["group"]), F.lit(False))
     runs = _as_spans(F.filter(random_runs(text), lambda run: enough(run) & clear(run)), len(PATTERNS), RANDOM_KIND)
     runs = F.when(F.col(text).rlike(RANDOM_RUN), runs).otherwise(F.array())
     return found.withColumn("spans", F.array_sort(F.concat("base_spans", runs)))

@@ -198,6 +198,18 @@ def test_rulers_are_no_secrets_and_padding_is_no_part_of_the_test(spark):
     assert [[(s["start"], s["end"]) for s in row["spans"]] for row in found] == [[], [], [], [], [(8, 32)], [(0, 20)]]
 
 
+def test_short_keys_are_found_among_many_ordinary_runs(spark):
+    """The keys are made up for the test; addresses, copies and rulers far outnumber them."""
+    rng = random.Random(12)
+    keys = ["".join(rng.choices(alphabet, k=size)) for alphabet, size in (("0123456789ABCDEF", 32), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32), (secrets.ENCODINGS[-1][1][:62], 20))]
+    slugs = [prose(100 + i, 9).replace(" ", "-")[: 20 + i % 25] for i in range(400)]
+    texts = [f"see {key} here" for key in keys] + [f"at {slug} now" for slug in slugs] + ["-" * (20 + i % 30) for i in range(100)] + [f"at {slugs[0]} now"] * 1000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: [(s["start"], s["end"]) for s in row["spans"]] for row in secrets.find_secrets(docs, secrets.calibrate(docs)).collect()}
+    assert [found[i] for i in range(3)] == [[(4, 4 + len(key))] for key in keys]
+    assert sum(map(bool, found.values())) == 3
+
+
 def test_fingerprints_estimate_likeness(spark, texts):
     longest = prose(3, 8000)
     pairs = [(longest, longest[: len(longest) // 2]), (texts[0], texts[0]), (None, ""), ("one", "two"), (texts[0], prose(9, 300))]
