@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -22,24 +23,33 @@ from pyspark.sql.types import StringType
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))"
     r"|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
-CLASSES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements inside a line of text; any other element starts a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+FIRST_HEADING = re.compile(r"\s*(?:<(?:a|div|span|header)\b[^>]*>\s*|</a\s*>\s*)*<h[1-6]\b[^>]*>(.{0,500}?)</h[1-6]", re.I | re.S)
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu button select dialog".split())
-#: Words in a class, id or role that name something other than the article.
+#: Classes, ids and roles that name something other than the article.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer form masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related search share "
     "sharing sidebar social sponsor sponsored subscribe".split()
 )
-WORD = re.compile(r"[a-z]+")
+#: Words that may stand beside those in one name, as in "site-footer"; "has-sidebar" and "related-work" name no boilerplate.
+FRAME_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container group header inner item items left links list main outer panel posts "
+    "right section site slot top widget wrap wrapper".split()
+)
+WORD = re.compile(r"[^\W\d_]+")
+TAG = re.compile(r"<[^>]*>")
 CLOSED_BY_BLOCK = frozenset(("p", "li", "dt", "dd", "td", "th", "tr", "option"))
 
 
@@ -51,6 +61,19 @@ def _signature(*parts: str | int) -> int:
     return int.from_bytes(hashlib.blake2b(joined, digest_size=8).digest(), "little", signed=True)
 
 
+@lru_cache(maxsize=1 << 16)
+def _names_boilerplate(names: str) -> bool:
+    """Whether one of the names, taken whole, is that of boilerplate."""
+    parts = [set(WORD.findall(name)) for name in names.split()]
+    return any(words and words <= BOILERPLATE_WORDS | FRAME_WORDS and words & BOILERPLATE_WORDS for words in parts)
+
+
+def _made_from_heading(name: str, html: str, at: int) -> bool:
+    """Whether an id repeats the heading that the element's content, from ``at`` on, starts with."""
+    heading = FIRST_HEADING.match(html, at)
+    return heading is not None and WORD.findall(unescape(TAG.sub("", heading[1])).lower()) == WORD.findall(name)
+
+
 def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], dict[int, int]]:
     """The page's text blocks outside boilerplate, and a hash of what each style node outside articles holds.
 
@@ -97,12 +120,16 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], dic
             while stack[-1][0] in ("nav", "footer", "header", "ul", "li", "menu"):
                 stack.pop()
         _, path, article, boilerplate = stack[-1]
-        if tag in ARTICLE and not article:  # nor of a frame named for its sidebar
-            boilerplate = False
-        named = "".join(" ".join(x) for x in CLASSES.findall(found["attributes"])).lower()
-        boilerplate = boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not article or tag not in ("body", "html") and not BOILERPLATE_WORDS.isdisjoint(WORD.findall(named))
+        named = {name.lower(): "".join(value).lower() for name, *value in NAMES.findall(found["attributes"])}
+        classes, own_id = named.get("class", ""), named.get("id", "")
+        if tag in ARTICLE:  # nor of a frame named for its sidebar, unless it is named like that itself, as comments are
+            boilerplate = boilerplate and (article or _names_boilerplate(classes))
+        elif not boilerplate:
+            boilerplate = tag in BOILERPLATE_TAGS or tag == "header" and not article
+            if not boilerplate and named and tag not in HEADINGS and tag not in ("body", "html"):
+                boilerplate = _names_boilerplate(f"{classes} {named.get('role', '')}") or _names_boilerplate(own_id) and not _made_from_heading(own_id, html, at)
         if not article:
-            path = (*path, _signature(path[-1] if path else 0, tag, named))
+            path = (*path, _signature(path[-1] if path else 0, tag, classes, own_id))
         stack.append((tag, path, article or tag in ARTICLE, boilerplate))
     text.append(html[at:])
     end_block()

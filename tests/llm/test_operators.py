@@ -293,6 +293,17 @@ def test_main_text(spark):
     assert found[3].endswith("Story 3 & more part two 3") and "Menu" not in found[3] and "Buy" not in found[3]
 
 
+def test_names_drop_no_article_text():
+    kept = {
+        "<article class='post has-sidebar comments-open'>text</article>": "text", "<main class='with-sidebar'>text</main>": "text",
+        "<article><section id='related-work'>a</section><h2 id='search-algorithms'>b</h2><h2 id=search>c</h2></article>": "a b c",
+        "<article><section id='search'><h2>Search</h2>a</section><div id='search'>no</div></article>": "Search a",
+        "<p>a<svg/>b</p><svg-icon>c</svg-icon><svg class=x><path d='' />no</svg>d": "ab c d",
+        "<div class='site-footer'>no</div><div data-id='ad'>a</div><div class='comments-area'><article class='comment'>no</article></div>": "a",
+    }
+    assert {html: main_text.main_text(html, set()) for html in kept} == kept
+
+
 def test_digest_of_remaining_text(docs, texts):
     found = {row["doc_id"]: row["kept_sha256"] for row in repeated_passages.remove_repeats(docs, digest=True).collect()}
     assert found[0] == hashlib.sha256(" ".join(WORD.findall(texts[0])).encode()).hexdigest()
