@@ -1,11 +1,11 @@
 """Main text of web pages by a site style tree.
 
 Pages of one host share templates. Every page's elements are merged into one tree per host, where a style
-node is the path of tags and classes that leads to it. A node's importance is the normalised entropy of what
-stands below it across the host's pages: a branch that always looks and reads the same scores 0, one that
-differs on every page scores 1. Branches of low importance are cut from each page. Elements that say
-themselves what they are need no statistics: menus, footers, forms, adverts and the like have importance 0,
-and an article has importance 1 however often its text is repeated.
+node is the path of tags and classes that leads to it. The importance of a text block is the information it
+carries at its node across the host's different pages: text that stands there on every page scores 0, text
+that only one page has scores 1. Blocks of low importance are cut from each page, inside articles too. Copies
+of a page count once. Elements that say themselves what they are need no statistics: menus, footers, forms,
+adverts and the like are cut, and where a page has an article, only that is kept.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from clickfunnel.plans.storage import stage_table
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?=[\s/])[^>]*/>"
@@ -61,6 +63,12 @@ def _signature(*parts: str | int) -> int:
     return int.from_bytes(hashlib.blake2b(joined, digest_size=8).digest(), "little", signed=True)
 
 
+@lru_cache(maxsize=1 << 16)
+def _style_node(parent: int, tag: str, classes: str) -> int:
+    """The node of an element below ``parent``. Numbers in classes often count pages and are left out."""
+    return _signature(parent, tag, *WORD.findall(classes))
+
+
 @lru_cache(maxsize=1 << 16)
 def _names_boilerplate(names: str) -> bool:
     """Whether one of the names, taken whole, is that of boilerplate."""
@@ -74,27 +82,22 @@ def _made_from_heading(name: str, html: str, at: int) -> bool:
     return heading is not None and WORD.findall(unescape(TAG.sub("", heading[1])).lower()) == WORD.findall(name)
 
 
-def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], dict[int, int]]:
-    """The page's text blocks outside boilerplate, and a hash of what each style node outside articles holds.
+def page_blocks(html: str) -> list[tuple[str, bool, int]]:
+    """The page's text blocks outside boilerplate, as ``(text, stands in an article, style node)``.
 
-    A block is ``(raw text, stands in an article, style nodes above it)``. Unclosed elements end with
-    their parent; a paragraph or list item also ends where the next block of its kind starts.
+    If the page has an article, only blocks in articles count. Unclosed elements end with their parent; a
+    paragraph or list item also ends where the next block of its kind starts.
     """
-    blocks: list[tuple[str, bool, tuple[int, ...]]] = []
-    nodes: dict[int, int] = {}
-    stack: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (), False, False)]
+    blocks: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     text: list[str] = []
 
     def end_block() -> None:
-        _, path, article, boilerplate = stack[-1]
-        joined = "".join(text)
+        _, node, article, boilerplate = stack[-1]
+        joined = "" if boilerplate else " ".join(unescape("".join(text)).split())
         text.clear()
-        if joined and not joined.isspace():
-            content = _signature(joined)
-            for node in path:
-                nodes[node] = _signature(nodes.get(node, 0), content)
-            if not boilerplate:
-                blocks.append((joined, article, path))
+        if joined:
+            blocks.append((joined, article, node))
 
     at = 0
     for found in MARKUP.finditer(html):
@@ -119,7 +122,7 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], dic
         if tag in ARTICLE:  # an article isn't part of a menu or footer that was never closed
             while stack[-1][0] in ("nav", "footer", "header", "ul", "li", "menu"):
                 stack.pop()
-        _, path, article, boilerplate = stack[-1]
+        _, node, article, boilerplate = stack[-1]
         named = {name.lower(): "".join(value).lower() for name, *value in NAMES.findall(found["attributes"])}
         classes, own_id = named.get("class", ""), named.get("id", "")
         if tag in ARTICLE:  # nor of a frame named for its sidebar, unless it is named like that itself, as comments are
@@ -128,44 +131,48 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, tuple[int, ...]]], dic
             boilerplate = tag in BOILERPLATE_TAGS or tag == "header" and not article
             if not boilerplate and named and tag not in HEADINGS and tag not in ("body", "html"):
                 boilerplate = _names_boilerplate(f"{classes} {named.get('role', '')}") or _names_boilerplate(own_id) and not _made_from_heading(own_id, html, at)
-        if not article:
-            path = (*path, _signature(path[-1] if path else 0, tag, classes, own_id))
-        stack.append((tag, path, article or tag in ARTICLE, boilerplate))
+        stack.append((tag, _style_node(node, tag, classes), article or tag in ARTICLE, boilerplate))
     text.append(html[at:])
     end_block()
-    return blocks, nodes
+    return [block for block in blocks if block[1]] or blocks
 
 
-def main_text(html: str | None, low_nodes: set[int]) -> str:
-    """The page's main text: its articles if it has any, else all blocks that stand under no node of
-    ``low_nodes``. Where that leaves nothing the whole page is a copy, not a template, and is kept."""
-    blocks, _ = page_blocks(html or "")
-    kept = [block for block in blocks if block[1]] or [block for block in blocks if low_nodes.isdisjoint(block[2])] or blocks
-    return " ".join(" ".join(unescape(text).split()) for text, *_ in kept if unescape(text).strip())
+def main_text(html: str | None, low_blocks: set[int]) -> str:
+    """The page's main text: its blocks without those in ``low_blocks``. Where that leaves nothing, all are kept."""
+    blocks = page_blocks(html or "")
+    kept = [block for block in blocks if _signature(block[2], block[0]) not in low_blocks] if low_blocks else blocks
+    return " ".join(text for text, *_ in kept or blocks)
 
 
-def _style_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _page_styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each page: its style nodes, each with a block 0 that stands for the page, and the blocks at them."""
     for batch in batches:
-        rows = [(host, *item) for host, html in zip(batch["host"], batch["html"], strict=True) for item in page_blocks(html)[1].items()]
-        yield pd.DataFrame(rows, columns=["host", "node", "content"])
+        rows = []
+        for host, html in zip(batch["host"], batch["html"], strict=True):
+            found = [(node, _signature(node, text)) for text, _, node in page_blocks(html)]
+            items = sorted({*found, *((node, 0) for node, _ in found)})
+            rows.append((host, _signature(*(block for _, block in found)), [node for node, _ in items], [block for _, block in items]))
+        yield pd.DataFrame(rows, columns=["host", "page", "nodes", "blocks"])
 
 
-def low_branches(pages: DataFrame, threshold: float = 0.2, min_pages: int = 10) -> DataFrame:
-    """Per ``host``, the style nodes (``low_nodes``) whose importance is below ``threshold``.
+def low_blocks(pages: DataFrame, threshold: float = 0.2, min_pages: int = 10) -> DataFrame:
+    """Per ``host``, the blocks (``low_blocks``) whose importance at their style node is below ``threshold``.
 
-    Needs columns ``host`` and ``html``. A node is judged from ``min_pages`` pages on; pages without host are not merged.
+    Needs columns ``host`` and ``html``. A node is judged from ``min_pages`` different pages on; pages without host are not merged.
     """
-    nodes = pages.where("host is not null and html is not null").select("host", "html").mapInPandas(_style_nodes, "host string, node long, content long")
-    alike = nodes.groupBy("host", "node", "content").count()
-    spread = alike.groupBy("host", "node").agg(F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("repeats"))
-    importance = 1 - F.col("repeats") / (F.col("pages") * F.log("pages"))
-    low = spread.where((F.col("pages") >= min_pages) & (importance < threshold))
-    return low.groupBy("host").agg(F.collect_set("node").alias("low_nodes"))
+    styles = pages.where("host is not null and html is not null").select("host", "html")
+    styles = styles.mapInPandas(_page_styles, "host string, page long, nodes array<long>, blocks array<long>").dropDuplicates(["host", "page"])
+    items = styles.select("host", F.explode(F.arrays_zip("nodes", "blocks")).alias("item")).select("host", "item.nodes", "item.blocks")
+    repeated = stage_table(items.groupBy("host", "nodes", "blocks").count().where("count > 1"), "repeated-blocks")
+    spread = repeated.where("blocks = 0").where(F.col("count") >= min_pages).select("host", "nodes", F.col("count").alias("pages"))
+    importance = 1 - F.log("count") / F.log("pages")
+    low = repeated.where("blocks <> 0").join(spread, ["host", "nodes"]).where(importance < threshold)
+    return low.groupBy("host").agg(F.collect_set("blocks").alias("low_blocks"))
 
 
 @F.pandas_udf(StringType())
-def _main_texts(html: pd.Series, low_nodes: pd.Series) -> pd.Series:
-    return pd.Series([main_text(page, set() if low is None else set(low)) for page, low in zip(html, low_nodes, strict=True)], dtype=object)
+def _main_texts(html: pd.Series, low: pd.Series) -> pd.Series:
+    return pd.Series([main_text(page, set() if blocks is None else set(blocks)) for page, blocks in zip(html, low, strict=True)], dtype=object)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.2, min_pages: int = 10) -> DataFrame:
@@ -177,9 +184,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.2, min_pages: int =
     host = F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]+)", 1)
     kept = [name for name in pages.columns if name not in ("text", "html")]
     hosted = pages.select(*kept, "html", F.when(host != "", host).alias("_host"))
-    low = low_branches(hosted.select(F.col("_host").alias("host"), "html"), threshold, min_pages)
-    judged = hosted.join(low.select(F.col("host").alias("_host"), F.col("low_nodes").alias("_low_nodes")), "_host", "left")
-    return judged.select(*kept, _main_texts("html", "_low_nodes").alias("text"))
+    low = stage_table(low_blocks(hosted.select(F.col("_host").alias("host"), "html"), threshold, min_pages), "low-blocks")  # so that a small table is broadcast
+    judged = hosted.join(low.select(F.col("host").alias("_host"), F.col("low_blocks").alias("_low_blocks")), "_host", "left")
+    return judged.select(*kept, _main_texts("html", "_low_blocks").alias("text"))
 
 
 def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

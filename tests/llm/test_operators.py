@@ -290,7 +290,7 @@ def test_main_text(spark):
     found = {row["page_id"]: row["text"] for row in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[100] == "Head text <b>" and found[101] == found[102] == found[105] == ""
     assert found[103] == "plain text" and found[104] == "unclosed end"
-    assert found[3].endswith("Story 3 & more part two 3") and "Menu" not in found[3] and "Buy" not in found[3]
+    assert found[3] == "Story 3 & more part two 3"
 
 
 def test_names_drop_no_article_text():
@@ -304,6 +304,13 @@ def test_names_drop_no_article_text():
     assert {html: main_text.main_text(html, set()) for html in kept} == kept
 
 
+def test_repeated_blocks_are_cut_inside_articles_and_copies_count_once(spark):
+    page = "<article id='post-{0}' class='post-{0}'><p>Read our rules</p><p>Story {0}</p></article>"
+    rows = [(i, "http://a.example/1", page.format(i)) for i in range(20)] + [(100 + i, "http://a.example/2", page.format(0)) for i in range(200)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in found} == {i: f"Story {i if i < 100 else 0}" for i, *_ in rows}
+
+
 def test_digest_of_remaining_text(docs, texts):
     found = {row["doc_id"]: row["kept_sha256"] for row in repeated_passages.remove_repeats(docs, digest=True).collect()}
     assert found[0] == hashlib.sha256(" ".join(WORD.findall(texts[0])).encode()).hexdigest()
