@@ -8,8 +8,9 @@ paths at any position. An anchor with a single path has no branch; one row decid
 where an anchor's paths differ, next to an edit or at the end of a passage, is each distinct path opened into its
 windows once, from the text of one document that has it.
 
-Equality rests on two independent 64-bit hashes, of the anchor and of the path or window. The positions of all
-repeated windows then go back to their documents, which give up the words these cover.
+Equality rests on two 64-bit hashes, of the anchor and of the path or window, which build on the same hashes of
+words; the words themselves aren't compared. The positions of all repeated windows then go back to their documents,
+which give up the words these cover.
 """
 
 from __future__ import annotations
