@@ -61,7 +61,7 @@ def test_merged_groups_equal_a_plain_merge(work):
     assert [len(x) for x in ta.merged_groups(np.zeros(0, np.int64), np.zeros(0, np.int64), work)] == [0, 0]
 
 
-def test_links_equal_a_direct_computation(spark, folder, monkeypatch):
+def test_links_equal_a_direct_computation(spark, folder):
     rng = random.Random(3)
     words = ["the", " a", "Straße", "naïve", "<|endoftext|>", "<s>", "don't", "x=1;", "\n\n", "    ", "\t", "漢字", "🙂", "12345", "▁", "́", "\x00"]
     texts = {i: " ".join(rng.choices(words[:14], k=rng.randint(1, 60))) for i in range(40)}
