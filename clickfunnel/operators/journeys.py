@@ -10,6 +10,8 @@ collapse into counts instead of travelling separately.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ from clickfunnel.profile import ITEM_BASE, PAID_BASE, SMALL_ITEM_LIMIT
 KEY = ["day", "guid"]
 
 
-def event_seconds(events: DataFrame, time_col: str = "sec", dwell: bool = True) -> DataFrame:
+def event_seconds(events: DataFrame, time_col: str = "sec", dwell: bool = True, others: Sequence[str] = ()) -> DataFrame:
     """Events grouped by ``(day, guid, t, code)``: ``n`` and, for dwell logs, tos/tor sums and maxima.
 
     The result has one row per (day, guid, t, code), which every consumer of
-    an event-seconds table relies on.
+    an event-seconds table relies on. Columns named in ``others`` are grouped by too.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     if dwell:
@@ -32,7 +34,7 @@ def event_seconds(events: DataFrame, time_col: str = "sec", dwell: bool = True)
             F.sum("tor").alias("sum_tor"),
             F.max("tor").alias("max_tor"),
         ]
-    return events.groupBy(*KEY, F.col(time_col).cast("bigint").alias("t"), "code").agg(*aggs)
+    return events.groupBy(*KEY, F.col(time_col).cast("bigint").alias("t"), "code", *others).agg(*aggs)
 
 
 def visitor_activity(seconds: DataFrame, dwell: bool = True, journey: bool = False) -> DataFrame:

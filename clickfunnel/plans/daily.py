@@ -78,9 +78,13 @@ def train_and_evaluate(
     seed: int = sampling.DEFAULT_SEED,
     profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
-    """Naive Bayes fitted on rebalanced training days, confusion counts on an unsampled later day."""
+    """Naive Bayes fitted on rebalanced training days, confusion counts on an unsampled later day.
+
+    The counts add up to all visitors of that day: where one has a negative input, which the model doesn't know, it counts as 0.
+    """
     train = training_set(lines, categories, train_days, fraction, seed, profile, journey=False)
     test = visitor_features(lines, categories, profile, days=[test_day], journey=False)
+    test = test.withColumns({name: F.greatest(name, F.lit(0)) for name in models.MODEL_INPUTS})
     predictions = models.score(models.fit_naive_bayes(train), test, "naive_bayes")
     return metrics.confusion_counts(predictions)
 

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfunnel.operators.events import classify_pages, site_events
+from clickfunnel.operators.events import classify_pages, normalize_event_time, site_events
 from clickfunnel.operators.funnel import funnel_features
 from clickfunnel.operators.journeys import (
     KEY,
@@ -25,7 +25,7 @@ from clickfunnel.operators.journeys import (
 )
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
-from clickfunnel.sources.dwell import parse_dwell_lines, select_days
+from clickfunnel.sources.dwell import judged_dwell_lines, parse_dwell_lines, select_days
 from clickfunnel.sources.pageviews import scan_pageviews
 
 FEATURE_COLUMNS = [
@@ -75,6 +75,22 @@ def dwell_event_seconds(
     return event_seconds(site_events(parsed, categories, profile), time_col="sec", dwell=True)
 
 
+def counted_event_seconds(
+    lines: DataFrame, categories: Mapping[str, int], profile: SiteProfile = DEFAULT_PROFILE, days: Iterable[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The shop's event-seconds table, and all lines counted by ``day, reason, n``, from one reading of the log.
+
+    Rejected lines and those of other sites enter the first grouping without a visitor, where they shrink to a few rows.
+    The grouped table is stored, and both results read it.
+    """
+    rows = judged_dwell_lines(select_days(lines, days))
+    of_shop = F.col("domain").like(profile.domain_pattern)
+    seen = rows.select("day", "reason", *[F.when(of_shop, F.col(name)).alias(name) for name in ("guid", "path", "tos", "tor", "dt")])
+    events = classify_pages(normalize_event_time(seen), categories, profile)
+    table = stage_table(event_seconds(events, others=["reason"]), "event-seconds")
+    return table.where(F.col("guid").isNotNull()).drop("reason"), table.select("day", "reason", "n")
+
+
 def visitor_features(
     lines: DataFrame,
     categories: Mapping[str, int],

@@ -40,7 +40,9 @@ from clickfunnel.plans import daily, incremental
 from clickfunnel.plans.features import (
     FEATURE_COLUMNS,
     FEATURE_SCHEMA,
+    counted_event_seconds,
     dwell_event_seconds,
+    features_from_seconds,
     join_dwell_features,
     pageview_events,
     pageview_visitor_features,
@@ -48,7 +50,7 @@ from clickfunnel.plans.features import (
 )
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.session import new_work_dir
-from clickfunnel.sources.dwell import line_summary, parse_dwell_lines, rejected_dwell_lines, select_days
+from clickfunnel.sources.dwell import DWELL_COLUMNS, REASON_ACCEPTED, judged_dwell_lines, line_summary, parse_dwell_lines, rejected_dwell_lines, select_days
 from clickfunnel.sources.pageviews import scan_pageviews
 from clickfunnel.sources.sinks import export_report, read_feature_table, read_report, write_feature_table
 from clickfunnel.sources.tables import Tables
@@ -108,17 +110,13 @@ def _between(rows: DataFrame, first: str, last: str) -> DataFrame:
 # ---------------------------------------------------------------- scans and events
 
 
-def _write_line_counts(lines: DataFrame, path: str) -> None:
-    """Accepted and rejected lines per (day, reason), kept beside a job's output."""
-    daily.validation_counts(line_summary(lines)).write.mode("overwrite").parquet(path)
-
-
 def scan_dwell_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the accepted lines; the per-day counts of accepted and rejected
-    lines are written to the work folder."""
-    lines = _tables(spark, tables_dir).dwell_lines()
-    _write_line_counts(lines, new_work_dir(spark, "dwell-line-counts"))
-    return parse_dwell_lines(lines)
+    """Typed rows of the accepted lines, as stored in the work folder, with the per-day counts of accepted and rejected lines beside them."""
+    path = new_work_dir(spark, "dwell-rows")
+    judged_dwell_lines(_tables(spark, tables_dir).dwell_lines()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    daily.validation_counts(rows.select("day", "reason", F.lit(1).alias("n"))).write.parquet(f"{path}/_line_counts")
+    return rows.where(F.col("reason") == REASON_ACCEPTED).select(DWELL_COLUMNS)
 
 
 def scan_days_job(spark: SparkSession, tables_dir: str, days: Sequence[str] = STACKED_DAYS) -> DataFrame:
@@ -245,10 +243,10 @@ def visitor_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``_line_counts`` (a folder readers of the table skip).
     """
     t = _tables(spark, tables_dir)
-    lines = t.dwell_lines()
     path = new_work_dir(spark, "visitor-features")
-    write_feature_table(visitor_features(lines, t.category_lookup(), journey=True), path)
-    _write_line_counts(lines, f"{path}/_line_counts")
+    seconds, counted = counted_event_seconds(t.dwell_lines(), t.category_lookup())
+    write_feature_table(features_from_seconds(seconds), path)
+    daily.validation_counts(counted).write.parquet(f"{path}/_line_counts")
     return read_feature_table(spark, path, FEATURE_SCHEMA, FEATURE_COLUMNS)
 
 

@@ -52,14 +52,15 @@ def _number_field(line: Column, group: int) -> Column:
 
 def _reason(line: Column) -> Column:
     return (
-        F.when(~line.rlike(_SEVEN_FIELDS), F.lit(REASON_TOO_FEW_FIELDS))
+        F.when(line.rlike(_SHORT_NUMBERS_LINE), F.lit(REASON_ACCEPTED))
+        .when(~line.rlike(_SEVEN_FIELDS), F.lit(REASON_TOO_FEW_FIELDS))
         .when(_number_field(line, 1).isNull() | _number_field(line, 2).isNull(), F.lit(REASON_BAD_NUMBER))
         .otherwise(F.lit(REASON_ACCEPTED))
     )
 
 
-def _typed_fields(lines: DataFrame) -> DataFrame:
-    """Typed fields of lines already known to be accepted.
+def _typed_fields(lines: DataFrame, *others: str) -> DataFrame:
+    """Typed fields of lines already known to be accepted, all null for a null line, and the ``others``.
 
     For such a line the first seven tab-separated pieces are the fields whether
     or not trailing empty fields are dropped, so one plain split suffices, and
@@ -74,6 +75,7 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
         F.get(fields, 4).cast("int").alias("tos"),
         F.get(fields, 5).cast("int").alias("tor"),
         F.get(fields, 6).alias("dt"),
+        *others,
     )
 
 
@@ -111,6 +113,16 @@ def parse_dwell_lines(lines: DataFrame) -> DataFrame:
     return _typed_fields(accepted_lines(lines))
 
 
+def judged_dwell_lines(lines: DataFrame) -> DataFrame:
+    """Every line as one typed row with its ``reason``; a rejected line has nothing but its ``day`` and reason.
+
+    From such a table both the accepted rows and the line counts can be read, so the log itself is read once.
+    """
+    judged = lines.select("log_day", "line", _reason(F.col("line")).alias("reason"))
+    accepted = F.when(F.col("reason") == REASON_ACCEPTED, F.col("line"))
+    return _typed_fields(judged.select("log_day", "reason", accepted.alias("line")), "reason")
+
+
 def rejected_dwell_lines(summary: DataFrame) -> DataFrame:
     """The rejected lines of a ``line_summary``, unchanged and as often as delivered, with ``day`` and ``reason``."""
     rejected = summary.where(F.col("reason") != REASON_ACCEPTED)

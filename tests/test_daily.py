@@ -35,6 +35,14 @@ def test_evaluation_counts_every_visitor_of_the_test_day(spark, small_tables):
     assert sum(jobs.train_and_evaluate_job(spark, small_tables).select("tp", "fn", "tn", "fp").first()) == visitors
 
 
+def test_evaluation_counts_visitors_with_negative_dwell_times(spark):
+    line = lambda guid, path, tos: ("20260301", f"{guid}\t-\tshop.example\t{path}\t{tos}\t3\t2026-03-01 10:00:00")
+    rows = [line(f"g{i}", "/", -5 if i < 3 else i) for i in range(9)] + [line("g1", "/thanh-toan.html?item_id=1234", 7), line("g5", "/thanh-toan.html?item_id=1234", 7)]
+    lines = spark.createDataFrame(rows, "log_day string, line string")
+    tp, fn, tn, fp = daily.train_and_evaluate(lines, {"food": 1}, ["2026-03-01"], "2026-03-01", 1.0).select("tp", "fn", "tn", "fp").first()
+    assert (tp + fn, tn + fp) == (2, 7)
+
+
 def test_training_set_holds_only_its_days_and_every_buyer(spark, small_tables):
     rows = jobs.multi_day_training_set_job(spark, small_tables)
     assert {row["day"] for row in rows.select("day").distinct().collect()} == set(jobs.STACKED_DAYS)

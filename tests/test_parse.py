@@ -1,8 +1,13 @@
 """Fixed-schema parsing of raw dwell lines, with reject reasons."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from clickfunnel.plans import daily, jobs
 from clickfunnel.sources.dwell import line_summary, parse_dwell_lines, rejected_dwell_lines
+from clickfunnel.sources.tables import Tables
 
 TAB = "\t"
 
@@ -55,12 +60,28 @@ def test_rejected_lines_are_unchanged(spark):
     assert sorted(r["line"] for r in rejected) == sorted(2 * [t for _, t, r in LINES if r != "accepted"])
 
 
+@pytest.mark.parametrize("job", [jobs.scan_dwell_log_job, jobs.visitor_features_job])
+def test_line_counts_come_with_the_rows(spark, small_tables, monkeypatch, job):
+    """Both jobs take every line of the log once, which an accumulator counts, and write how many lines had which reason."""
+    lines, read = Tables(spark, small_tables).dwell_lines(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(Tables, "dwell_lines", lambda self: lines.mapInArrow(counted, lines.schema))
+    found = job(spark, small_tables)
+    found.write.format("noop").mode("overwrite").save()
+    assert read.value == lines.count()
+    folder = os.path.dirname(found.inputFiles()[0]).split("/day=")[0]
+    counts = {(row["day"], row["reason"]): row["lines"] for row in spark.read.parquet(f"{folder}/_line_counts").collect()}
+    assert counts == {(row["day"], row["reason"]): row["lines"] for row in daily.validation_counts(line_summary(lines)).collect()}
+
+
 def test_text_folders_round_trip(spark, small_tables, scratch):
     """Lines written as one text folder per day read back unchanged, and day selection prunes folders."""
-    import os
-
     from clickfunnel.sources.dwell import read_dwell_text, select_days, write_dwell_text
-    from clickfunnel.sources.tables import Tables
 
     lines = Tables(spark, small_tables).dwell_lines()
     root = os.path.join(scratch, "text")
