@@ -9,7 +9,6 @@ one matrix, and a batch of texts is scored with one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16  # n-grams are hashed to so many columns
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -43,6 +41,11 @@ def gram_buckets(text: str) -> np.ndarray:
     return np.concatenate(found).astype(np.int64)
 
 
+def has_letter(text: str) -> bool:
+    """Numbers such as fractions and exponents, which word patterns take for letters, are none."""
+    return any(map(str.isalpha, text))
+
+
 def _presence(texts: list[str]) -> np.ndarray:
     """Rows of n-gram presence, each of length one."""
     rows = np.zeros((len(texts), BUCKETS), np.float32)
@@ -104,6 +107,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    # A filter on the result must not evaluate it a second time, as Spark may do with a deterministic function.
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         languages, weights = shared.value.languages, shared.value.weights
@@ -111,7 +115,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             names, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
             texts = batch.to_list()
-            rows = [i for i, text in enumerate(texts) if languages and text and _LETTER.search(text)]
+            rows = [i for i, text in enumerate(texts) if languages and text and has_letter(text)]
             for at in range(0, len(rows), len(present)):
                 part = rows[at : at + len(present)]
                 for row, i in zip(present, part, strict=False):
@@ -124,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     others = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    return docs.select(*others, predict("text").alias("_found")).select(*others, "_found.lang_pred", "_found.score")
+    return docs.select(*others, predict.asNondeterministic()("text").alias("_found")).select(*others, "_found.lang_pred", "_found.score")
 
 
 def held_out(key: str) -> Column:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,22 +27,24 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 HELD_IDS = 500_000
 SYMBOLS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # no apostrophe, bar or angle bracket: the tokenizer has own tokens with these
+_SHIFTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]  # bytes whose letters follow from 256; others stand for themselves
+_LETTER_OF_BYTE = {byte: chr(256 + i) for i, byte in enumerate(_SHIFTED)}
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds(dict):
-    """Token ids of words, kept for the words seen last.
+    """Token ids of words as little-endian 32-bit numbers, kept for the words seen last.
 
     The tokenizer drops white space, ignores case and never joins letters or digits with what follows them. So a text's
     ids are those of its words, and those of a word are the ids of its stem and of the symbols behind it.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most, self.older = Tokenizer.from_file(path), most, {}
         self.model = self.tokenizer.model
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word) or self._encoded(word)
         if len(self) >= self.most:
             self.older = dict(self)
@@ -51,17 +53,27 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
-    def _encoded(self, word: str) -> tuple[int, ...]:
+    def _encoded(self, word: str) -> bytes:
         stem = word.rstrip(SYMBOLS)
-        if len(stem) < len(word) and stem.isalnum():
+        if len(stem) < len(word) and stem.isalnum() and stem[-1].lower()[-1].isalnum():  # a dotted capital I ends in a mark that takes symbols along
             return self[stem] + self[word[len(stem) :]]
-        if word.isascii() and word.isalpha():  # nothing to normalise or split, which costs more than the model
-            return tuple([token.id for token in self.model.tokenize(word)]) if word.islower() else self[word.lower()]
-        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        lower = word.lower()
+        if lower.isalpha() and max(lower) < "\u0250":  # Latin letters: nothing to compose or split, which costs more than the model
+            return _numbers([token.id for token in self.model.tokenize(_byte_letters(lower))]) if lower == word else self[lower]
+        return _numbers(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def of(self, text: str | None) -> np.ndarray:
         words = (text or "").replace("\n", " ").split(" ")
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (END_OF_DOCUMENT,)), np.dtype("<u4"))
+        return np.frombuffer(b"".join([*map(self.__getitem__, words), _numbers([END_OF_DOCUMENT])]), "<u4")
+
+
+def _byte_letters(word: str) -> str:
+    """The UTF-8 bytes of ``word`` as the letters that the tokenizer's vocabulary is written in."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
+
+
+def _numbers(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache

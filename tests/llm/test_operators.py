@@ -129,6 +129,14 @@ def test_first_fit_decreasing_uses_the_first_sequence_with_room():
     assert places.tolist() == [2, 0, 0, 1, 1] and offsets.tolist() == [0, 0, 7, 6, 0]
 
 
+def test_word_ids_of_random_text(tokenizer_path):
+    """Words of letters that change when lower-cased or composed, next to symbols and marks, give the whole text's ids."""
+    ids, rng = packing.WordIds(tokenizer_path), random.Random(3)
+    for _ in range(20_000):
+        text = "".join(rng.choices("abZİIıßŉǅÉéñþ٣½²ΣΩ\u0301\u0307\u212a漢'’s=*:.,-_ \n\t\xa0\x85", k=rng.randint(1, 9)))
+        assert ids.of(text).tolist() == [*ids.tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT], repr(text)
+
+
 def test_languages_are_told_apart(spark):
     """Made-up languages with letters of their own; held-out texts are told apart, odd ones are undetermined."""
     letters = {"aa": "abcdefgh ", "bb": "hijklmno ", "cc": "qrstuvwx "}
@@ -141,6 +149,11 @@ def test_languages_are_told_apart(spark):
         unclear = row["doc_id"] in (100, 101, 102)
         assert 0 <= row["score"] <= 1 and (row["lang_pred"] == "und") == unclear
         assert unclear or row["lang_pred"] == (row["lang"] or "aa")
+    model = language.train(docs, F.col("doc_id") < 40)
+    odd = language.identify(spark.createDataFrame([("½ ²",), ("4 ٣ _",)], "text string"), model)
+    assert {tuple(row)[1:] for row in odd.collect()} == {("und", 0.0)}
+    plan = language.identify(docs, model).where("lang_pred <> 'und'").select("text", "lang_pred")
+    assert plan._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     none = language.train(docs.limit(0), F.lit(True))
     assert {row["lang_pred"] for row in language.identify(docs, none).collect()} == {"und"}
 
