@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfunnel import checksql
-from clickfunnel.operators import metrics, models, reports, sampling, sequences
+from clickfunnel.operators import metrics, models, nearest, reports, sampling, searches, sequences, waiting
 from clickfunnel.operators.events import (
     enrich_events,
     filter_site,
@@ -388,6 +388,29 @@ def campaign_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.campaign_attribution(views.where("guid <> ''"))
 
 
+def _dated_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views of named visitors at known times."""
+    t = _tables(spark, tables_dir)
+    return pageview_events(t.pageviews(), t.category_lookup(), others=["milis"]).where("guid <> '' AND milis IS NOT NULL").drop("milis")
+
+
+def time_to_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the share of visitors who haven't bought yet falls with the time since their first view."""
+    return waiting.time_to_purchase(stage_table(waiting.first_purchases(_dated_views(spark, tables_dir)), "first-purchases"))
+
+
+def pageview_dwell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views with the time-on-site measures logged nearest to them."""
+    dwell = normalize_event_time(filter_site(_parsed(spark, tables_dir)))
+    return nearest.pageview_dwell(scan_pageviews(_tables(spark, tables_dir).pageviews()), dwell)
+
+
+def search_term_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is searched for, and how often an item view or a purchase follows."""
+    t = _tables(spark, tables_dir)
+    return searches.search_term_outcomes(pageview_events(t.pageviews(), t.category_lookup(), others=["path"]).where("guid <> ''"))
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -829,7 +852,45 @@ CAMPAIGN_ATTRIBUTION_SQL = checksql.on_pageview_events(
     "count(DISTINCT guid) FILTER (WHERE bought) AS buyers FROM counted GROUP BY ALL"
 )
 
+TIME_TO_PURCHASE_SQL = checksql.on_pageview_events(
+    ", path_codes AS (SELECT DISTINCT path, code FROM site_events), "
+    "views AS (SELECT guid, milis, code FROM pageviews p JOIN path_codes c ON p.path IS NOT DISTINCT FROM c.path "
+    "WHERE p.domain LIKE 'shop.example' AND p.guid <> '' AND p.milis IS NOT NULL), "
+    "visitor AS (SELECT guid, min(milis) AS first, min(milis) FILTER (WHERE code > 10000000) AS bought FROM views GROUP BY guid), "
+    "waits AS (SELECT (COALESCE(bought, (SELECT max(milis) FROM views)) - first) // 60000 AS minutes, bought FROM visitor), "
+    "steps AS (SELECT minutes, count(bought) AS buyers, (SELECT count(*) FROM waits o WHERE o.minutes >= w.minutes) AS atRisk "
+    "FROM waits w GROUP BY minutes HAVING count(bought) > 0) "
+    "SELECT minutes, atRisk, buyers, product(1 - buyers / atRisk) OVER (ORDER BY minutes) AS notBought FROM steps"
+)
+
+PAGEVIEW_DWELL_SQL = checksql.on_dwell(
+    ", views AS (SELECT row_number() OVER () AS id, log_date AS day, guid, path, milis FROM pageviews WHERE domain LIKE 'shop.example'), "
+    "near AS (SELECT v.id, t.sec, t.tos, t.tor FROM views v JOIN timed t ON t.guid = v.guid AND t.path = v.path AND v.guid <> '' "
+    "AND t.domain LIKE 'shop.example' AND t.sec <> 0 AND abs(t.sec - v.milis // 1000) <= 10 "
+    "QUALIFY row_number() OVER (PARTITION BY v.id ORDER BY abs(t.sec - v.milis // 1000), t.sec, t.tos, t.tor) = 1) "
+    "SELECT day, guid, path, milis, sec AS dwellSec, tos, tor FROM views LEFT JOIN near USING (id)"
+)
+
+SEARCH_TERM_OUTCOMES_SQL = checksql.on_pageview_events(
+    ", asked AS (SELECT day, guid, sec AS t, code, path, split_part(split_part(path, '?', 1), '/', 2) = 'tim-kiem.html' AS search, "
+    "list_filter(string_split(substr(path, strpos(path, '?') + 1), '&'), lambda x: starts_with(x, 'q=') AND strpos(path, '?') > 0)[1] AS part "
+    "FROM site_events WHERE guid <> ''), "
+    "events AS (SELECT day, guid, t, code, CASE WHEN search THEN trim(regexp_replace(nfc_normalize(lower("
+    "url_decode(replace(COALESCE(substr(part, 3), ''), '+', ' ')))), '\\s+', ' ', 'g')) END AS term FROM asked), "
+    "marked AS (SELECT *, last_value(term IGNORE NULLS) OVER (PARTITION BY day, guid ORDER BY t, code, term "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM events), "
+    "numbered AS (SELECT *, sum(CAST(term IS NOT NULL AND term IS DISTINCT FROM before AS INTEGER)) OVER "
+    "(PARTITION BY day, guid ORDER BY t, code, term ROWS UNBOUNDED PRECEDING) AS nr FROM marked), "
+    "searched AS (SELECT day, guid, nr, max(term) AS term, bool_or(code > 1000 AND code < 10000000 AND code % 1000000 <> 0) AS viewed, "
+    "bool_or(code > 10000000) AS paid FROM numbered WHERE nr > 0 GROUP BY ALL) "
+    "SELECT term, count(*) AS searches, count(DISTINCT guid) AS visitors, count(*) FILTER (WHERE viewed) AS withItemView, "
+    "count(*) FILTER (WHERE paid) AS withPurchase FROM searched GROUP BY term"
+)
+
 CHECK_SQL = {
+    "time_to_purchase": TIME_TO_PURCHASE_SQL,
+    "pageview_dwell": PAGEVIEW_DWELL_SQL,
+    "search_term_outcomes": SEARCH_TERM_OUTCOMES_SQL,
     "journey_transitions": JOURNEY_TRANSITIONS_SQL,
     "bought_after_viewing": BOUGHT_AFTER_VIEWING_SQL,
     "campaign_attribution": CAMPAIGN_ATTRIBUTION_SQL,
