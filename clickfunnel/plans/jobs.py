@@ -535,6 +535,14 @@ def streaming_visitor_features_job(spark: SparkSession, tables_dir: str) -> Data
     return streaming_features.run_to_completion(spark, t.path("dwell_lines"), t.category_lookup(), work)
 
 
+def streaming_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor sessions, split while the page-view log is read as a stream."""
+    from clickfunnel.streaming import sessions
+
+    t = _tables(spark, tables_dir)
+    return sessions.run_to_completion(spark, t.path("pageviews"), t.category_lookup(), new_work_dir(spark, "stream-sessions"))
+
+
 # ---------------------------------------------------------------- check SQL
 #
 # DuckDB statements over the stored tables (registered as views under their
@@ -852,6 +860,16 @@ CAMPAIGN_ATTRIBUTION_SQL = checksql.on_pageview_events(
     "count(DISTINCT guid) FILTER (WHERE bought) AS buyers FROM counted GROUP BY ALL"
 )
 
+STREAMING_SESSIONS_SQL = checksql.on_pageview_events(
+    ", path_codes AS (SELECT DISTINCT path, code FROM site_events), "
+    f"views AS (SELECT guid, milis, code, {_KIND} AS kind FROM pageviews p JOIN path_codes c ON p.path IS NOT DISTINCT FROM c.path "
+    "WHERE p.domain LIKE 'shop.example' AND p.guid <> '' AND p.milis IS NOT NULL), "
+    "begun AS (SELECT *, COALESCE(milis - lag(milis) OVER w > 1800000, true) AS begins FROM views WINDOW w AS (PARTITION BY guid ORDER BY milis, code)), "
+    "numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY guid ORDER BY milis, code ROWS UNBOUNDED PRECEDING) AS nr FROM begun) "
+    "SELECT guid, min(milis) AS startMilis, max(milis) AS endMilis, count(*) AS views, count(*) FILTER (WHERE code > 10000000) AS purchases, "
+    "arg_min(kind, (milis, code)) AS entryKind, arg_max(kind, (milis, code)) AS exitKind FROM numbered GROUP BY guid, nr"
+)
+
 TIME_TO_PURCHASE_SQL = checksql.on_pageview_events(
     ", path_codes AS (SELECT DISTINCT path, code FROM site_events), "
     "views AS (SELECT guid, milis, code FROM pageviews p JOIN path_codes c ON p.path IS NOT DISTINCT FROM c.path "
@@ -888,6 +906,7 @@ SEARCH_TERM_OUTCOMES_SQL = checksql.on_pageview_events(
 )
 
 CHECK_SQL = {
+    "streaming_sessions": STREAMING_SESSIONS_SQL,
     "time_to_purchase": TIME_TO_PURCHASE_SQL,
     "pageview_dwell": PAGEVIEW_DWELL_SQL,
     "search_term_outcomes": SEARCH_TERM_OUTCOMES_SQL,

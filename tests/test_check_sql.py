@@ -13,7 +13,7 @@ ODD = ["visitor_features", "classify_pages", "normalize_event_time", "dwell_log_
        "pageview_visitor_features", "model_confusion_report", "top_purchased_items",
        "log_coverage", "busiest_visitor_share", "journey_transitions", "bought_after_viewing",
        "campaign_attribution", "next_day_purchase_forecast", "time_to_purchase",
-       "pageview_dwell", "search_term_outcomes"]
+       "streaming_sessions", "pageview_dwell", "search_term_outcomes"]
 
 
 @pytest.mark.parametrize("name", sorted(jobs.CHECK_SQL))
