@@ -3,7 +3,8 @@
 Pages of one host share templates. Every page's elements are merged into one tree per host, where a style
 node is the path of tags and classes that leads to it. The importance of a text block is the information it
 carries at its node across the host's different pages: text that stands there on every page scores 0, text
-that only one page has scores 1. Blocks of low importance are cut from each page, inside articles too. Copies
+on a tenth of them or fewer scores 1, however many pages there are. Blocks of low importance are cut from each page,
+inside articles too. A heading belongs to the branch of text below it and goes only if all of that does. Copies
 of a page count once. Elements that say themselves what they are need no statistics: menus, footers, forms,
 adverts and the like are cut, and where a page has an article, only that is kept.
 """
@@ -82,22 +83,22 @@ def _made_from_heading(name: str, html: str, at: int) -> bool:
     return heading is not None and WORD.findall(unescape(TAG.sub("", heading[1])).lower()) == WORD.findall(name)
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, int]]:
-    """The page's text blocks outside boilerplate, as ``(text, stands in an article, style node)``.
+def page_blocks(html: str) -> list[tuple[str, bool, int, int]]:
+    """The page's text blocks outside boilerplate, as ``(text, stands in an article, style node, heading level)``; other text has level 0.
 
     If the page has an article, only blocks in articles count. Unclosed elements end with their parent; a
     paragraph or list item also ends where the next block of its kind starts.
     """
-    blocks: list[tuple[str, bool, int]] = []
+    blocks: list[tuple[str, bool, int, int]] = []
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     text: list[str] = []
 
     def end_block() -> None:
-        _, node, article, boilerplate = stack[-1]
+        tag, node, article, boilerplate = stack[-1]
         joined = "" if boilerplate else " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            blocks.append((joined, article, node))
+            blocks.append((joined, article, node, int(tag[1]) if tag in HEADINGS else 0))
 
     at = 0
     for found in MARKUP.finditer(html):
@@ -140,8 +141,14 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
 def main_text(html: str | None, low_blocks: set[int]) -> str:
     """The page's main text: its blocks without those in ``low_blocks``. Where that leaves nothing, all are kept."""
     blocks = page_blocks(html or "")
-    kept = [block for block in blocks if _signature(block[2], block[0]) not in low_blocks] if low_blocks else blocks
-    return " ".join(text for text, *_ in kept or blocks)
+    kept, below = [], 0  # from the end; the level of the highest heading that the text kept last still belongs to is under ``below``
+    for text, _, node, level in reversed(blocks):
+        if level and level < below or not low_blocks or _signature(node, text) not in low_blocks:
+            kept.append(text)
+            below = level or len(HEADINGS) + 1
+        elif level:
+            below = min(below, level)
+    return " ".join(reversed(kept)) if kept else " ".join(text for text, *_ in blocks)
 
 
 def _page_styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,7 +156,7 @@ def _page_styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            found = [(node, _signature(node, text)) for text, _, node in page_blocks(html)]
+            found = [(node, _signature(node, text)) for text, _, node, _ in page_blocks(html)]
             items = sorted({*found, *((node, 0) for node, _ in found)})
             rows.append((host, _signature(*(block for _, block in found)), [node for node, _ in items], [block for _, block in items]))
         yield pd.DataFrame(rows, columns=["host", "page", "nodes", "blocks"])
@@ -165,7 +172,7 @@ def low_blocks(pages: DataFrame, threshold: float = 0.2, min_pages: int = 10) ->
     items = styles.select("host", F.explode(F.arrays_zip("nodes", "blocks")).alias("item")).select("host", "item.nodes", "item.blocks")
     repeated = stage_table(items.groupBy("host", "nodes", "blocks").count().where("count > 1"), "repeated-blocks")
     spread = repeated.where("blocks = 0").where(F.col("count") >= min_pages).select("host", "nodes", F.col("count").alias("pages"))
-    importance = 1 - F.log("count") / F.log("pages")
+    importance = F.log(F.col("pages") / F.col("count")) / F.log(F.lit(10))
     low = repeated.where("blocks <> 0").join(spread, ["host", "nodes"]).where(importance < threshold)
     return low.groupBy("host").agg(F.collect_set("blocks").alias("low_blocks"))
 

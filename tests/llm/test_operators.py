@@ -324,6 +324,15 @@ def test_repeated_blocks_are_cut_inside_articles_and_copies_count_once(spark):
     assert {row["page_id"]: row["text"] for row in found} == {i: f"Story {i if i < 100 else 0}" for i, *_ in rows}
 
 
+@pytest.mark.parametrize("pages", [20, 400])
+def test_headings_stay_with_their_text(spark, pages):
+    """Headings that all recipes share stay, a repeated notice goes with its own heading, whatever the number of pages."""
+    page = "<article><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><h3>Baking</h3><p>Stir {0} times</p><h2>Rules</h2><p>Be kind</p></article>"
+    docs = spark.createDataFrame([(i, "http://a.example/1", page.format(i)) for i in range(pages)], "page_id long, url string, html string")
+    found = {row["page_id"]: row["text"] for row in main_text.extract_main_text(docs).collect()}
+    assert found == {i: f"Cake {i} Ingredients {i} eggs Method Baking Stir {i} times" for i in range(pages)}
+
+
 def test_digest_of_remaining_text(docs, texts):
     found = {row["doc_id"]: row["kept_sha256"] for row in repeated_passages.remove_repeats(docs, digest=True).collect()}
     assert found[0] == hashlib.sha256(" ".join(WORD.findall(texts[0])).encode()).hexdigest()
