@@ -29,7 +29,7 @@ TOP = 2000
 INSIDE_SHARE = 50  # percent of a phrase's occurrences that lie in one longer phrase and so make it a part of that
 SLOTS = 1 << 23
 FREQUENT, PREFIX, SUFFIX, LISTED = 1, 2, 4, 8  # what a slot says about the two words that fall into it
-CHUNK_CHARACTERS = 2_000_000
+CHUNK_CHARACTERS, PART_CHARACTERS = 1_000_000, 5_000_000
 TOKEN = re.compile(rb"[.,;:!?\x0A-\x0D]+|[^\x20\x09.,;:!?\x0A-\x0D]+")
 PIECE_ENDS = tuple(bytes([c]) for c in b".,;:!?\n\v\f\r")
 COUNTS = "lang string, phrase string, times long"
@@ -82,13 +82,21 @@ def _slots(lang: str, first: np.ndarray, second: np.ndarray, slots: int) -> np.n
     return (mix(mix(first + np.uint64(xxhash.xxh3_64_intdigest(lang))) + second) % np.uint64(slots)).astype(np.int64)
 
 
-def _short_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of one and two words; the empty phrase stands for the number of all words."""
+def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
+    """The texts of each language in parts of bounded size, so that what a task holds doesn't follow the size of its batches."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            words = Words(texts)
-            one, two = words.counted(words.runs(1), 1), words.counted(words.runs(2), 2)
-            yield pd.DataFrame({"lang": lang, "phrase": [*one[0], *two[0], ""], "times": [*one[1], *two[1], one[1].sum()]})
+            for _, part in texts.groupby(texts.str.len().cumsum() // PART_CHARACTERS):
+                yield lang, Words(part)
+
+
+def _short_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of one and two words; the empty phrase stands for the number of all words."""
+    for lang, words in _by_language(batches):
+        for length in (1, 2):
+            phrases, times = words.counted(words.runs(length), length)
+            yield pd.DataFrame({"lang": lang, "phrase": phrases, "times": times})
+        yield pd.DataFrame({"lang": [lang], "phrase": [""], "times": [len(words.runs(1))]})
 
 
 def score(a: Column, left: Column, right: Column) -> Column:
@@ -113,15 +121,13 @@ def _grown(docs: DataFrame, frontier: DataFrame, slots: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                words = Words(texts)
-                starts, hashes = words.runs(3), _hashes(words.written)
-                one, two, three = (hashes[words.codes[starts + place]] for place in range(3))
-                before, after = shared.value[_slots(lang, one, two, slots)], shared.value[_slots(lang, two, three, slots)]
-                wanted = (before & PREFIX > 0) & (after & SUFFIX > 0) | ((before | after) & LISTED > 0)
-                phrases, times = words.counted(starts[wanted & (before & after & FREQUENT > 0)], 3)
-                yield pd.DataFrame({"lang": lang, "phrase": phrases, "times": times})
+        for lang, words in _by_language(batches):
+            starts, hashes = words.runs(3), _hashes(words.written)
+            one, two, three = (hashes[words.codes[starts + place]] for place in range(3))
+            before, after = shared.value[_slots(lang, one, two, slots)], shared.value[_slots(lang, two, three, slots)]
+            wanted = (before & PREFIX > 0) & (after & SUFFIX > 0) | ((before | after) & LISTED > 0)
+            phrases, times = words.counted(starts[wanted & (before & after & FREQUENT > 0)], 3)
+            yield pd.DataFrame({"lang": lang, "phrase": phrases, "times": times})
 
     return docs.mapInPandas(grow, COUNTS).groupBy("lang", "phrase").agg(F.sum("times").alias("a")).where(F.col("a") >= LEAST)
 
