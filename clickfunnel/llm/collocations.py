@@ -29,21 +29,21 @@ TOP = 2000
 INSIDE_SHARE = 50  # percent of a phrase's occurrences that lie in one longer phrase and so make it a part of that
 SLOTS = 1 << 23
 FREQUENT, PREFIX, SUFFIX, LISTED = 1, 2, 4, 8  # what a slot says about the two words that fall into it
-CHUNK_CHARACTERS, PART_CHARACTERS = 1_000_000, 5_000_000
+CHUNK_BYTES, PART_BYTES = 1_000_000, 2_000_000
 TOKEN = re.compile(rb"[.,;:!?\x0A-\x0D]+|[^\x20\x09.,;:!?\x0A-\x0D]+")
 PIECE_ENDS = tuple(bytes([c]) for c in b".,;:!?\n\v\f\r")
 COUNTS = "lang string, phrase string, times long"
 
 
 class Words:
-    """The texts of one language as word numbers; -1 stands between pieces."""
+    """The texts of one language, in UTF-8, as word numbers; -1 stands between pieces."""
 
     def __init__(self, texts: pd.Series):
         numbers = defaultdict()
         numbers.default_factory = numbers.__len__
         parts = []
-        for _, chunk in texts.groupby(texts.str.len().cumsum() // CHUNK_CHARACTERS):
-            raw = "\n".join([*chunk, ""]).encode().lower()  # lower-cases A to Z alone
+        for _, chunk in texts.groupby(texts.map(len).cumsum() // CHUNK_BYTES):
+            raw = b"\n".join([*chunk, b""]).lower()  # lower-cases A to Z alone
             parts.append(np.fromiter(map(numbers.__getitem__, TOKEN.findall(raw)), np.int64))
         self.written = list(numbers)
         is_word = np.array([not word.startswith(PIECE_ENDS) for word in self.written], bool)
@@ -86,7 +86,7 @@ def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]
     """The texts of each language in parts of bounded size, so that what a task holds doesn't follow the size of its batches."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            for _, part in texts.groupby(texts.str.len().cumsum() // PART_CHARACTERS):
+            for _, part in texts.groupby(texts.map(len).cumsum() // PART_BYTES):
                 yield lang, Words(part)
 
 
@@ -147,7 +147,7 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", top: i
     a*a / (l*r), is lowest, and ``n`` is the number of all words of the language. A phrase is left out if half of its occurrences or more lie
     in one longer phrase. Equal scores go by ``a``, then by phrase. Null texts are empty; documents without a language are ``und``.
     """
-    docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
+    docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")).where("text is not null")
     counts = docs.mapInPandas(_short_phrases, COUNTS).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
     known = stage_table(counts.where((F.col("times") >= LEAST) | (F.col("phrase") == "")), "phrase-counts")
     first, *_, last = parts = [F.element_at(F.split("phrase", " "), place) for place in (1, 2, -1)]
