@@ -45,6 +45,7 @@ class Words:
         for _, chunk in texts.groupby(texts.map(len).cumsum() // CHUNK_BYTES):
             raw = b"\n".join([*chunk, b""]).lower()  # lower-cases A to Z alone
             parts.append(np.fromiter(map(numbers.__getitem__, TOKEN.findall(raw)), np.int64))
+        numbers.default_factory = None  # it refers to the dictionary, which would outlive its use
         self.written = list(numbers)
         is_word = np.array([not word.startswith(PIECE_ENDS) for word in self.written], bool)
         codes = np.concatenate(parts)
