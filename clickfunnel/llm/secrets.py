@@ -15,6 +15,7 @@ so don't hide keys of another encoding, and copies of a text don't count again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,33 @@ ENCODINGS = (
 )
 LENGTH_BANDS = (32, 64)  # 20 to 31 characters, 32 to 63, and longer
 CHANCE_STEPS = 10  # histogram bins for each factor of ten
+BLOCK = 256  # matches handled together, so that the work for a text with thousands of them stays nearly linear
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` cut into arrays of up to ``BLOCK``."""
+    starts = lambda each: F.sequence(F.lit(0), F.greatest(F.size(each) - 1, F.lit(0)), F.lit(BLOCK))
+    cut = lambda each: F.transform(starts(each), lambda start: F.slice(each, start + 1, BLOCK))
+    return F.flatten(F.transform(F.array(items), cut))  # a lambda's argument is evaluated once, not for every block
+
+
+def _scan(items: Column, first: Column, following: Callable[[Column, Column], Column], row: Callable[[Column, Column], Column], row_type: str) -> Column:
+    """``row(state, item)`` for each item, where the state begins as ``first`` and ``following(state, item)`` comes after an item.
+
+    Each step of an aggregate copies its whole state. Rows are therefore gathered by block, and blocks are only copied
+    when another is full.
+    """
+    no_rows, no_blocks = F.array().cast(f"array<{row_type}>"), F.array().cast(f"array<array<{row_type}>>")
+
+    def add(done: Column, item: Column) -> Column:
+        return F.struct(following(done["state"], item).alias("state"), F.array_append(done["rows"], row(done["state"], item)).alias("rows"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        full = F.aggregate(block, F.struct(done["state"].alias("state"), no_rows.alias("rows")), add)
+        close = lambda one: F.struct(one["state"].alias("state"), F.array_append(done["blocks"], one["rows"]).alias("blocks"))
+        return F.element_at(F.transform(F.array(full), close), 1)
+
+    return F.aggregate(_blocks(items), F.struct(first.alias("state"), no_blocks.alias("blocks")), add_block, lambda done: F.flatten(done["blocks"]))
 
 
 def matches(text: str, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -52,15 +80,15 @@ def matches(text: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """
     found, gaps = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     sized = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(group)) if group else found
-    none = F.array().cast("array<struct<start:int,end:int,value:string,size:int>>")
+    span_type = "struct<start:int,end:int,value:string,size:int>"
 
-    def append(done: Column, match: Column) -> Column:
-        start = done["at"] + F.length(match["gap"])
-        end = start + F.length(match["value"])
-        return F.struct(end.alias("at"), F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), F.length(match["sized"]).alias("size"))).alias("spans"))
+    def span(at: Column, match: Column) -> Column:
+        start = at + F.length(match["gap"])
+        return F.struct(start.alias("start"), (start + F.length(match["value"])).alias("end"), match["value"].alias("value"), F.length(match["sized"]).alias("size"))
 
     zipped = F.slice(F.arrays_zip(gaps.alias("gap"), found.alias("value"), sized.alias("sized")), 1, F.size(found))
-    spans = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), none.alias("spans")), append, lambda done: done["spans"])
+    spans = _scan(zipped, F.lit(0), lambda at, match: at + F.length(match["gap"]) + F.length(match["value"]), span, span_type)
+    none = F.array().cast(f"array<{span_type}>")
     return F.when(F.col(text).rlike(pattern), F.filter(spans, lambda span: span["size"] >= least)).otherwise(none)
 
 
@@ -152,6 +180,22 @@ def _as_spans(found: Column, rank: int, kind: str) -> Column:
     return F.transform(found, lambda span: F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
+def _clear_runs(spans: Column) -> Column:
+    """``spans``, in order of start, without the random runs that touch a span of another kind.
+
+    One pass knows how far the named spans so far reach, one from the end where the next of them starts.
+    """
+    span_type = "struct<start:int,rank:int,end:int,kind:string>"
+    named = lambda span: span["rank"] < len(PATTERNS)
+    kept = lambda span, clear: F.when(named(span) | clear, span)
+    reach = lambda end, span: F.when(named(span), F.greatest(end, span["end"])).otherwise(end)
+    after = _scan(spans, F.lit(0), reach, lambda end, span: kept(span, end <= span["start"]), span_type)
+    upcoming = lambda start, span: F.when(named(span), span["start"]).otherwise(start)
+    backwards = F.reverse(F.filter(after, lambda span: span.isNotNull()))
+    before = _scan(backwards, F.lit(2**31 - 1), upcoming, lambda start, span: kept(span, span["end"] <= start), span_type)
+    return F.reverse(F.filter(before, lambda span: span.isNotNull()))
+
+
 def find_secrets(docs: DataFrame, cutoffs: Cutoffs, text: str = "text") -> DataFrame:
     """Adds ``base_spans`` and ``spans``, arrays of ``(start, rank, end, kind)`` in order of start, then kind.
 
@@ -160,29 +204,29 @@ def find_secrets(docs: DataFrame, cutoffs: Cutoffs, text: str = "text") -> DataF
     """
     spans = [_as_spans(matches(text, pattern, group, least), rank, kind) for rank, (kind, pattern, group, least) in enumerate(PATTERNS)]
     found = docs.withColumn("base_spans", F.array_sort(F.concat(*spans)))
-    clear = lambda run: ~F.exists("base_spans", lambda span: (span["start"] < run["end"]) & (run["start"] < span["end"]))
     if not cutoffs.by_group:
         return found.withColumn("spans", F.col("base_spans"))
     least = F.create_map(*[F.lit(x) for group in sorted(cutoffs.by_group.items()) for x in group])
     enough = lambda run: F.coalesce(run["chance"] >= F.element_at(least, run["group"]), F.lit(False))
-    runs = _as_spans(F.filter(random_runs(text), lambda run: enough(run) & clear(run)), len(PATTERNS), RANDOM_KIND)
-    runs = F.when(F.col(text).rlike(RANDOM_RUN), runs).otherwise(F.array())
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", runs)))
+    runs = _as_spans(F.filter(random_runs(text), enough), len(PATTERNS), RANDOM_KIND)
+    both = found.withColumn("spans", F.when(F.col(text).rlike(RANDOM_RUN), F.array_sort(F.concat("base_spans", runs))).otherwise(F.col("base_spans")))
+    mixed = F.exists("spans", lambda span: span["rank"] == len(PATTERNS)) & (F.size("base_spans") > 0)
+    return both.withColumn("spans", F.when(mixed, _clear_runs(F.col("spans"))).otherwise(F.col("spans")))
 
 
 def redact(docs: DataFrame, cutoffs: Cutoffs, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every span of ``find_secrets`` in column ``text`` replaced by ``mask``; overlapping spans share one."""
     found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")), cutoffs)
-    upto = lambda start, end: F.substr("text", start + 1, F.greatest(end - start, F.lit(0)))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def append(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        parts = F.when(fresh, F.concat(done["parts"], F.array(upto(done["at"], span["start"]), F.lit(mask)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    rest = lambda done: F.concat(F.concat_ws("", done["parts"]), upto(done["at"], F.length("text")))
-    masked = F.aggregate("spans", start, append, rest)
+    stretch = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+    # What stays: the stretch before each span that begins behind all earlier ones, and the rest of the text.
+    before = _scan(F.col("spans"), F.lit(0), lambda at, span: F.greatest(at, span["end"]), lambda at, span: F.when(span["start"] >= at, stretch(at, span["start"])), "struct<start:int,end:int>")
+    rest = stretch(F.array_max(F.transform("spans", lambda span: span["end"])), F.length("text"))
+    found = found.withColumn("kept", F.when(F.size("spans") > 0, F.array_append(F.filter(before, lambda part: part.isNotNull()), rest)))
+    # A position is found by walking there, so each block of stretches first gets its own part of the text.
+    cut = lambda whole, start, end: F.substr(whole, start + 1, end - start)
+    own = lambda block: F.struct(block.alias("kept"), block[0]["start"].alias("start"), cut(F.col("text"), block[0]["start"], F.element_at(block, -1)["end"]).alias("text"))
+    joined = lambda part: F.array_join(F.transform(part["kept"], lambda kept: cut(part["text"], kept["start"] - part["start"], kept["end"] - part["start"])), mask)
+    masked = F.array_join(F.transform(F.transform(_blocks(F.col("kept")), own), joined), mask)
     masked = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
     return found.select(*[masked.alias(name) if name == text else F.col("row")[name].alias(name) for name in docs.columns])
 

@@ -202,6 +202,29 @@ def test_secret_positions_and_masks(spark):
     assert secrets.find_secrets(docs.limit(0), secrets.calibrate(docs.limit(0))).count() == 0
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    """The made-up text mixes hashes, assignments and random keys, some of which touch each other."""
+    rng = random.Random(5)
+    hashes = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(3000)]
+    keys = ["".join(rng.choices(secrets.ENCODINGS[-1][1][:62], k=40)) for _ in range(3000)]
+    parts = [rng.choice((f"é {h} {k}", f"token={k} 漢", f"{k}token={h}", f"{k} {h}{k}")) for h, k in zip(hashes, keys)]
+    text = "\n".join(parts)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    cutoffs = secrets.calibrate(docs)
+    row = secrets.find_secrets(docs, cutoffs).first()
+    base = [(s["start"], s["end"]) for s in row["base_spans"]]
+    runs = docs.select(F.explode(secrets.random_runs("text")).alias("run")).select("run.*").collect()
+    enough = [(r["start"], r["end"]) for r in runs if r["group"] in cutoffs.by_group and r["chance"] >= cutoffs.by_group[r["group"]]]
+    clear = [(start, end) for start, end in enough if not any(s < end and start < e for s, e in base)]
+    assert [(m.start(), m.end()) for m in re.finditer("[0-9a-f]{16,}", text)] == [(s["start"], s["end"]) for s in row["base_spans"] if s["kind"] == "hex"]
+    assert [(s["start"], s["end"]) for s in row["spans"]] == sorted(base + clear) and len(clear) > 500
+    kept, at = [], 0
+    for start, end in sorted(base + clear):
+        kept += [text[at:start], "[secret]"] if start >= at else []
+        at = max(at, end)
+    assert secrets.redact(docs, cutoffs).first()["text"] == "".join(kept) + text[at:]
+
+
 def test_rulers_are_no_secrets_and_padding_is_no_part_of_the_test(spark):
     """The keys are made up for the test."""
     key = "q7Zt0KfXw2LbVn8RjY4mPc"
