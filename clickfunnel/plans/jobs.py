@@ -36,7 +36,7 @@ from clickfunnel.operators.journeys import (
     visitor_activity,
     visitor_journey,
 )
-from clickfunnel.plans import daily, incremental
+from clickfunnel.plans import attribution, daily, incremental
 from clickfunnel.plans.features import (
     FEATURE_COLUMNS,
     FEATURE_SCHEMA,
@@ -388,6 +388,13 @@ def campaign_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.campaign_attribution(views.where("guid <> ''"))
 
 
+def campaign_removal_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchases that would be lost without each campaign, judged by visitors' whole paths."""
+    t = _tables(spark, tables_dir)
+    views = pageview_events(t.pageviews(), t.category_lookup(), others=sequences.CAMPAIGN)
+    return attribution.campaign_removal_effect(views.where("guid <> ''"))
+
+
 def _dated_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views of named visitors at known times."""
     t = _tables(spark, tables_dir)
