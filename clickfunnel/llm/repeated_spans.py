@@ -5,9 +5,10 @@ lowest hash form a piece of text, and pieces are dealt into shards by that hash,
 There a suffix array, built by induced sorting, brings them next to each other, and the prefixes that neighbours have in common
 tell where they agree for 50 bytes or more. The smallest document of such neighbours owns the string; all others lose it.
 
-Most text is unique, so shards first only see the hashes of each block of documents and answer which of them
-stand in several documents. A block sends a piece once, however many of its documents have it. A hash that very many blocks share
-would fill one shard with different text; its strings are sent one by one and dealt by their own hashes.
+Most text is unique or a plain copy, so shards first only see hashes of the pieces in each block of documents. Where a smaller document has
+a whole piece, all its strings are lost and its text isn't needed. Only the smallest document with a piece sends its text, and only if
+the same lowest hash stands in other pieces too. A hash with very many different pieces would fill one shard with their text; its
+strings are sent one by one and dealt by their own hashes.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from clickfunnel.plans.storage import stage_table
 SPAN = 50
 RUN = 18
 LONGEST = 64  # strings in a piece; their answers fit one number
-BLOCK_BYTES, SHARD_BYTES, CHUNK = 4_000_000, 4_000_000, 1 << 18
-MANY_BLOCKS = 1000
-UNIQUE, SHARED, FREQUENT = 0, 1, 2
+BLOCK_BYTES, SHARD_BYTES, CHUNK = 4_000_000, 16_000_000, 1 << 15
+MANY_BLOCKS = 50_000
+FIRST, EARLIER, SHARED, FREQUENT = 0, 1, 2, 3
 BETWEEN = b"\xff"  # never part of UTF-8
 
 _values = np.random.Generator(np.random.PCG64(12)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -64,7 +65,8 @@ def lowest_runs(values: np.ndarray) -> np.ndarray:
 
 
 class Pieces:
-    """The pieces of a block of documents, ordered by shard.
+    """The pieces of a block of documents, ordered by shard. Of equal pieces ``first`` is the first, ``group`` their number and
+    ``least`` the smallest document that has one.
 
     A slot is a shard and half of the hash that a piece is dealt by. Different hashes rarely share one, and then their text is compared
     in vain.
@@ -93,12 +95,9 @@ class Pieces:
         order = np.lexsort((content, slots))
         self.slots, self.starts, self.strings, self.content = slots[order], starts[order], strings[order], content[order]
         self.docs = self.ids[np.searchsorted(self.ends, self.starts, "right")]
-
-    def first_of(self, *columns: np.ndarray) -> np.ndarray:
-        """Where a new value begins in any of the ``columns``."""
-        new = np.ones(len(self.slots), bool)
-        new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-        return np.flatnonzero(new)
+        self.first = _changes(self.slots, self.content, self.strings)
+        self.group = np.repeat(np.arange(len(self.first)), np.diff(self.first, append=len(self.slots)))
+        self.least = np.minimum.reduceat(self.docs, self.first) if len(self.first) else self.docs
 
     def by_shard(self, places: np.ndarray) -> Iterator[tuple[int, slice]]:
         """The shards of the pieces at ``places``, and where among these each lies."""
@@ -108,11 +107,12 @@ class Pieces:
             yield int(shards[at]), slice(at, end)
 
     def keep(self, marks: bytes) -> None:
-        """Leaves the pieces whose slots are marked, in single strings if the mark says so. Of equal pieces ``first`` is the
-        first, ``group`` their number and ``least`` the smallest document that has one."""
-        marks = np.frombuffer(marks, np.uint8)
-        marks = np.repeat(marks, np.diff(self.first_of(self.slots), append=len(self.slots)))
-        shared, frequent = marks == SHARED, marks == FREQUENT
+        """Leaves the pieces whose text has to be compared, given the shards' marks for the first of equal pieces. Frequent ones are
+        left in single strings. ``copied`` are the pieces that a smaller document has as a whole."""
+        marks = np.frombuffer(marks, np.uint8)[self.group]
+        copied = (marks == EARLIER) | (self.docs > self.least[self.group])
+        self.copied = self.starts[copied], self.strings[copied]
+        shared, frequent = ~copied & (marks == SHARED), ~copied & (marks == FREQUENT)
         starts, strings = _cut(self.starts[frequent], self.strings[frequent], 1)
         single = [np.zeros(0, np.uint64)]
         for at in range(0, len(starts), CHUNK // SPAN):
@@ -122,10 +122,6 @@ class Pieces:
         single = np.concatenate(single)
         columns = zip((self.slots, self.starts, self.strings, self.content), (self._slots(single), starts, strings, single), strict=True)
         self._order(*(np.concatenate((column[shared], more)) for column, more in columns))
-        self.first = self.first_of(self.slots, self.content, self.strings)
-        sizes = np.diff(self.first, append=len(self.slots))
-        self.group = np.repeat(np.arange(len(self.first)), sizes)
-        self.least = np.minimum.reduceat(self.docs, self.first) if len(self.first) else self.docs
 
     def owned(self, bits: bytes) -> np.ndarray:
         """Which bytes lie in a string that a smaller document has, given the shards' answers for the first of equal pieces."""
@@ -137,12 +133,21 @@ class Pieces:
         lost = np.repeat(bits[some], self.strings[some]) >> place.astype(np.uint64) & np.uint64(1) > 0
         begins = np.zeros(len(self.raw) + 1, np.int32)
         begins[1:][(np.repeat(self.starts[some], self.strings[some]) + place)[lost]] = 1
+        starts, strings = self.copied
+        begins[1:][np.repeat(starts, strings) + _places(strings)] = 1
         begins = np.cumsum(begins, dtype=np.int32)
         covered = begins[1:].copy()
         covered[SPAN:] -= begins[1:-SPAN]
         return covered > 0
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a new value begins in any of the ``columns``."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(new)
+
+
 def _cut(starts: np.ndarray, strings: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of ``most`` strings at most."""
     parts = -(-strings // most)
@@ -170,15 +175,23 @@ def _blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame
 
 
 def _judged(hashes: pd.DataFrame, many_blocks: int) -> pd.DataFrame:
-    """What a shard knows of each block's hashes: whether they stand in one document, in several, or in very many blocks."""
+    """What a shard knows of each block's pieces: whether a smaller document has the whole piece, and if not, whether its text has to be compared."""
     each = [np.frombuffer(x, np.uint32) for x in hashes["hashes"]]
-    several = np.concatenate([np.frombuffer(x, bool) for x in hashes["several"]])
-    _, place, times = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-    marks = np.where(times > 1, SHARED, UNIQUE).astype(np.uint8)
-    marks[place[several]] = SHARED
-    marks[times > many_blocks] = FREQUENT
     ends = np.cumsum([len(x) for x in each])[:-1]
-    marks = [_packed(x.tobytes()) for x in np.split(marks[place], ends)]
+    slots, content, docs = np.concatenate(each), np.frombuffer(b"".join(hashes["content"]), np.uint64), np.frombuffer(b"".join(hashes["docs"]), np.int64)
+    order = np.lexsort((content, slots))
+    slots, docs = slots[order], docs[order]
+    piece = _changes(slots, content[order])
+    least = np.minimum.reduceat(docs, piece)
+    slot = _changes(slots[piece])
+    different = np.diff(slot, append=len(piece))
+    # if one document is the smallest for all pieces, no other has a string before it
+    compared = np.minimum.reduceat(least, slot) < np.maximum.reduceat(least, slot)
+    marks = np.repeat(np.where(compared, np.where(different > many_blocks, FREQUENT, SHARED), FIRST), different)
+    copies = np.diff(piece, append=len(slots))
+    found = np.empty(len(slots), np.uint8)
+    found[order] = np.where(docs > np.repeat(least, copies), EARLIER, np.repeat(marks, copies))
+    marks = [_packed(x.tobytes()) for x in np.split(found, ends)]
     return pd.DataFrame({"block": hashes["block"], "shard": hashes["shard"], "found": marks})
 
 
@@ -231,6 +244,7 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     A byte of the UTF-8 text goes if it lies in a string of 50 bytes that also starts in a document with a smaller key. Strings are judged
     on the input, so a span stays in the first document that has it, and repeats within one document stay. ``n_spans`` counts the gaps.
     Null is the empty text; texts under 50 bytes lose nothing. What is left may begin or end within a character. ``key`` is an integer, unique and not null.
+    A hash is frequent if more than ``many_blocks`` blocks would send text for it, each counted once for every different piece.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
     blocks = stage_table(docs.mapInPandas(lambda batches: _blocks(batches, block_bytes), "block long, ids array<long>, sizes array<int>, text binary"), "text-blocks")
@@ -240,12 +254,10 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
             found = Pieces(row.ids, row.sizes, row.text, shards)
-            first = found.first_of(found.slots)
-            if len(first):
-                several = np.minimum.reduceat(found.docs, first) < np.maximum.reduceat(found.docs, first)
-                half = found.slots[first].astype(np.uint32)
-                rows = [(shard, row.block, half[part].tobytes(), several[part].tobytes()) for shard, part in found.by_shard(first)]
-                yield pd.DataFrame(rows, columns=["shard", "block", "hashes", "several"])
+            if len(found.first):
+                half, content = found.slots[found.first].astype(np.uint32), found.content[found.first]
+                rows = [(shard, row.block, half[part].tobytes(), content[part].tobytes(), found.least[part].tobytes()) for shard, part in found.by_shard(found.first)]
+                yield pd.DataFrame(rows, columns=["shard", "block", "hashes", "content", "docs"])
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
@@ -273,9 +285,9 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 at = end
             yield pd.DataFrame(rows, columns=[key, "n_bytes", "n_removed", "n_spans", result])
 
-    by_shard = blocks.mapInPandas(hashes, "shard long, block long, hashes binary, several binary").groupBy("shard")
+    by_shard = blocks.mapInPandas(hashes, "shard long, block long, hashes binary, content binary, docs binary").groupBy("shard")
     marks = by_shard.applyInPandas(lambda group: _judged(group, many_blocks), "block long, shard long, found binary")
-    blocks = blocks.join(stage_table(_of_block(marks, "marks"), "shared-hashes"), "block", "left")
+    blocks = blocks.join(stage_table(_of_block(marks, "marks"), "shared-pieces"), "block", "left")
     sent = blocks.mapInPandas(shared, "shard long, block long, docs binary, sizes binary, text binary").groupBy("shard")
     answers = sent.applyInPandas(_answered, "block long, shard long, found binary")
     blocks = blocks.join(stage_table(_of_block(answers, "answers"), "earlier-strings"), "block", "left")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from clickfunnel.llm import repeated_spans
@@ -71,3 +72,12 @@ def test_spans_equal_a_direct_search(spark, rows, block_bytes, many_blocks):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_spans.remove_repeated_spans(docs).count() == 0
+
+
+def test_text_is_compared_only_where_a_piece_differs():
+    """Three blocks and four hashes: a copied piece, one of its own, and a hash with two different pieces of which one is copied."""
+    blocks = [([1, 2, 4], [11, 12, 14], [5, 5, 5]), ([1, 3, 4], [11, 13, 15], [7, 7, 7]), ([4], [14], [9])]
+    packed = [(name, 0, *(np.array(x, kind).tobytes() for x, kind in zip(block, (np.uint32, np.uint64, np.int64), strict=True))) for name, block in enumerate(blocks)]
+    found = repeated_spans._judged(pd.DataFrame(packed, columns=["block", "shard", "hashes", "content", "docs"]), 1000)
+    first, earlier, shared = repeated_spans.FIRST, repeated_spans.EARLIER, repeated_spans.SHARED
+    assert [repeated_spans._unpacked(x).tolist() for x in found["found"]] == [[first, first, shared], [earlier, first, shared], [earlier]]
