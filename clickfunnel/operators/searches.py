@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from clickfunnel.functions.codes import is_paid, view_item
 from clickfunnel.operators.journeys import KEY
+from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE
 
 HOUR = 3_600_000
@@ -28,7 +29,8 @@ def readable_term(value: str) -> str:
 
 @F.pandas_udf(StringType())
 def _readable_terms(values: pd.Series) -> pd.Series:
-    return values.map({value: readable_term(value) for value in values.dropna().unique()})
+    terms = {value: readable_term(value) for value in values.dropna().unique()}
+    return values.map(terms).astype(object)  # a batch without terms too
 
 
 def search_term(path: Column, search_slug: str = DEFAULT_PROFILE.search_slug) -> Column:
@@ -63,9 +65,11 @@ def search_term_outcomes(views: DataFrame) -> DataFrame:
     # an item number may equal the code of a search page, so the path decides
     events = views.select(*KEY, "t", "code", search_term(F.col("path")).alias("term"), view_item(code).isNotNull().alias("viewed"), is_paid(code).alias("paid"))
     events = events.where("term IS NOT NULL OR viewed OR paid").distinct().withColumn("hour", F.floor(F.col("t") / HOUR))
-    events = _latest(events, "term", "before", -1)
-    begins = F.col("term").isNotNull() & ~F.col("term").eqNullSafe(F.col("before"))
-    events = _latest(events.withColumn("begun", F.when(begins, F.struct("t", "term"))), "begun", "search", 0)
+    events = stage_table(events, "search-events")  # several steps read it
+    pages = _latest(events.where("term IS NOT NULL"), "term", "before", -1)
+    begun = pages.where(~F.col("term").eqNullSafe(F.col("before"))).select(*events.columns, F.struct("t", "term").alias("begun"))
+    outcomes = events.where("term IS NULL")
+    events = _latest(begun.unionByName(outcomes, allowMissingColumns=True), "begun", "search", 0)
     searches = events.where("search IS NOT NULL").groupBy(*KEY, "search").agg(F.max("viewed").alias("viewed"), F.max("paid").alias("paid"))
     return searches.groupBy(F.col("search.term").alias("term")).agg(
         F.count("*").alias("searches"), F.countDistinct("guid").alias("visitors"), F.count_if("viewed").alias("withItemView"), F.count_if("paid").alias("withPurchase")

@@ -39,3 +39,17 @@ def test_a_search_lasts_until_the_next_one(spark):
     ]
     found = searches.search_term_outcomes(spark.createDataFrame(rows, "day string, guid string, t long, code int, path string"))
     assert sorted(map(tuple, found.collect())) == [("", 1, 1, 0, 0), ("cup", 1, 1, 0, 1), ("tea", 2, 1, 1, 0)]
+
+
+def test_search_outcomes_read_the_views_once(spark):
+    rows = [("d", "a", 0, SEARCH, "/tim-kiem.html?q=tea"), ("d", "a", 5, ITEM, "/i"), ("d", "b", 5, BUY, "/b")]
+    schema, read = "day string, guid string, t long, code int, path string", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = searches.search_term_outcomes(spark.createDataFrame(rows, schema).mapInPandas(counted, schema))
+    assert [tuple(row) for row in found.collect()] == [("tea", 1, 1, 1, 0)]
+    assert read.value == len(rows)
