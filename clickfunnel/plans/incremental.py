@@ -1,7 +1,7 @@
 """Restartable writers of the day-partitioned feature table.
 
-* ``backfill_features`` computes days one at a time, overwrites only that day's
-  partition and records the day as complete; a stopped run resumes with the
+* ``backfill_features`` reads the log once, computes each day for itself, overwrites only
+  that day's partition and records the day as complete; a stopped run resumes with the
   days not yet recorded, and re-running a day replaces it, so no visitor-day is
   ever missing or duplicated.
 * ``merge_late_lines`` folds late or re-sent lines into an existing table: it
@@ -11,7 +11,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickfunnel.operators.events import site_events
 from clickfunnel.operators.journeys import KEY, event_seconds
-from clickfunnel.plans.features import FEATURE_COLUMNS, FEATURE_SCHEMA, features_from_seconds, visitor_features
+from clickfunnel.plans.features import FEATURE_COLUMNS, FEATURE_SCHEMA, dwell_event_seconds, features_from_seconds
 from clickfunnel.plans.storage import stage_table
 from clickfunnel.profile import DEFAULT_PROFILE, SiteProfile
 from clickfunnel.session import new_work_dir
@@ -27,6 +28,7 @@ from clickfunnel.sources.dwell import parse_dwell_lines, select_days
 from clickfunnel.sources.sinks import overwrite_partitions, read_feature_table, replace_day
 
 PROGRESS_FOLDER = "_completed_days"
+RUNS_AT_ONCE = 4  # so that one day's last tasks don't leave the cluster idle
 
 
 def _read_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -61,8 +63,9 @@ def backfill_features(
     Days already recorded as complete are skipped unless ``redo``. With
     ``days_per_run`` above 1, that many pending days share one Spark job; each
     still gets its own partition, replaced alone, and is recorded as complete
-    only after its run has written. Returns the table's rows for the requested
-    days.
+    only after its run has written. The events of all pending days are stored first,
+    so the log is read once, and a few runs go on at the same time. Returns the
+    table's rows for the requested days.
     """
     if days_per_run < 1:
         raise ValueError("days_per_run must be at least 1")
@@ -70,9 +73,11 @@ def backfill_features(
     wanted = sorted(set(days))
     done = set() if redo else completed_days(spark, table_path)
     pending = [d for d in wanted if d not in done]
-    for start in range(0, len(pending), days_per_run):
-        run = pending[start:start + days_per_run]
-        features = visitor_features(lines, categories, profile, days=run)
+    if pending:
+        seconds = stage_table(dwell_event_seconds(lines, categories, profile, pending), "event-seconds", ["day"])
+
+    def write(run: Sequence[str]) -> None:
+        features = features_from_seconds(seconds.where(F.col("day").isin(run)))
         if len(run) > 1:
             features = stage_table(features, "backfill-days", ["day"])
         for day in run:
@@ -80,6 +85,9 @@ def backfill_features(
                 _record_day(spark, table_path, day, complete=False)
             replace_day(features, table_path, day)
             _record_day(spark, table_path, day, complete=True)
+
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as runs:
+        list(runs.map(write, [pending[start:start + days_per_run] for start in range(0, len(pending), days_per_run)]))
     return _read_table(spark, table_path).where(F.col("day").isin(wanted))
 
 

@@ -32,6 +32,24 @@ def test_backfill_resumes_without_duplicates(spark, small_tables, scratch):
     assert out.groupBy("day", "guid").count().where(F.col("count") > 1).count() == 0
 
 
+def test_backfill_reads_the_log_once(spark, scratch):
+    """Lines made up for the test, one a day."""
+    days = [f"2026-03-0{n}" for n in range(1, 4)]
+    rows = [(day.replace("-", ""), f"7\t-\tshop.example\t/\t3\t4\t{day} 10:00:00") for day in days]
+    schema, read = "log_day string, line string", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    out = incremental.backfill_features(lines, {}, os.path.join(scratch, "features"), days)
+    assert sorted((row["day"], row["guid"], row["countView"]) for row in out.collect()) == [(day, "7", 1) for day in days]
+    assert incremental.completed_days(spark, os.path.join(scratch, "features")) == set(days)
+    assert read.value == len(rows)
+
+
 def test_upsert_equals_full_recompute(spark, small_tables, scratch):
     t = Tables(spark, small_tables)
     lines, cats = t.dwell_lines(), t.category_lookup()
