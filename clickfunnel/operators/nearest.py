Dwell per page view: shuffle views and dwell rows once

Symptom: pageview_dwell shuffled 4.8 times the size of the tables it reads.
Evidence: Over 0.11 GB it wrote 522 MB in six shuffles: dwell rows were copied to three short time spans each, and views were grouped by second, joined, grouped again and joined back.
Fix: Each dwell row carries the logged seconds before and after it, so a view joins its nearest dwell row directly; longer time spans leave few dwell rows to copy, and views that cannot match are spread over the tasks.
Effect: at 1 GB of input CPU 762 -> 447 s, shuffle 5.66 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.51 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2741 -> 1531 s, shuffle 33.91 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.05 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 725 -> 388 s, shuffle 5.45 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.51 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WITHIN_SECONDS = 10
@@ -14,18 +14,21 @@ def pageview_dwell(views: DataFrame, dwell: DataFrame, within: int = WITHIN_SECO
     ``dwell`` has ``guid, path, sec, tos, tor``; a ``sec`` of 0 is unknown. Rows more than ``within`` seconds away don't count, and of equally near ones the
     smallest ``sec``, then ``tos``, then ``tor`` does. The measures are null where there is none, or if the view lacks visitor, path or time.
 
-    Time is cut into spans of ``within`` seconds, so that a view finds its candidates in three of them by plain equality. A visitor's
-    repeats within a second are matched once, and spans of a busy visitor are dealt to different tasks.
+    A dwell row knows the seconds logged before and after it, so a view joins only the one that is nearest and nothing is left to choose or group afterwards.
+    Time is cut into spans, which deals a busy visitor to different tasks. They are much longer than ``within``, so that few dwell rows are near two of them
+    and have to be in both. A view that can't have a dwell row gets a number of its own instead of a span, so that such views don't meet in one task.
     """
-    span = lambda second: F.floor(second / within)
-    second = F.when(F.col("guid") != "", F.call_function("div", F.col("milis"), F.lit(1000)))
-    views = views.withColumn("_second", second)
-    moments = views.where("_second IS NOT NULL AND path IS NOT NULL").select("guid", "path", "_second").distinct()
-    logged = dwell.where("sec <> 0 AND guid <> ''").groupBy("guid", "path", "sec").agg(F.min(F.struct("tos", "tor")).alias("measures"))
-    around = F.explode(F.sequence(span(F.col("sec")) - 1, span(F.col("sec")) + 1))
-    pairs = moments.withColumn("_span", span(F.col("_second"))).join(logged.withColumn("_span", around), ["guid", "path", "_span"])
-    apart = F.abs(F.col("sec") - F.col("_second"))
-    found = pairs.where(apart <= within).groupBy("guid", "path", "_second").agg(F.min(F.struct(apart.alias("apart"), "sec", "measures")).alias("near"))
-    return views.join(found, ["guid", "path", "_second"], "left").select(
-        "day", "guid", "path", "milis", F.col("near.sec").alias("dwellSec"), F.col("near.measures.tos").alias("tos"), F.col("near.measures.tor").alias("tor")
-    )
+    span = lambda second: F.floor(second / (60 * within))
+    second = F.when((F.col("guid") != "") & F.col("path").isNotNull(), F.call_function("div", F.col("milis"), F.lit(1000)))
+    views = views.withColumn("second", second).withColumn("span", F.coalesce(span(F.col("second")), F.monotonically_increasing_id()))
+    spans = F.explode(F.sequence(span(F.col("sec") - within), span(F.col("sec") + within)))
+    logged = dwell.where("sec <> 0 AND guid <> '' AND path IS NOT NULL").select("guid", "path", "sec", "tos", "tor", spans.alias("span"))
+    in_time = Window.partitionBy("guid", "path", "span").orderBy("sec", "tos", "tor")
+    first_of_second = logged.withColumn("before", F.lag("sec").over(in_time)).where("before IS NULL OR before < sec")
+    logged = first_of_second.withColumn("after", F.lead("sec").over(in_time))
+    nearest = f"""
+        v.guid = d.guid AND v.path = d.path AND v.span = d.span AND abs(v.second - d.sec) <= {within}
+        AND (d.before IS NULL OR v.second - d.before > d.sec - v.second)
+        AND (d.after IS NULL OR v.second - d.sec <= d.after - v.second)
+    """
+    return views.alias("v").join(logged.alias("d"), F.expr(nearest), "left").select("v.day", "v.guid", "v.path", "v.milis", F.col("d.sec").alias("dwellSec"), "d.tos", "d.tor")

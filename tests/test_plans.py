@@ -59,3 +59,12 @@ def test_late_lines_are_grouped_before_they_are_joined(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert plan.index("Join Inner") < plan.index("Aggregate")
+
+
+def test_views_and_dwell_rows_are_shuffled_once(spark, small_tables):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _plan(jobs.pageview_dwell_job(spark, small_tables)).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -25,6 +25,23 @@ def test_the_nearest_dwell_row_wins(spark):
     assert sorted([tuple(row)[1:] for row in found.collect()], key=repr) == sorted(expected, key=repr)
 
 
+def test_dwell_rows_are_found_across_spans_of_time(spark):
+    """Every second around a border of the spans, with repeated rows and rows that lack something, against a direct search."""
+    views = [("d", guid, path, second * 1000 + 999) for second in range(570, 630) for guid, path in (("a", "/"), ("a", "/"), ("b", "/"), ("", "/"), (None, "/"), ("a", None))] + [("d", "a", "/", None)] * 2
+    dwell = [(guid, path, second, tos, 1) for second in (585, 590, 599, 600, 604, 619) for tos in (3, 2, 2) for guid, path in (("a", "/"), ("", "/"), (None, "/"), ("a", None))]
+
+    def nearest_to(view):
+        near = [(abs(sec - view[3] // 1000), sec, tos, tor) for guid, path, sec, tos, tor in dwell if view[3] and guid and path and (guid, path) == view[1:3]]
+        return min((row for row in near if row[0] <= 10), default=(None,) * 4)[1:]
+
+    views_schema, dwell_schema = "day string, guid string, path string, milis long", "guid string, path string, sec long, tos int, tor int"
+    found = nearest.pageview_dwell(spark.createDataFrame(views, views_schema), spark.createDataFrame(dwell, dwell_schema))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([(*view, *nearest_to(view)) for view in views], key=repr)
+    assert nearest.pageview_dwell(spark.createDataFrame([], views_schema), spark.createDataFrame(dwell, dwell_schema)).count() == 0
+    unmatched = nearest.pageview_dwell(spark.createDataFrame(views, views_schema), spark.createDataFrame([], dwell_schema))
+    assert unmatched.where("dwellSec IS NULL AND tos IS NULL AND tor IS NULL").count() == len(views)
+
+
 def test_search_terms_are_read_as_meant():
     assert searches.readable_term("%C3%81o++Da%CC%81i") == searches.readable_term("  áo  DÁI ") == "áo dái"
     assert searches.readable_term("%FF+x") == "%ff+x" and searches.readable_term("100%") == "100%"
